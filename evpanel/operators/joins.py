@@ -1,0 +1,28 @@
+"""Size-checked broadcast for the small sides of joins.
+
+Calendars, fold tables and parameter tables have one row per (series, date) or
+per trial, so they stay small, but their size still grows with the number of
+series. They are broadcast only after counting them; past the limit the join
+is left to the planner (a shuffle join, with adaptive execution splitting
+skewed partitions).
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The side is persisted first so that the count and the join share one
+    computation.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
