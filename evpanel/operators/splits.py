@@ -145,4 +145,4 @@ def evaluation_slice(features: DataFrame) -> DataFrame:
     dates = features.select("series", "ts").distinct()
     w = Window.partitionBy("series").orderBy(F.desc("ts"))
     second = dates.withColumn("r", F.row_number().over(w)).where("r = 2").select("series", "ts")
-    return features.join(second, ["series", "ts"], "left_semi")
+    return features.join(second, ["series", "ts"], "left_semi").select(*features.columns)
