@@ -1,0 +1,226 @@
+"""Adaptive hyperparameter search as a sequence of Spark jobs.
+
+Trials run in rounds. The first round draws parameters from the seeded hash
+of (key, trial); each later round proposes new trials per key (a series, or a
+ticker) with a tree-structured Parzen estimator (Bergstra et al., "Algorithms
+for Hyper-Parameter Optimization", 2011): past trials are split at a loss
+quantile into good and bad, candidates are drawn from the good density and the
+ones with the highest good-to-bad density ratio are tried next.
+
+One round is one job: the training and validation rows of each key are joined
+to that key's round of trials (a size-checked broadcast of a few rows per key)
+and every (key, trial) group fits and scores one model in its own task.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from evpanel.models import trees
+from evpanel.models.space import DEFAULT_SEED, SPACE, draw_params
+from evpanel.operators.joins import bounded_broadcast
+from evpanel.schemas import FEATURES, PARAM_NAMES, PARAMS_DDL
+
+STARTUP_TRIALS = 10
+ROUND_SIZE = 10
+GAMMA = 0.25
+CANDIDATES = 24
+
+
+# --- the search space in numpy ----------------------------------------------------------
+
+
+def _to_unit(name: str, values: np.ndarray) -> np.ndarray:
+    kind, *spec = SPACE[name]
+    if kind == "choice":
+        return np.array([spec[0].index(v) for v in values], dtype=np.float64)
+    lo, hi = spec
+    v = values.astype(np.float64)
+    if kind == "log":
+        return (np.log(v) - math.log(lo)) / (math.log(hi) - math.log(lo))
+    if kind == "int":
+        return (v - lo + 0.5) / (hi - lo + 1)
+    return (v - lo) / (hi - lo)
+
+
+def _from_unit(name: str, u: np.ndarray) -> np.ndarray:
+    kind, *spec = SPACE[name]
+    if kind == "choice":
+        return np.array(spec[0], dtype=object)[np.clip(u.astype(int), 0, len(spec[0]) - 1)]
+    lo, hi = spec
+    u = np.clip(u, 0.0, 1.0 - 1e-12)
+    if kind == "int":
+        return np.clip(lo + np.floor(u * (hi - lo + 1)), lo, hi).astype(np.int64)
+    if kind == "float":
+        return np.clip(lo + u * (hi - lo), lo, hi)
+    return np.clip(np.exp(math.log(lo) + u * (math.log(hi) - math.log(lo))), lo, hi)
+
+
+def _parzen_numeric(points: np.ndarray):
+    n = len(points)
+    bw = max(1.0 / (n + 1) ** 0.2 * 0.5, 0.05) if n else 1.0
+
+    def sample(rng: np.random.Generator, size: int) -> np.ndarray:
+        comp = rng.integers(0, n + 1, size)
+        out = rng.random(size)
+        use = comp < n
+        out[use] = rng.normal(points[comp[use]], bw)
+        return np.clip(out, 0.0, 1.0 - 1e-12)
+
+    def logpdf(x: np.ndarray) -> np.ndarray:
+        dens = np.ones_like(x)
+        if n:
+            z = (x[:, None] - points[None, :]) / bw
+            dens = dens + (np.exp(-0.5 * z * z) / (bw * math.sqrt(2 * math.pi))).sum(axis=1)
+        return np.log(dens / (n + 1))
+
+    return sample, logpdf
+
+
+def _parzen_choice(points: np.ndarray, k: int):
+    counts = np.bincount(points.astype(int), minlength=k) + 1.0
+    p = counts / counts.sum()
+
+    def sample(rng: np.random.Generator, size: int) -> np.ndarray:
+        return rng.choice(k, size=size, p=p).astype(np.float64)
+
+    def logpdf(x: np.ndarray) -> np.ndarray:
+        return np.log(p[x.astype(int)])
+
+    return sample, logpdf
+
+
+def propose(history: pd.DataFrame, n_new: int, first_trial: int, seed: int) -> pd.DataFrame:
+    """Next ``n_new`` parameter sets for one key from its finished trials."""
+    rng = np.random.default_rng(seed)
+    hist = history.sort_values(["loss", "trial"], kind="mergesort")
+    n_good = max(1, int(math.ceil(GAMMA * len(hist))))
+    good, bad = hist.iloc[:n_good], hist.iloc[n_good:]
+    if bad.empty:
+        bad = hist
+    n_cand = CANDIDATES * n_new
+    score = np.zeros(n_cand)
+    cand_unit = {}
+    for name in PARAM_NAMES:
+        kind, *spec = SPACE[name]
+        gu = _to_unit(name, good[name].to_numpy())
+        bu = _to_unit(name, bad[name].to_numpy())
+        if kind == "choice":
+            k = len(spec[0])
+            g_sample, g_log = _parzen_choice(gu, k)
+            _, b_log = _parzen_choice(bu, k)
+        else:
+            g_sample, g_log = _parzen_numeric(gu)
+            _, b_log = _parzen_numeric(bu)
+        x = g_sample(rng, n_cand)
+        cand_unit[name] = x
+        score += g_log(x) - b_log(x)
+    best = np.argsort(-score, kind="mergesort")[:n_new]
+    out = {"trial": np.arange(first_trial, first_trial + len(best), dtype=np.int32)}
+    for name in PARAM_NAMES:
+        out[name] = _from_unit(name, cand_unit[name][best])
+    return pd.DataFrame(out)
+
+
+def params_of(row) -> dict:
+    return {n: row[n] for n in PARAM_NAMES}
+
+
+# --- Spark jobs -----------------------------------------------------------------------------
+
+TRIAL_COLUMNS = ["trial", *PARAM_NAMES]
+
+
+def _first_round(keys_df: DataFrame, keys: Sequence[str], n: int, seed: int) -> DataFrame:
+    rows = keys_df.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("trial"))
+    rows = rows.withColumn("trial", F.col("trial").cast("int"))
+    return draw_params(rows, [*keys, "trial"], seed)
+
+
+def _next_round(history: DataFrame, keys: Sequence[str], n_new: int, first_trial: int, seed: int) -> DataFrame:
+    key_ddl = ", ".join(f"{k} string" for k in keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        key_vals = [pdf[k].iloc[0] for k in keys]
+        out = propose(pdf, n_new, first_trial, trees.stable_seed(seed, *key_vals, first_trial))
+        for k, v in zip(keys, key_vals):
+            out.insert(0, k, v)
+        return out[[*keys, *TRIAL_COLUMNS]]
+
+    schema = f"{key_ddl}, trial int, {PARAMS_DDL}"
+    return history.groupBy(*keys).applyInPandas(run, schema)
+
+
+def evaluate_trials(
+    split: DataFrame,
+    trials: DataFrame,
+    keys: Sequence[str],
+    metric: str,
+    features: Sequence[str] = FEATURES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit one model per (key, trial) on the 'train' rows and score the
+    'validate' rows; returns the trial rows with ``metric`` and ``loss``."""
+    feats = list(features)
+    rows = split.select(*keys, "role", *feats, "label")
+    joined = rows.join(bounded_broadcast(trials), list(keys))
+    key_ddl = ", ".join(f"{k} string" for k in keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        params = params_of(first)
+        train = pdf[pdf["role"] == "train"]
+        val = pdf[pdf["role"] == "validate"]
+        model = trees.fit(train[feats].to_numpy(np.float64), train["label"].to_numpy(np.float64), params, seed)
+        err = val["label"].to_numpy(np.float64) - model.predict(val[feats].to_numpy(np.float64))
+        loss = float(np.mean(err * err)) if metric == "mse" else float(np.mean(np.abs(err)))
+        if len(val) == 0:
+            loss = float("nan")
+        out = {k: [first[k]] for k in keys}
+        out.update({"trial": [int(first["trial"])], "metric": [metric], "loss": [loss]})
+        out.update({n: [params[n]] for n in PARAM_NAMES})
+        return pd.DataFrame(out)
+
+    schema = f"{key_ddl}, trial int, metric string, loss double, {PARAMS_DDL}"
+    return joined.groupBy(*keys, "trial").applyInPandas(run, schema)
+
+
+def tune(
+    split: DataFrame,
+    keys: Sequence[str],
+    n_trials: int,
+    metric: str,
+    seed: int = DEFAULT_SEED,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
+    """All trials of an adaptive search per key; ``split`` carries a ``role``
+    column ('train' or 'validate'). Each round's results are checkpointed to
+    the shared checkpoint folder, which cuts the lineage between rounds."""
+    keys = list(keys)
+    keys_df = split.select(*keys).distinct()
+    n_first = min(STARTUP_TRIALS, n_trials)
+    trials = _first_round(keys_df, keys, n_first, seed)
+    history = evaluate_trials(split, trials, keys, metric, features, seed).checkpoint()
+    done = n_first
+    while done < n_trials:
+        n_new = min(ROUND_SIZE, n_trials - done)
+        proposed = _next_round(history.where(~F.isnan("loss")), keys, n_new, done, seed)
+        result = evaluate_trials(split, proposed, keys, metric, features, seed)
+        history = history.unionByName(result).checkpoint()
+        done += n_new
+    cols = [*keys, "trial", "metric", "loss", *PARAM_NAMES]
+    return history.select(*cols)
+
+
+def best_trial(trials: DataFrame, keys: Sequence[str] = ("series",)) -> DataFrame:
+    """Per key, the trial with the smallest loss (ties to the smaller trial)."""
+    best = trials.where(~F.isnan("loss")).groupBy(*keys).agg(
+        F.min_by(F.struct("trial", "metric", "loss", *PARAM_NAMES), F.struct("loss", "trial")).alias("b")
+    )
+    return best.select(*keys, "b.trial", "b.metric", "b.loss", *[f"b.{n}" for n in PARAM_NAMES])

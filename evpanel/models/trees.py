@@ -1,0 +1,276 @@
+"""A compact boosted-tree regressor on squared error, for use inside Spark tasks.
+
+Walk-forward evaluation and hyperparameter search need many small fits (one
+per fold or trial); each runs in one ``applyInPandas`` task on that fold's
+rows, so Spark spreads the fits over the cluster. The learner is
+histogram-based and grows trees leaf-wise up to ``num_leaves`` with a depth
+limit, L1/L2-regularised leaf values, per-tree column sampling and optional
+DART dropout, following the parameters of the search space.
+
+Missing feature values are imputed with the training means before binning;
+the means are part of the model, so scoring imputes the same way.
+"""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import dataclass, field
+
+import numpy as np
+
+MAX_BINS = 63
+MIN_HESSIAN = 1e-3
+DART_DROP_RATE = 0.1
+DART_SKIP_DROP = 0.5
+
+BASELINE_PARAMS = {
+    "boosting_type": "gbdt",
+    "num_leaves": 31,
+    "max_depth": 5,
+    "learning_rate": 0.1,
+    "n_estimators": 100,
+    "min_child_samples": 20,
+    "subsample": 1.0,
+    "colsample_bytree": 1.0,
+    "reg_alpha": 0.0,
+    "reg_lambda": 0.0,
+}
+
+
+def stable_seed(*parts: object) -> int:
+    """A 32-bit seed from the text of ``parts`` (independent of the process)."""
+    return zlib.crc32("|".join(str(p) for p in parts).encode()) & 0x7FFFFFFF
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), dtype=np.int64)
+        active = self.left[node] >= 0
+        while active.any():
+            idx = np.nonzero(active)[0]
+            n = node[idx]
+            go_left = x[idx, self.feature[n]] <= self.threshold[n]
+            node[idx] = np.where(go_left, self.left[n], self.right[n])
+            active = self.left[node] >= 0
+        return self.value[node]
+
+
+@dataclass
+class BoostedTrees:
+    base: float
+    means: np.ndarray
+    trees: list[Tree] = field(default_factory=list)
+    weights: list[float] = field(default_factory=list)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        x = impute(np.asarray(x, dtype=np.float64), self.means)
+        out = np.full(len(x), self.base, dtype=np.float64)
+        for tree, w in zip(self.trees, self.weights):
+            out += w * tree.predict(x)
+        return out
+
+    def to_rows(self) -> list[tuple]:
+        """(kind, tree, node, feature, threshold, left, right, value) rows."""
+        rows = [("base", -1, -1, -1, 0.0, -1, -1, float(self.base))]
+        rows += [("mean", -1, j, j, 0.0, -1, -1, float(m)) for j, m in enumerate(self.means)]
+        for t, (tree, w) in enumerate(zip(self.trees, self.weights)):
+            rows.append(("weight", t, -1, -1, 0.0, -1, -1, float(w)))
+            for i in range(len(tree.value)):
+                rows.append(
+                    ("node", t, i, int(tree.feature[i]), float(tree.threshold[i]),
+                     int(tree.left[i]), int(tree.right[i]), float(tree.value[i]))
+                )
+        return rows
+
+    @classmethod
+    def from_rows(cls, kind, tree, node, feature, threshold, left, right, value) -> "BoostedTrees":
+        kind = np.asarray(kind)
+        tree, node = np.asarray(tree), np.asarray(node)
+        feature, threshold = np.asarray(feature), np.asarray(threshold)
+        left, right, value = np.asarray(left), np.asarray(right), np.asarray(value)
+        base = float(value[kind == "base"][0])
+        m = kind == "mean"
+        means = np.empty(int(m.sum()))
+        means[node[m]] = value[m]
+        wmask = kind == "weight"
+        weights = dict(zip(tree[wmask].tolist(), value[wmask].tolist()))
+        model = cls(base=base, means=means)
+        nmask = kind == "node"
+        for t in sorted(weights):
+            sel = nmask & (tree == t)
+            order = np.argsort(node[sel])
+            model.trees.append(
+                Tree(
+                    feature=feature[sel][order].astype(np.int64),
+                    threshold=threshold[sel][order].astype(np.float64),
+                    left=left[sel][order].astype(np.int64),
+                    right=right[sel][order].astype(np.int64),
+                    value=value[sel][order].astype(np.float64),
+                )
+            )
+            model.weights.append(weights[t])
+        return model
+
+
+def impute(x: np.ndarray, means: np.ndarray) -> np.ndarray:
+    bad = ~np.isfinite(x)
+    if bad.any():
+        x = x.copy()
+        x[bad] = np.broadcast_to(means, x.shape)[bad]
+    return x
+
+
+def _bin_edges(col: np.ndarray) -> np.ndarray:
+    uniq = np.unique(col)
+    if len(uniq) <= MAX_BINS:
+        return (uniq[:-1] + uniq[1:]) / 2.0
+    qs = np.quantile(col, np.linspace(0, 1, MAX_BINS + 1)[1:-1])
+    return np.unique(qs)
+
+
+def _leaf_score(g: np.ndarray, h: np.ndarray, alpha: float, lam: float) -> np.ndarray:
+    gt = np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(h + lam > 0, gt * gt / (h + lam), 0.0)
+
+
+def _leaf_value(g: float, h: float, alpha: float, lam: float) -> float:
+    gt = np.sign(g) * max(abs(g) - alpha, 0.0)
+    return float(-gt / (h + lam)) if h + lam > 0 else 0.0
+
+
+class _Grower:
+    """Grows one tree on binned data for gradients ``g`` (hessians are 1)."""
+
+    def __init__(self, xb, edges, params, features):
+        self.xb = xb
+        self.edges = edges
+        self.n_bins = MAX_BINS + 1
+        self.features = features
+        self.max_leaves = max(2, int(params["num_leaves"]))
+        md = int(params["max_depth"])
+        self.max_depth = md if md > 0 else 64
+        self.min_child = max(1, int(params["min_child_samples"]))
+        self.alpha = float(params["reg_alpha"])
+        self.lam = float(params["reg_lambda"])
+        self.flat = xb[:, features] + (np.arange(len(features)) * self.n_bins)[None, :]
+
+    def _hist(self, rows, g):
+        flat = self.flat[rows].ravel()
+        size = len(self.features) * self.n_bins
+        gw = np.repeat(g[rows], len(self.features))
+        gh = np.bincount(flat, weights=gw, minlength=size).reshape(len(self.features), self.n_bins)
+        ch = np.bincount(flat, minlength=size).reshape(len(self.features), self.n_bins).astype(np.float64)
+        return gh, ch
+
+    def _best_split(self, gh, ch):
+        g_tot, c_tot = gh[0].sum(), ch[0].sum()
+        gl = np.cumsum(gh, axis=1)[:, :-1]
+        cl = np.cumsum(ch, axis=1)[:, :-1]
+        gr, cr = g_tot - gl, c_tot - cl
+        ok = (cl >= self.min_child) & (cr >= self.min_child) & (cl >= MIN_HESSIAN) & (cr >= MIN_HESSIAN)
+        if not ok.any():
+            return None
+        parent = _leaf_score(np.array(g_tot), np.array(c_tot), self.alpha, self.lam)
+        gain = _leaf_score(gl, cl, self.alpha, self.lam) + _leaf_score(gr, cr, self.alpha, self.lam) - parent
+        gain = np.where(ok, gain, -np.inf)
+        f, b = np.unravel_index(int(np.argmax(gain)), gain.shape)
+        if not np.isfinite(gain[f, b]) or gain[f, b] <= 0:
+            return None
+        return float(gain[f, b]), int(f), int(b)
+
+    def grow(self, g: np.ndarray, rows: np.ndarray) -> Tree:
+        feat, thr, left, right, val = [-1], [0.0], [-1], [-1], [0.0]
+        gh, ch = self._hist(rows, g)
+        leaves = {0: (rows, gh, ch, 0, self._best_split(gh, ch))}
+        val[0] = _leaf_value(g[rows].sum(), float(len(rows)), self.alpha, self.lam)
+        n_leaves = 1
+        while n_leaves < self.max_leaves:
+            cand = [(s[0], nid) for nid, (_, _, _, d, s) in leaves.items() if s is not None and d < self.max_depth]
+            if not cand:
+                break
+            _, nid = max(cand)
+            r, gh, ch, depth, (_, fi, b) = leaves.pop(nid)
+            f = self.features[fi]
+            mask = self.xb[r, f] <= b
+            lr, rr = r[mask], r[~mask]
+            small, large = (lr, rr) if len(lr) <= len(rr) else (rr, lr)
+            sgh, sch = self._hist(small, g)
+            lgh, lch = gh - sgh, ch - sch
+            if small is lr:
+                l_hist, r_hist = (sgh, sch), (lgh, lch)
+            else:
+                l_hist, r_hist = (lgh, lch), (sgh, sch)
+            li, ri = len(feat), len(feat) + 1
+            for rows_c, (hg, hc) in ((lr, l_hist), (rr, r_hist)):
+                feat.append(-1)
+                thr.append(0.0)
+                left.append(-1)
+                right.append(-1)
+                val.append(_leaf_value(g[rows_c].sum(), float(len(rows_c)), self.alpha, self.lam))
+            feat[nid], left[nid], right[nid] = f, li, ri
+            thr[nid] = float(self.edges[f][b]) if b < len(self.edges[f]) else np.inf
+            leaves[li] = (lr, l_hist[0], l_hist[1], depth + 1, self._best_split(*l_hist))
+            leaves[ri] = (rr, r_hist[0], r_hist[1], depth + 1, self._best_split(*r_hist))
+            n_leaves += 1
+        return Tree(np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(val))
+
+
+def fit(x: np.ndarray, y: np.ndarray, params: dict, seed: int = 42) -> BoostedTrees:
+    """Fit boosted trees on squared error with the given search-space parameters."""
+    x = np.asarray(x, dtype=np.float64)
+    y = np.asarray(y, dtype=np.float64)
+    n, n_feat = x.shape
+    with np.errstate(invalid="ignore"):
+        means = np.nanmean(np.where(np.isfinite(x), x, np.nan), axis=0) if n else np.zeros(n_feat)
+    means = np.where(np.isfinite(means), means, 0.0)
+    x = impute(x, means)
+    base = float(y.mean()) if n else 0.0
+    model = BoostedTrees(base=base, means=means)
+    if n < 2:
+        return model
+    edges = [_bin_edges(x[:, j]) for j in range(n_feat)]
+    xb = np.empty((n, n_feat), dtype=np.int64)
+    for j in range(n_feat):
+        xb[:, j] = np.searchsorted(edges[j], x[:, j], side="left")
+    rng = np.random.default_rng(seed)
+    lr = float(params["learning_rate"])
+    n_cols = max(1, int(round(float(params.get("colsample_bytree", 1.0)) * n_feat)))
+    dart = params.get("boosting_type") == "dart"
+    rows = np.arange(n)
+    contrib: list[np.ndarray] = []
+    pred = np.full(n, base)
+    for _ in range(int(params["n_estimators"])):
+        feats = np.sort(rng.choice(n_feat, n_cols, replace=False)) if n_cols < n_feat else np.arange(n_feat)
+        grower = _Grower(xb, edges, params, feats)
+        dropped: list[int] = []
+        if dart and contrib and rng.random() >= DART_SKIP_DROP:
+            dropped = [i for i in range(len(contrib)) if rng.random() < DART_DROP_RATE]
+        if dropped:
+            drop_sum = sum(model.weights[i] * contrib[i] for i in dropped)
+            g = (pred - drop_sum) - y
+        else:
+            g = pred - y
+        tree = grower.grow(g, rows)
+        out = tree.predict(x)
+        if dropped:
+            k = len(dropped)
+            w_new = lr / (k + lr)
+            factor = k / (k + lr)
+            for i in dropped:
+                pred -= model.weights[i] * contrib[i] * (1 - factor)
+                model.weights[i] *= factor
+        else:
+            w_new = lr
+        model.trees.append(tree)
+        model.weights.append(w_new)
+        contrib.append(out)
+        pred = pred + w_new * out
+    return model

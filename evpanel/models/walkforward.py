@@ -1,0 +1,212 @@
+"""Walk-forward (expanding window) model evaluation as Spark jobs.
+
+A fold is one refit: its model trains on every row before the fit point and
+scores the rows up to the next refit. Each fold is one ``applyInPandas`` group,
+so folds train in parallel across the cluster. The training side of the fold
+table grows as rows x folds, which is the cost of refitting often; the fold
+index itself is calendar-sized and broadcast only after a size check.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from evpanel.functions.columns import clean_sign, no_negative_zero
+from evpanel.models import trees
+from evpanel.models.space import DEFAULT_SEED
+from evpanel.operators import splits
+from evpanel.operators.joins import bounded_broadcast
+from evpanel.schemas import FEATURES, PARAM_NAMES, PREDICTION_COLUMNS
+
+PRED_DDL = (
+    "kind string, model string, series string, ticker string, bar_end timestamp, date date, "
+    "fit_date date, y_true double, y_hat double, r2_train double, acc_train double, "
+    "r2_test double, acc_test double"
+)
+
+
+def _r2(y: np.ndarray, yh: np.ndarray) -> float | None:
+    m = y != 0
+    if m.sum() < 2:
+        return None
+    yu, hu = y[m], yh[m]
+    sse = float(np.sum((yu - hu) ** 2))
+    sst = float(np.sum((yu - yu.mean()) ** 2))
+    if sst == 0:
+        return 1.0 if sse == 0 else 0.0
+    return 1.0 - sse / sst
+
+
+def _acc(y: np.ndarray, yh: np.ndarray) -> float | None:
+    m = y != 0
+    if m.sum() < 2:
+        return None
+    return float(np.mean(np.sign(yh[m]) == np.sign(y[m])))
+
+
+def _fold_task(models: dict[str, str], features: list[str], seed: int, test_metric_rows: str):
+    """The per-fold function: fit each model on role 'train', score role 'test'.
+
+    ``models`` maps a model name to the prefix of its parameter columns.
+    ``test_metric_rows`` picks the test rows behind r2_test/acc_test: 'fit_date'
+    (only rows dated on the fit date) or 'none'.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        train = pdf[pdf["role"] == "train"]
+        test = pdf[pdf["role"] == "test"]
+        first = pdf.iloc[0]
+        xt = train[features].to_numpy(np.float64)
+        yt = train["label"].to_numpy(np.float64)
+        xs = test[features].to_numpy(np.float64)
+        ys = test["label"].to_numpy(np.float64)
+        out = []
+        for name, prefix in models.items():
+            params = {n: first[f"{prefix}{n}"] for n in PARAM_NAMES}
+            model = trees.fit(xt, yt, params, seed)
+            yh = model.predict(xs) if len(xs) else np.zeros(0)
+            preds = pd.DataFrame(
+                {
+                    "kind": "pred",
+                    "model": name,
+                    "series": test["series"].to_numpy(),
+                    "ticker": test["ticker"].to_numpy(),
+                    "bar_end": test["bar_end"].to_numpy(),
+                    "date": test["ts"].to_numpy(),
+                    "fit_date": first["fit_date"],
+                    "y_true": ys,
+                    "y_hat": yh,
+                }
+            )
+            r2_te = acc_te = None
+            if test_metric_rows == "fit_date":
+                on_fit = (test["ts"] == first["fit_date"]).to_numpy()
+                r2_te, acc_te = _r2(ys[on_fit], yh[on_fit]), _acc(ys[on_fit], yh[on_fit])
+            yh_train = model.predict(xt)
+            metric = pd.DataFrame(
+                {
+                    "kind": ["fold"],
+                    "model": [name],
+                    "series": [first["series"]],
+                    "ticker": [first["ticker"] if "fold_ticker" in pdf.columns else None],
+                    "fit_date": [first["fit_date"]],
+                    "r2_train": [_r2(yt, yh_train)],
+                    "acc_train": [_acc(yt, yh_train)],
+                    "r2_test": [r2_te],
+                    "acc_test": [acc_te],
+                }
+            )
+            out += [preds, metric]
+        res = pd.concat(out, ignore_index=True)
+        cols = [c.split(" ")[0] for c in PRED_DDL.split(", ")]
+        for c in cols:
+            if c not in res.columns:
+                res[c] = None
+        return res[cols]
+
+    return run
+
+
+def _param_columns(params: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    return params.select(*keys, *[F.col(n).alias(f"{prefix}{n}") for n in PARAM_NAMES])
+
+
+def _baseline_columns(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select("*", *[F.lit(v).alias(f"{prefix}{n}") for n, v in trees.BASELINE_PARAMS.items()])
+
+
+def _finish(result: DataFrame) -> tuple[DataFrame, DataFrame]:
+    preds = result.where(F.col("kind") == "pred").select(
+        "model", "series", "ticker", "bar_end", "date", "y_true", "y_hat"
+    )
+    preds = preds.withColumn("signal", clean_sign("y_hat")).withColumn(
+        "pnl", no_negative_zero(F.col("signal") * F.col("y_true"))
+    )
+    folds = result.where(F.col("kind") == "fold").select(
+        "model", "series", "ticker", "fit_date", "r2_train", "acc_train", "r2_test", "acc_test"
+    )
+    return preds.select(*PREDICTION_COLUMNS), folds
+
+
+def walk_forward_pooled(
+    features: DataFrame,
+    tuned_params: DataFrame,
+    min_train: int = 60,
+    refit_freq: int = 1,
+    with_baseline: bool = True,
+    seed: int = DEFAULT_SEED,
+) -> tuple[DataFrame, DataFrame]:
+    """Out-of-sample predictions of the tuned (and baseline) model per series.
+
+    Returns (predictions, fold metrics). A fold trains on the series' rows
+    dated before its fit date and scores the dates mapped to it by the refit
+    schedule; fold metrics hold R-squared and accuracy on the training rows
+    and on the rows dated exactly the fit date.
+    """
+    feats = features.select("series", "ticker", "bar_end", "ts", *FEATURES, "label")
+    schedule = splits.refit_schedule(splits.trading_calendar(feats, min_train), min_train, refit_freq)
+    schedule = bounded_broadcast(schedule)
+    fits = schedule.where("is_fit").select("series", F.col("date").alias("fit_date"))
+    train = feats.join(fits, (feats.series == fits.series) & (feats.ts < fits.fit_date)).select(
+        feats["*"], "fit_date", F.lit("train").alias("role")
+    )
+    test = feats.join(schedule.select("series", F.col("date").alias("ts"), "fit_date"), ["series", "ts"]).select(
+        *feats.columns, "fit_date", F.lit("test").alias("role")
+    )
+    folds = train.unionByName(test)
+    params = _param_columns(tuned_params, ["series"], "t_")
+    folds = folds.join(bounded_broadcast(params), "series")
+    models = {"tuned": "t_"}
+    if with_baseline:
+        folds = _baseline_columns(folds, "b_")
+        models["baseline"] = "b_"
+    task = _fold_task(models, FEATURES, seed, "fit_date")
+    result = folds.groupBy("series", "fit_date").applyInPandas(task, PRED_DDL)
+    preds, metrics = _finish(result)
+    return preds, metrics.drop("ticker")
+
+
+def walk_forward_per_ticker(
+    features: DataFrame,
+    tuned_params: DataFrame,
+    min_train: int = 60,
+    refit_freq: int = 1,
+    seed: int = DEFAULT_SEED,
+) -> tuple[DataFrame, DataFrame]:
+    """Walk-forward predictions per ticker by row position, every ticker in one job.
+
+    The first fit is at the first position i >= min_train with at least 20
+    earlier rows (positions count rows, so that is i >= max(min_train, 20));
+    later fits where (i - min_train) % refit_freq == 0. A fit trains on the rows
+    before its position and scores rows up to the next fit. Missing features
+    are allowed (the learner imputes training means).
+    """
+    w = Window.partitionBy("series", "ticker").orderBy("bar_end")
+    feats = features.select("series", "ticker", "bar_end", "ts", *FEATURES, "label").withColumn(
+        "i", F.row_number().over(w) - 1
+    )
+    first_i = max(min_train, splits.MIN_TRAIN_ROWS)
+    is_fit = (F.col("i") == first_i) | ((F.col("i") > first_i) & (((F.col("i") - min_train) % refit_freq) == 0))
+    marked = feats.where(F.col("i") >= first_i).withColumn("is_fit", is_fit)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("fit_i", F.last(F.when(F.col("is_fit"), F.col("i")), ignorenulls=True).over(upto))
+    fits = marked.where("is_fit").select("series", "ticker", F.col("i").alias("fit_i"), F.col("ts").alias("fit_date"))
+    train = feats.alias("f").join(
+        fits.alias("k"),
+        (F.col("f.series") == F.col("k.series")) & (F.col("f.ticker") == F.col("k.ticker")) & (F.col("f.i") < F.col("k.fit_i")),
+    ).select("f.*", "k.fit_i", "k.fit_date", F.lit("train").alias("role"))
+    test = marked.join(fits, ["series", "ticker", "fit_i"]).select(
+        *feats.columns, "fit_i", "fit_date", F.lit("test").alias("role")
+    )
+    folds = train.unionByName(test).withColumn("fold_ticker", F.col("ticker"))
+    params = _param_columns(tuned_params, ["series", "ticker"], "t_")
+    folds = folds.join(params, ["series", "ticker"])
+    task = _fold_task({"tuned": "t_"}, FEATURES, seed, "none")
+    result = folds.groupBy("series", "ticker", "fit_i").applyInPandas(task, PRED_DDL)
+    preds, metrics = _finish(result)
+    return preds, metrics.drop("r2_test", "acc_test")
