@@ -1,0 +1,52 @@
+"""Experiment tracking as tables.
+
+A training run is recorded as key/value rows in four tables below a log
+folder: ``params`` (the run's configuration), ``dataset`` (rows, tickers and
+date range of its features), ``trials`` (one child row per search trial) and
+``metrics`` (the numeric report fields). Every table is appended to and
+carries the run id, so many runs share one log.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from evpanel.schemas import PARAM_NAMES
+
+
+def key_values(df: DataFrame, ids: list[str], columns: list[str]) -> DataFrame:
+    """Unpivot ``columns`` to (ids..., key, value) with the value as text."""
+    cast = df.select(*ids, *[F.col(c).cast("string").alias(c) for c in columns])
+    return cast.unpivot(ids, columns, "key", "value")
+
+
+def log_params(run_configs: DataFrame, log_dir: str) -> None:
+    cols = [c for c in run_configs.columns if c != "run_id"]
+    key_values(run_configs, ["run_id"], cols).write.mode("append").parquet(os.path.join(log_dir, "params"))
+
+
+def log_dataset(run_id: int, features: DataFrame, log_dir: str) -> None:
+    stats = features.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("ticker").alias("n_tickers"),
+        F.countDistinct("ts").alias("n_dates"),
+        F.min("ts").alias("first_date"),
+        F.max("ts").alias("last_date"),
+    ).withColumn("run_id", F.lit(run_id).cast("long"))
+    rows = key_values(stats, ["run_id"], ["n_rows", "n_tickers", "n_dates", "first_date", "last_date"])
+    rows.write.mode("append").parquet(os.path.join(log_dir, "dataset"))
+
+
+def log_trials(run_id: int, trials: DataFrame, log_dir: str, keys: list[str] = ["series"]) -> None:
+    out = trials.select(F.lit(run_id).cast("long").alias("run_id"), *keys, "trial", "metric", "loss", *PARAM_NAMES)
+    out.write.mode("append").parquet(os.path.join(log_dir, "trials"))
+
+
+def log_metrics(run_id: int, report: DataFrame, log_dir: str, keys: list[str] = ["series"]) -> None:
+    numeric = [f.name for f in report.schema.fields if f.dataType.typeName() in ("double", "long", "integer")]
+    tagged = report.withColumn("run_id", F.lit(run_id).cast("long"))
+    rows = key_values(tagged, ["run_id", *keys], numeric).withColumn("value", F.col("value").cast("double"))
+    rows.write.mode("append").parquet(os.path.join(log_dir, "metrics"))
