@@ -39,7 +39,7 @@ def model_name(series: str) -> str:
 
 
 def fit_series_models(
-    features: DataFrame, params: DataFrame, seed: int = DEFAULT_SEED
+    features: DataFrame, params: DataFrame, seed: int = DEFAULT_SEED, feature_cols: Sequence[str] = FEATURES
 ) -> tuple[DataFrame, DataFrame]:
     """Fit one model per series on all its rows with that series' parameters.
 
@@ -48,14 +48,15 @@ def fit_series_models(
     """
     from pyspark import StorageLevel
 
-    rows = features.select("series", "ticker", "bar_end", *FEATURES, "label").join(
+    feature_cols = list(feature_cols)
+    rows = features.select("series", "ticker", "bar_end", *feature_cols, "label").join(
         bounded_broadcast(params.select("series", *PARAM_NAMES)), "series"
     )
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
         p = {n: first[n] for n in PARAM_NAMES}
-        x = pdf[FEATURES].to_numpy(np.float64)
+        x = pdf[feature_cols].to_numpy(np.float64)
         y = pdf["label"].to_numpy(np.float64)
         model = trees.fit(x, y, p, seed)
         preds = pd.DataFrame(

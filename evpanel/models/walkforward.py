@@ -140,6 +140,7 @@ def walk_forward_pooled(
     refit_freq: int = 1,
     with_baseline: bool = True,
     seed: int = DEFAULT_SEED,
+    feature_cols: Sequence[str] = FEATURES,
 ) -> tuple[DataFrame, DataFrame]:
     """Out-of-sample predictions of the tuned (and baseline) model per series.
 
@@ -148,7 +149,8 @@ def walk_forward_pooled(
     schedule; fold metrics hold R-squared and accuracy on the training rows
     and on the rows dated exactly the fit date.
     """
-    feats = features.select("series", "ticker", "bar_end", "ts", *FEATURES, "label")
+    feature_cols = list(feature_cols)
+    feats = features.select("series", "ticker", "bar_end", "ts", *feature_cols, "label")
     schedule = splits.refit_schedule(splits.trading_calendar(feats, min_train), min_train, refit_freq)
     schedule = bounded_broadcast(schedule)
     fits = schedule.where("is_fit").select("series", F.col("date").alias("fit_date"))
@@ -165,7 +167,7 @@ def walk_forward_pooled(
     if with_baseline:
         folds = _baseline_columns(folds, "b_")
         models["baseline"] = "b_"
-    task = _fold_task(models, FEATURES, seed, "fit_date")
+    task = _fold_task(models, feature_cols, seed, "fit_date")
     result = folds.groupBy("series", "fit_date").applyInPandas(task, PRED_DDL)
     preds, metrics = _finish(result)
     return preds, metrics.drop("ticker")
@@ -177,6 +179,7 @@ def walk_forward_per_ticker(
     min_train: int = 60,
     refit_freq: int = 1,
     seed: int = DEFAULT_SEED,
+    feature_cols: Sequence[str] = FEATURES,
 ) -> tuple[DataFrame, DataFrame]:
     """Walk-forward predictions per ticker by row position, every ticker in one job.
 
@@ -187,7 +190,8 @@ def walk_forward_per_ticker(
     are allowed (the learner imputes training means).
     """
     w = Window.partitionBy("series", "ticker").orderBy("bar_end")
-    feats = features.select("series", "ticker", "bar_end", "ts", *FEATURES, "label").withColumn(
+    feature_cols = list(feature_cols)
+    feats = features.select("series", "ticker", "bar_end", "ts", *feature_cols, "label").withColumn(
         "i", F.row_number().over(w) - 1
     )
     first_i = max(min_train, splits.MIN_TRAIN_ROWS)
@@ -206,7 +210,7 @@ def walk_forward_per_ticker(
     folds = train.unionByName(test).withColumn("fold_ticker", F.col("ticker"))
     params = _param_columns(tuned_params, ["series", "ticker"], "t_")
     folds = folds.join(params, ["series", "ticker"])
-    task = _fold_task({"tuned": "t_"}, FEATURES, seed, "none")
+    task = _fold_task({"tuned": "t_"}, feature_cols, seed, "none")
     result = folds.groupBy("series", "ticker", "fit_i").applyInPandas(task, PRED_DDL)
     preds, metrics = _finish(result)
     return preds, metrics.drop("r2_test", "acc_test")
