@@ -1,0 +1,119 @@
+"""Model operators: the learner, seeded search, walk-forward folds and the model store."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from evpanel.models import search, space, store, trees, walkforward
+from evpanel.schemas import FEATURES, PARAM_NAMES, PARAMS_DDL, RUN_CONFIGS
+
+FAST = {
+    "boosting_type": "gbdt", "num_leaves": 8, "max_depth": 3, "learning_rate": 0.2, "n_estimators": 15,
+    "min_child_samples": 5, "subsample": 1.0, "colsample_bytree": 1.0, "reg_alpha": 0.0, "reg_lambda": 0.0,
+}
+
+
+def _planted(n: int, seed: int = 0):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, len(FEATURES)))
+    y = 0.02 * np.tanh(x[:, 0]) - 0.01 * (x[:, 5] > 0.5) + 0.001 * rng.normal(size=n)
+    return x, y
+
+
+def test_learner_recovers_a_planted_relation():
+    x, y = _planted(600)
+    model = trees.fit(x[:400], y[:400], trees.BASELINE_PARAMS)
+    mse = np.mean((model.predict(x[400:]) - y[400:]) ** 2)
+    assert mse < 0.3 * np.var(y[400:])
+
+
+def test_learner_is_deterministic_and_round_trips():
+    x, y = _planted(300, 1)
+    x[::7, 3] = np.nan
+    params = dict(FAST, boosting_type="dart", colsample_bytree=0.5)
+    a = trees.fit(x, y, params, seed=7)
+    b = trees.fit(x, y, params, seed=7)
+    assert np.array_equal(a.predict(x), b.predict(x))
+    rows = pd.DataFrame(a.to_rows(), columns=store.MODEL_COLUMNS)
+    c = trees.BoostedTrees.from_rows(*[rows[col].to_numpy() for col in store.MODEL_COLUMNS])
+    assert np.array_equal(a.predict(x), c.predict(x))
+    assert np.isfinite(a.predict(np.full((2, len(FEATURES)), np.nan))).all()
+
+
+def test_trial_table_is_seeded_and_partition_independent(spark):
+    configs = spark.createDataFrame(
+        [(1, "S", dt.date(2026, 1, 1), 365, 10, 6, 0.2, 60, 1, None, dt.datetime(2026, 1, 1)),
+         (2, "S", dt.date(2026, 1, 1), 365, 10, 0, 0.2, 60, 1, None, dt.datetime(2026, 1, 1)),
+         (3, "S", dt.date(2026, 1, 1), 365, 10, None, 0.2, 60, 1, None, dt.datetime(2026, 1, 1))],
+        RUN_CONFIGS,
+    )
+    a = space.trial_table(configs.coalesce(1)).toPandas().sort_values(["run_id", "trial"]).reset_index(drop=True)
+    b = space.trial_table(configs.repartition(3)).toPandas().sort_values(["run_id", "trial"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b)
+    assert a.groupby("run_id").size().to_dict() == {1: 6, 3: 50}
+    for name, (kind, *spec) in space.SPACE.items():
+        if kind == "choice":
+            assert set(a[name]) <= set(spec[0])
+        else:
+            assert a[name].between(spec[0], spec[1]).all(), name
+
+
+def _feature_frame(spark, n_days: int, tickers: int = 3):
+    x, y = _planted(n_days * tickers, 3)
+    rows = []
+    for i in range(n_days * tickers):
+        day = dt.date(2025, 1, 1) + dt.timedelta(days=i // tickers)
+        t = f"S-{i % tickers}"
+        rows.append(("S", t, day, dt.datetime(day.year, day.month, day.day), *x[i].tolist(), float(y[i])))
+    ddl = "series string, ticker string, ts date, bar_end timestamp, " + ", ".join(
+        f"{n} double" for n in FEATURES) + ", label double"
+    return spark.createDataFrame(rows, ddl)
+
+
+def test_search_repeats_with_its_seed_and_loss_is_the_validation_mse(spark):
+    from evpanel.operators import splits
+
+    feats = _feature_frame(spark, 40)
+    split = splits.holdout_split(feats, 0.2).cache()
+    a = search.tune(split, ["series"], 12, "mse").toPandas().sort_values("trial").reset_index(drop=True)
+    b = search.tune(split, ["series"], 12, "mse").toPandas().sort_values("trial").reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b)
+    assert len(a) == 12 and (a["loss"] >= 0).all()
+    row = a.iloc[0]
+    pdf = split.toPandas()
+    train, val = pdf[pdf.role == "train"], pdf[pdf.role == "validate"]
+    model = trees.fit(train[FEATURES].to_numpy(), train["label"].to_numpy(), {n: row[n] for n in PARAM_NAMES})
+    mse = np.mean((val["label"].to_numpy() - model.predict(val[FEATURES].to_numpy())) ** 2)
+    assert row["loss"] == pytest.approx(mse, rel=1e-9)
+    best = search.best_trial(spark.createDataFrame(a)).collect()[0]
+    assert best["loss"] == a["loss"].min()
+
+
+def test_walk_forward_trains_only_on_earlier_dates(spark):
+    feats = _feature_frame(spark, 30)
+    params = spark.createDataFrame([("S", *[FAST[n] for n in PARAM_NAMES])], f"series string, {PARAMS_DDL}")
+    preds, folds = walkforward.walk_forward_pooled(feats, params, min_train=20, refit_freq=3)
+    p = preds.toPandas()
+    assert set(p["model"]) == {"tuned", "baseline"}
+    first_day = dt.date(2025, 1, 1) + dt.timedelta(days=20)
+    assert p["date"].min() == first_day and len(p) == 2 * 10 * 3
+    f = folds.toPandas()
+    assert sorted({d for d in f["fit_date"]}) == [first_day + dt.timedelta(days=k) for k in (0, 3, 6, 9)]
+    assert np.array_equal(np.sign(p["y_hat"]), p["signal"])
+
+
+def test_model_store_round_trip(spark, scratch):
+    feats = _feature_frame(spark, 20)
+    params = spark.createDataFrame([("S", *[FAST[n] for n in PARAM_NAMES])], f"series string, {PARAMS_DDL}")
+    preds, models = store.fit_series_models(feats, params)
+    store.save_models(models, scratch, "production")
+    loaded = store.score_with_store(feats, scratch, out_col="y_loaded")
+    joined = preds.join(loaded.select("ticker", "bar_end", "y_loaded"), ["ticker", "bar_end"]).toPandas()
+    assert len(joined) == 60 and np.array_equal(joined["y_hat"], joined["y_loaded"])
+    missing = store.score_with_store(feats.withColumn("series", F.lit("NONE")), scratch, out_col="y")
+    assert missing.where(F.col("y").isNotNull()).count() == 0
