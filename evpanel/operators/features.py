@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evpanel.functions.columns import zero_as_null
-from evpanel.functions.windows import TICKER_KEYS, full_window, ticker_window, upto_row
+from evpanel.functions.windows import TICKER_KEYS, full_window, prev_rows, ticker_window, upto_row
 from evpanel.schemas import DEFAULT_LAGS, EPS, RANGE_WINDOW, ROLLING_WINDOWS, feature_names
 
 KEY_COLUMNS = ["series", "ticker", "ts", "bar_end"]
@@ -47,13 +47,14 @@ def bar_returns(panel: DataFrame) -> DataFrame:
 
 
 def _with_returns(panel: DataFrame, keys: Keys = TICKER_KEYS) -> DataFrame:
+    """ret, the previous price and the full 20-bar price range, each window
+    evaluated once; the range features are derived from them in plain
+    projections."""
     w = ticker_window(keys)
     base = _base(panel, keys)
-    lo = full_window(F.min, "p", RANGE_WINDOW, keys)
-    hi = full_window(F.max, "p", RANGE_WINDOW, keys)
-    p1 = F.lag("p", 1).over(w)
+    frame = prev_rows(RANGE_WINDOW, keys)
     extra = [k for k in keys if k not in KEY_COLUMNS]
-    return base.select(
+    stage = base.select(
         *extra,
         *KEY_COLUMNS,
         "p",
@@ -61,12 +62,25 @@ def _with_returns(panel: DataFrame, keys: Keys = TICKER_KEYS) -> DataFrame:
         "vol_yes",
         "vol_no",
         (F.col("pf") / F.lag("pf", 1).over(w) - F.lit(1.0)).alias("ret"),
+        F.lag("p", 1).over(w).alias("p1"),
+        F.count("p").over(frame).alias("n20"),
+        F.min("p").over(frame).alias("lo20"),
+        F.max("p").over(frame).alias("hi20"),
+        F.lag((F.col("vol_yes") - F.col("vol_no")) / (F.col("v") + F.lit(EPS)), 1).over(w).alias("VOL_IMBALANCE"),
+    )
+    full = F.col("n20") == RANGE_WINDOW
+    lo, hi, p1 = F.col("lo20"), F.col("hi20"), F.col("p1")
+    return stage.select(
+        *extra,
+        *KEY_COLUMNS,
+        "v",
+        "vol_yes",
+        "vol_no",
+        "ret",
         ((p1 - F.lit(50.0)) / F.lit(50.0)).alias("DIST_50"),
-        ((p1 - lo) / (hi - lo + F.lit(EPS))).alias("DIST_MIN_20"),
-        ((hi - p1) / (hi - lo + F.lit(EPS))).alias("DIST_MAX_20"),
-        F.lag((F.col("vol_yes") - F.col("vol_no")) / (F.col("v") + F.lit(EPS)), 1)
-        .over(w)
-        .alias("VOL_IMBALANCE"),
+        F.when(full, (p1 - lo) / (hi - lo + F.lit(EPS))).alias("DIST_MIN_20"),
+        F.when(full, (hi - p1) / (hi - lo + F.lit(EPS))).alias("DIST_MAX_20"),
+        "VOL_IMBALANCE",
     )
 
 
