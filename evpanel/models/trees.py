@@ -13,6 +13,7 @@ the means are part of the model, so scoring imputes the same way.
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from dataclasses import dataclass, field
 
@@ -136,9 +137,13 @@ def _bin_edges(col: np.ndarray) -> np.ndarray:
 
 
 def _leaf_score(g: np.ndarray, h: np.ndarray, alpha: float, lam: float) -> np.ndarray:
-    gt = np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(h + lam > 0, gt * gt / (h + lam), 0.0)
+    """Split score G^2 / (H + lambda), with G soft-thresholded by alpha.
+
+    Positions with H = 0 give inf or nan; callers mask them (a valid split has
+    at least ``min_child_samples`` rows on each side)."""
+    if alpha > 0:
+        g = np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
+    return g * g / (h + lam)
 
 
 def _leaf_value(g: float, h: float, alpha: float, lam: float) -> float:
@@ -170,46 +175,58 @@ class _Grower:
         ch = np.bincount(flat, minlength=size).reshape(len(self.features), self.n_bins).astype(np.float64)
         return gh, ch
 
-    def _best_split(self, gh, ch):
-        g_tot, c_tot = gh[0].sum(), ch[0].sum()
-        gl = np.cumsum(gh, axis=1)[:, :-1]
-        cl = np.cumsum(ch, axis=1)[:, :-1]
-        gr, cr = g_tot - gl, c_tot - cl
-        ok = (cl >= self.min_child) & (cr >= self.min_child) & (cl >= MIN_HESSIAN) & (cr >= MIN_HESSIAN)
-        if not ok.any():
-            return None
-        parent = _leaf_score(np.array(g_tot), np.array(c_tot), self.alpha, self.lam)
-        gain = _leaf_score(gl, cl, self.alpha, self.lam) + _leaf_score(gr, cr, self.alpha, self.lam) - parent
-        gain = np.where(ok, gain, -np.inf)
-        f, b = np.unravel_index(int(np.argmax(gain)), gain.shape)
-        if not np.isfinite(gain[f, b]) or gain[f, b] <= 0:
-            return None
-        return float(gain[f, b]), int(f), int(b)
-
-    def grow(self, g: np.ndarray, rows: np.ndarray) -> Tree:
+    def _best_splits(self, gh: np.ndarray, ch: np.ndarray, depths: list[int]) -> list:
+        """Best split of each leaf whose histograms are stacked on axis 0.
+
+        Returns (gain, feature position, bin) or None per leaf."""
+        g_tot = gh[:, 0, :].sum(axis=1)[:, None, None]
+        c_tot = ch[:, 0, :].sum(axis=1)[:, None, None]
+        gl = np.cumsum(gh, axis=2)[:, :, :-1]
+        cl = np.cumsum(ch, axis=2)[:, :, :-1]
+        cr = c_tot - cl
+        ok = (cl >= self.min_child) & (cr >= self.min_child)
+        gain = (
+            _leaf_score(gl, cl, self.alpha, self.lam)
+            + _leaf_score(g_tot - gl, cr, self.alpha, self.lam)
+            - _leaf_score(g_tot, c_tot, self.alpha, self.lam)
+        )
+        gain = np.where(ok, gain, -np.inf).reshape(len(depths), -1)
+        best = np.argmax(gain, axis=1)
+        out = []
+        for i, depth in enumerate(depths):
+            value = gain[i, best[i]]
+            if depth >= self.max_depth or not np.isfinite(value) or value <= 0:
+                out.append(None)
+            else:
+                f, b = divmod(int(best[i]), self.n_bins - 1)
+                out.append((float(value), f, b))
+        return out
+
+    def grow(self, g: np.ndarray, rows: np.ndarray) -> tuple[Tree, np.ndarray]:
+        """Grow one tree; returns it with the leaf value of every training row."""
         feat, thr, left, right, val = [-1], [0.0], [-1], [-1], [0.0]
         gh, ch = self._hist(rows, g)
-        leaves = {0: (rows, gh, ch, 0, self._best_split(gh, ch))}
         val[0] = _leaf_value(g[rows].sum(), float(len(rows)), self.alpha, self.lam)
+        leaves = {0: (rows, gh, ch, 0)}
+        heap: list = []
+        split = self._best_splits(gh[None], ch[None], [0])[0]
+        if split is not None:
+            heapq.heappush(heap, (-split[0], 0, split))
         n_leaves = 1
-        while n_leaves < self.max_leaves:
-            cand = [(s[0], nid) for nid, (_, _, _, d, s) in leaves.items() if s is not None and d < self.max_depth]
-            if not cand:
-                break
-            _, nid = max(cand)
-            r, gh, ch, depth, (_, fi, b) = leaves.pop(nid)
+        while heap and n_leaves < self.max_leaves:
+            _, nid, (_, fi, b) = heapq.heappop(heap)
+            r, gh, ch, depth = leaves.pop(nid)
             f = self.features[fi]
             mask = self.xb[r, f] <= b
             lr, rr = r[mask], r[~mask]
-            small, large = (lr, rr) if len(lr) <= len(rr) else (rr, lr)
-            sgh, sch = self._hist(small, g)
-            lgh, lch = gh - sgh, ch - sch
-            if small is lr:
-                l_hist, r_hist = (sgh, sch), (lgh, lch)
+            small_is_left = len(lr) <= len(rr)
+            sgh, sch = self._hist(lr if small_is_left else rr, g)
+            if small_is_left:
+                hists = ((sgh, sch), (gh - sgh, ch - sch))
             else:
-                l_hist, r_hist = (lgh, lch), (sgh, sch)
+                hists = ((gh - sgh, ch - sch), (sgh, sch))
             li, ri = len(feat), len(feat) + 1
-            for rows_c, (hg, hc) in ((lr, l_hist), (rr, r_hist)):
+            for rows_c in (lr, rr):
                 feat.append(-1)
                 thr.append(0.0)
                 left.append(-1)
@@ -217,14 +234,35 @@ class _Grower:
                 val.append(_leaf_value(g[rows_c].sum(), float(len(rows_c)), self.alpha, self.lam))
             feat[nid], left[nid], right[nid] = f, li, ri
             thr[nid] = float(self.edges[f][b]) if b < len(self.edges[f]) else np.inf
-            leaves[li] = (lr, l_hist[0], l_hist[1], depth + 1, self._best_split(*l_hist))
-            leaves[ri] = (rr, r_hist[0], r_hist[1], depth + 1, self._best_split(*r_hist))
+            leaves[li] = (lr, hists[0][0], hists[0][1], depth + 1)
+            leaves[ri] = (rr, hists[1][0], hists[1][1], depth + 1)
+            splittable = [
+                (i, h) for i, h in ((li, hists[0]), (ri, hists[1]))
+                if len(leaves[i][0]) >= 2 * self.min_child and depth + 1 < self.max_depth
+            ]
+            if splittable:
+                stacked_g = np.stack([h[0] for _, h in splittable])
+                stacked_c = np.stack([h[1] for _, h in splittable])
+                found = self._best_splits(stacked_g, stacked_c, [depth + 1] * len(splittable))
+                for (i, _), sp in zip(splittable, found):
+                    if sp is not None:
+                        heapq.heappush(heap, (-sp[0], i, sp))
             n_leaves += 1
-        return Tree(np.array(feat), np.array(thr), np.array(left), np.array(right), np.array(val))
+        leaf_value = np.empty(len(self.xb))
+        values = np.asarray(val)
+        for nid, (r, _, _, _) in leaves.items():
+            leaf_value[r] = values[nid]
+        tree = Tree(np.array(feat), np.array(thr), np.array(left), np.array(right), values)
+        return tree, leaf_value[rows]
 
 
 def fit(x: np.ndarray, y: np.ndarray, params: dict, seed: int = 42) -> BoostedTrees:
     """Fit boosted trees on squared error with the given search-space parameters."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return _fit(x, y, params, seed)
+
+
+def _fit(x: np.ndarray, y: np.ndarray, params: dict, seed: int) -> BoostedTrees:
     x = np.asarray(x, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
     n, n_feat = x.shape
@@ -258,8 +296,7 @@ def fit(x: np.ndarray, y: np.ndarray, params: dict, seed: int = 42) -> BoostedTr
             g = (pred - drop_sum) - y
         else:
             g = pred - y
-        tree = grower.grow(g, rows)
-        out = tree.predict(x)
+        tree, out = grower.grow(g, rows)
         if dropped:
             k = len(dropped)
             w_new = lr / (k + lr)

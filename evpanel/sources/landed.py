@@ -141,21 +141,27 @@ def require_rows(df: DataFrame, message: str) -> DataFrame:
     return kept
 
 
-TRADE_FIELDS = ["trade_id", "ticker", "created_time", "taker_side", "count_fp", "yes_price_dollars", "no_price_dollars"]
-
-
 def trade_records(trade_log: DataFrame) -> DataFrame:
     """One typed record per distinct trade_id.
 
-    Repeated landings of a trade carry the same trade fields, so grouping by
-    all of them is grouping by trade id; the only aggregate is the earliest
-    landing time, a fixed-width value, so the dedup is a hash aggregation that
-    drops repeated landings map-side before the shuffle. The shuffle is keyed
-    by the uniformly distributed trade id, so a hot ticker does not pile up in
-    one task.
+    Copies of a trade carry the same fields, except that a landing may have
+    lost a field (NULL); each field takes its non-NULL value over the copies,
+    and the earliest landing time is kept. The dedup shuffle is keyed by the
+    uniformly distributed trade id, so a hot ticker does not pile up in one
+    task; the partial aggregate merges copies within a map task first. (String
+    minimums make it a sort-based aggregate, which spills rather than fails on
+    large inputs.)
     """
-    deduped = trade_log.groupBy(*TRADE_FIELDS).agg(F.min("fetched_at").alias("first_fetched_at"))
-    created = utc_instant("created_time")
+    deduped = trade_log.groupBy("trade_id").agg(
+        F.min("ticker").alias("ticker"),
+        F.min("created_time").alias("created_text"),
+        F.min("taker_side").alias("taker_side"),
+        F.min("count_fp").alias("count_text"),
+        F.min("yes_price_dollars").alias("yes_text"),
+        F.min("no_price_dollars").alias("no_text"),
+        F.min("fetched_at").alias("first_fetched_at"),
+    )
+    created = utc_instant("created_text")
     return deduped.select(
         "trade_id",
         series_of("ticker").alias("series"),
@@ -163,8 +169,8 @@ def trade_records(trade_log: DataFrame) -> DataFrame:
         created.alias("created_time"),
         utc_day(created).alias("day"),
         "taker_side",
-        to_double("count_fp").alias("count_fp"),
-        to_double("yes_price_dollars").alias("yes_price_dollars"),
-        to_double("no_price_dollars").alias("no_price_dollars"),
+        to_double("count_text").alias("count_fp"),
+        to_double("yes_text").alias("yes_price_dollars"),
+        to_double("no_text").alias("no_price_dollars"),
         "first_fetched_at",
     )
