@@ -1,0 +1,22 @@
+"""Spreading CPU-heavy groups over the cluster.
+
+Model fits are few rows but much CPU. Adaptive execution coalesces shuffle
+partitions by bytes, which would put every small fold or trial in one task;
+an explicit hash repartition by the group key into a fixed number of
+partitions is kept as it is, and the grouped ``applyInPandas`` after it
+reuses that partitioning without another exchange.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+TASKS_PER_CORE = 2
+
+
+def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into ``TASKS_PER_CORE`` x default parallelism partitions."""
+    n = max(8, df.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)
+    return df.repartition(n, *keys)

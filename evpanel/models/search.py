@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evpanel.models import trees
+from evpanel.models.parallel import spread_groups
 from evpanel.models.space import DEFAULT_SEED, SPACE, draw_params
 from evpanel.operators.joins import bounded_broadcast
 from evpanel.schemas import FEATURES, PARAM_NAMES, PARAMS_DDL
@@ -188,7 +189,7 @@ def evaluate_trials(
         return pd.DataFrame(out)
 
     schema = f"{key_ddl}, trial int, metric string, loss double, {PARAMS_DDL}"
-    return joined.groupBy(*keys, "trial").applyInPandas(run, schema)
+    return spread_groups(joined, [*keys, "trial"]).groupBy(*keys, "trial").applyInPandas(run, schema)
 
 
 def tune(

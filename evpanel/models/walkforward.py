@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from evpanel.functions.columns import clean_sign, no_negative_zero
 from evpanel.models import trees
+from evpanel.models.parallel import spread_groups
 from evpanel.models.space import DEFAULT_SEED
 from evpanel.operators import splits
 from evpanel.operators.joins import bounded_broadcast
@@ -121,6 +122,11 @@ def _baseline_columns(df: DataFrame, prefix: str) -> DataFrame:
 
 
 def _finish(result: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the fold job's output into predictions and fold metrics; the
+    output is persisted so that both read one run of the fits."""
+    from pyspark import StorageLevel
+
+    result = result.persist(StorageLevel.MEMORY_AND_DISK)
     preds = result.where(F.col("kind") == "pred").select(
         "model", "series", "ticker", "bar_end", "date", "y_true", "y_hat"
     )
@@ -168,7 +174,7 @@ def walk_forward_pooled(
         folds = _baseline_columns(folds, "b_")
         models["baseline"] = "b_"
     task = _fold_task(models, feature_cols, seed, "fit_date")
-    result = folds.groupBy("series", "fit_date").applyInPandas(task, PRED_DDL)
+    result = spread_groups(folds, ["series", "fit_date"]).groupBy("series", "fit_date").applyInPandas(task, PRED_DDL)
     preds, metrics = _finish(result)
     return preds, metrics.drop("ticker")
 
@@ -211,6 +217,7 @@ def walk_forward_per_ticker(
     params = _param_columns(tuned_params, ["series", "ticker"], "t_")
     folds = folds.join(params, ["series", "ticker"])
     task = _fold_task({"tuned": "t_"}, feature_cols, seed, "none")
-    result = folds.groupBy("series", "ticker", "fit_i").applyInPandas(task, PRED_DDL)
+    keys = ["series", "ticker", "fit_i"]
+    result = spread_groups(folds, keys).groupBy(*keys).applyInPandas(task, PRED_DDL)
     preds, metrics = _finish(result)
     return preds, metrics.drop("r2_test", "acc_test")
