@@ -22,13 +22,17 @@ from evpanel.plans.queries import MIN_OBS, MIN_TRAIN, REFIT_FREQ, VAL_RATIO
 from evpanel.schemas import FEATURES, PARAM_NAMES
 from evpanel.session import checkpoint_root, scratch_path
 from evpanel.sources import landed
-from evpanel.sources.landed import require_rows
+from evpanel.sinks import runlog
+from evpanel.sinks.tables import require_stored_rows, write_table
 
 N_TRIALS = 50
 
 
 def persisted_pooled(spark: SparkSession, root: str, min_obs: int = MIN_OBS) -> DataFrame:
-    return require_rows(tables.pooled(spark, root, min_obs), f"no ticker has {min_obs} complete feature rows")
+    """The features table, written once to shared storage for the many reads
+    of the search and the folds; fails if no ticker remains."""
+    stored = write_table(tables.pooled(spark, root, min_obs), scratch_path(spark, "features"), ["series"])
+    return require_stored_rows(stored, f"no ticker has {min_obs} complete feature rows")
 
 
 def pooled_search(
@@ -56,8 +60,11 @@ def with_best_loss(best: DataFrame) -> DataFrame:
     return best.select(*cols, rounder(F.col("loss")).alias("best_loss_6dp"), *PARAM_NAMES)
 
 
-def tune_pooled(spark: SparkSession, root: str, n_trials: int = N_TRIALS) -> DataFrame:
-    return pooled_search(persisted_pooled(spark, root), n_trials)
+def tune_pooled(spark: SparkSession, root: str, n_trials: int = N_TRIALS, log_dir: str | None = None) -> DataFrame:
+    """Trials of the per-series search, each logged as a run record."""
+    trials = pooled_search(persisted_pooled(spark, root), n_trials)
+    runlog.log_trials(None, trials, log_dir or scratch_path(spark, "run-log"))
+    return trials
 
 
 def best_trial(spark: SparkSession, root: str, n_trials: int = N_TRIALS) -> DataFrame:
@@ -124,9 +131,13 @@ def walk_forward_pooled_tables(
     return preds.persist(StorageLevel.MEMORY_AND_DISK), folds.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def walk_forward_pooled(spark: SparkSession, root: str) -> DataFrame:
-    preds, _ = walk_forward_pooled_tables(spark, root)
-    return preds
+def walk_forward_pooled(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Out-of-sample predictions, written by series and model next to the fold
+    metrics table, and read back."""
+    preds, folds = walk_forward_pooled_tables(spark, root)
+    base = out or scratch_path(spark, "walk-forward")
+    write_table(folds, f"{base}/fold_metrics", ["series"])
+    return write_table(preds, f"{base}/predictions", ["series", "model"])
 
 
 def walk_forward_per_ticker_tables(

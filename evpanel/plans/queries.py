@@ -1,9 +1,11 @@
 """Jobs over a folder of landed tables, one function per published result.
 
 Each function takes a session and the folder (``root``) holding the landed
-tables and returns a lazy DataFrame; where a result carries a guard (no
-candles, no usable ticker, no ready run) the guard runs here, on a persisted
-result that the caller then reads without recomputing.
+tables and returns a DataFrame. Results that are tables of the pipeline
+(bars, trades, panel, features) are written below the shared checkpoint
+folder and returned as the stored table; where a result carries a guard (no
+candles, no usable ticker, no ready run) the guard runs on the stored or
+persisted result, so the plan is computed once.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from evpanel.operators.metrics import mae, mse
 from evpanel.plans import tables
 from evpanel.schemas import BAR_COLUMNS, DEFAULT_LAGS, lag_feature_names
 from evpanel.sources import landed
+from evpanel.session import scratch_path
+from evpanel.sinks.tables import require_stored_rows, write_table
 from evpanel.sources.landed import EmptyInputError, require_rows
 
 # Defaults of the training lookback and of the single-contract request.
@@ -45,9 +49,11 @@ def market_listing(spark: SparkSession, root: str) -> DataFrame:
     return landed.market_listing(landed.read_landed(spark, root, "market_pages"))
 
 
-def candle_bars(spark: SparkSession, root: str) -> DataFrame:
-    """One bar per (ticker, bar_end), latest fetch winning; fails without candles."""
-    return require_rows(tables.bars(spark, root).select(*BAR_COLUMNS), "no candle in the landed pages")
+def candle_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One bar per (ticker, bar_end), latest fetch winning, written as the bars
+    table (partitioned by series); fails without candles."""
+    stored = write_table(tables.bars(spark, root).select(*BAR_COLUMNS), out or scratch_path(spark, "bars"), ["series"])
+    return require_stored_rows(stored, "no candle in the landed pages")
 
 
 def market_candles(spark: SparkSession, root: str, ticker: str = REQUEST_TICKER) -> DataFrame:
@@ -58,9 +64,10 @@ def market_candles(spark: SparkSession, root: str, ticker: str = REQUEST_TICKER)
     )
 
 
-def trade_records(spark: SparkSession, root: str) -> DataFrame:
-    """One typed record per distinct trade."""
-    return tables.trades(spark, root)
+def trade_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One typed record per distinct trade, written as the trades table
+    (partitioned by series)."""
+    return write_table(tables.trades(spark, root), out or scratch_path(spark, "trades"), ["series"])
 
 
 # --- panel ---------------------------------------------------------------------
@@ -70,8 +77,9 @@ def daily_side_volume(spark: SparkSession, root: str) -> DataFrame:
     return tables.side_volume(spark, root).select("series", "ticker", "ts", "vol_yes", "vol_no")
 
 
-def daily_panel(spark: SparkSession, root: str) -> DataFrame:
-    return tables.panel(spark, root)
+def daily_panel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The pooled panel, written as the panel table partitioned by series."""
+    return write_table(tables.panel(spark, root), out or scratch_path(spark, "panel"), ["series"])
 
 
 def market_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -135,9 +143,11 @@ def next_return(spark: SparkSession, root: str) -> DataFrame:
     return _feature_subset(spark, root, ["label"])
 
 
-def pooled_features(spark: SparkSession, root: str, min_obs: int = MIN_OBS) -> DataFrame:
-    """Complete feature rows of tickers with enough history; fails if none."""
-    return require_rows(tables.pooled(spark, root, min_obs), f"no ticker has {min_obs} complete feature rows")
+def pooled_features(spark: SparkSession, root: str, min_obs: int = MIN_OBS, out: str | None = None) -> DataFrame:
+    """Complete feature rows of tickers with enough history, written as the
+    features table (partitioned by series); fails if no ticker remains."""
+    stored = write_table(tables.pooled(spark, root, min_obs), out or scratch_path(spark, "features"), ["series"])
+    return require_stored_rows(stored, f"no ticker has {min_obs} complete feature rows")
 
 
 def ticker_features(spark: SparkSession, root: str) -> DataFrame:

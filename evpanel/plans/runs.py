@@ -25,6 +25,7 @@ from evpanel.plans import modeling, tables
 from evpanel.schemas import DEFAULT_LAGS, feature_names
 from evpanel.session import scratch_path
 from evpanel.sinks import files, runlog
+from evpanel.sinks.tables import require_stored_rows, write_table
 from evpanel.sources import landed
 from evpanel.sources.landed import EmptyInputError, require_listed, require_rows
 
@@ -122,8 +123,9 @@ def series_training_run(
     panel = pan.lookback_filter(
         tables.panel(spark, root).where(F.col("series") == series), cfg["as_of"], int(cfg["window_days"])
     )
-    features = require_rows(
-        feat.pooled_features(panel, n_lags, min_obs=min_train), f"no ticker of {series} has enough history"
+    features = require_stored_rows(
+        write_table(feat.pooled_features(panel, n_lags, min_obs=min_train), os.path.join(out_dir, "features")),
+        f"no ticker of {series} has enough history",
     )
     log_dir = os.path.join(out_dir, "run_log")
     runlog.log_params(landed.read_landed(spark, root, "run_configs").where(F.col("run_id") == rid), log_dir)

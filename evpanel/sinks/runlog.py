@@ -40,7 +40,8 @@ def log_dataset(run_id: int, features: DataFrame, log_dir: str) -> None:
     rows.write.mode("append").parquet(os.path.join(log_dir, "dataset"))
 
 
-def log_trials(run_id: int, trials: DataFrame, log_dir: str, keys: list[str] = ["series"]) -> None:
+def log_trials(run_id: int | None, trials: DataFrame, log_dir: str, keys: list[str] = ["series"]) -> None:
+    """One row per trial; ``run_id`` is NULL for a search outside a requested run."""
     out = trials.select(F.lit(run_id).cast("long").alias("run_id"), *keys, "trial", "metric", "loss", *PARAM_NAMES)
     out.write.mode("append").parquet(os.path.join(log_dir, "trials"))
 
