@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpanel.models import search
+from evpanel.models import search, walkforward
 from evpanel.operators import reports as rep
 from evpanel.plans import modeling, queries, runs
 from evpanel.session import scratch_path
@@ -35,8 +35,6 @@ def report_export(spark: SparkSession, root: str, out_dir: str | None = None) ->
     feats = modeling.persisted_pooled(spark, root)
     trials = modeling.pooled_search(feats)
     best = search.best_trial(trials)
-    from evpanel.models import walkforward
-
     preds, folds = walkforward.walk_forward_pooled(feats, best, modeling.MIN_TRAIN, modeling.REFIT_FREQ)
     preds = preds.persist(StorageLevel.MEMORY_AND_DISK)
     tuned = preds.where(F.col("model") == "tuned")
@@ -45,8 +43,7 @@ def report_export(spark: SparkSession, root: str, out_dir: str | None = None) ->
     )
     report = rep.series_report(tuned).join(fold_means, "series", "left")
     path = files.write_report_json(files.report_documents(report, modeling.with_best_loss(best)), out)
-    docs = spark.read.option("recursiveFileLookup", False).text(path)
-    return docs.select("series", F.col("value").alias("document"))
+    return files.read_report_json(spark, path).select("series", "document")
 
 
 def run_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

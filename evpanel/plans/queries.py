@@ -20,6 +20,7 @@ from evpanel.operators import backtest as bt
 from evpanel.operators import features as feat
 from evpanel.operators import panel as pan
 from evpanel.operators import portfolio as port
+from evpanel.operators import quality
 from evpanel.operators import reports as rep
 from evpanel.operators import requests as req
 from evpanel.operators import splits
@@ -70,6 +71,11 @@ def trade_records(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return write_table(tables.trades(spark, root), out or scratch_path(spark, "trades"), ["series"])
 
 
+def trade_landing_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed trade page: repeated rows, refetched and late trades, missing fields."""
+    return quality.trade_landing_quality(landed.read_landed(spark, root, "trade_log"))
+
+
 # --- panel ---------------------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ ODD_CHECKED = [
     "candle_bars", "trade_records", "market_listing", "daily_side_volume", "daily_panel",
     "market_panel", "pooled_features", "ticker_features", "series_report", "ticker_report",
     "score_request_features", "momentum_fold_metrics", "holdout_split", "evaluation_slice", "run_readiness",
+    "trade_landing_quality",
 ]
 
 
