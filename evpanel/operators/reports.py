@@ -39,15 +39,19 @@ def daily_pnl(predictions: DataFrame, keys: tuple[str, ...] = ("series",)) -> Da
     )
 
 
-def ticker_pnl(predictions: DataFrame) -> DataFrame:
-    """Total (not compounded) PnL and row count per ticker, best first."""
-    return (
-        predictions.groupBy("series", "ticker")
-        .agg(F.sum("pnl").alias("total_pnl"), F.count(F.lit(1)).alias("n_days"))
-        .orderBy(F.desc("total_pnl"), F.asc("ticker"))
+def ticker_totals(predictions: DataFrame) -> DataFrame:
+    """Total (not compounded) PnL and row count per ticker."""
+    return predictions.groupBy("series", "ticker").agg(
+        F.sum("pnl").alias("total_pnl"), F.count(F.lit(1)).alias("n_days")
     )
 
 
+def ticker_pnl(predictions: DataFrame) -> DataFrame:
+    """Ticker totals listed best first (ties by ticker); the global sort is
+    for the listing only, other consumers use ``ticker_totals``."""
+    return ticker_totals(predictions).orderBy(F.desc("total_pnl"), F.asc("ticker"))
+
+
 def pnl_curve(daily: DataFrame, keys: tuple[str, ...] = ("series",), order: str = "date") -> DataFrame:
     """Running sum of daily PnL, its running peak (from the first day's value)
     and the drawdown below that peak."""

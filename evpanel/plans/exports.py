@@ -20,7 +20,7 @@ def results_export(spark: SparkSession, root: str, out_dir: str | None = None) -
     to show the second write replaces the first) and read the predictions back."""
     out = out_dir or scratch_path(spark, "results")
     preds = queries.momentum_backtest(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    totals = rep.ticker_pnl(preds)
+    totals = rep.ticker_totals(preds)
     for _ in range(2):
         path = files.write_predictions_csv(preds, out)
         files.write_ticker_totals_csv(totals, out)

@@ -239,7 +239,7 @@ def report_format(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_tickers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return rep.top_tickers(ticker_pnl(spark, root), k)
+    return rep.top_tickers(rep.ticker_totals(_momentum(spark, root)), k)
 
 
 def _calendar(spark: SparkSession, root: str, min_train: int = MIN_TRAIN) -> DataFrame:

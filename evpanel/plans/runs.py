@@ -141,7 +141,7 @@ def series_training_run(
     )
     preds = preds.persist(StorageLevel.MEMORY_AND_DISK)
     files.write_predictions_csv(preds, out_dir)
-    files.write_ticker_totals_csv(rep.ticker_pnl(preds.where(F.col("model") == "tuned")), out_dir)
+    files.write_ticker_totals_csv(rep.ticker_totals(preds.where(F.col("model") == "tuned")), out_dir)
 
     tuned = preds.where(F.col("model") == "tuned")
     fold_means = folds.where(F.col("model") == "tuned").groupBy("series").agg(
