@@ -266,9 +266,10 @@ def _fit(x: np.ndarray, y: np.ndarray, params: dict, seed: int) -> BoostedTrees:
     x = np.asarray(x, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
     n, n_feat = x.shape
-    with np.errstate(invalid="ignore"):
-        means = np.nanmean(np.where(np.isfinite(x), x, np.nan), axis=0) if n else np.zeros(n_feat)
-    means = np.where(np.isfinite(means), means, 0.0)
+    finite = np.isfinite(x)
+    counts = finite.sum(axis=0)
+    sums = np.where(finite, x, 0.0).sum(axis=0)
+    means = np.divide(sums, counts, out=np.zeros(n_feat), where=counts > 0)
     x = impute(x, means)
     base = float(y.mean()) if n else 0.0
     model = BoostedTrees(base=base, means=means)
