@@ -1,16 +1,23 @@
-"""Spreading CPU-heavy groups over the cluster.
+"""Running a pandas function per group, spread over the cluster.
 
 Model fits are few rows but much CPU. Adaptive execution coalesces shuffle
 partitions by bytes, which would put every small fold or trial in one task;
 an explicit hash repartition by the group key into a fixed number of
-partitions is kept as it is, and the grouped ``applyInPandas`` after it
-reuses that partitioning without another exchange.
+partitions is kept as it is.
+
+``grouped_map`` then sorts each partition by the key and streams it through
+``mapInPandas``, handing the function one whole group at a time (a group's
+rows are contiguous after the sort, even across Arrow batches). It has the
+contract of ``groupBy(...).applyInPandas`` with one group in memory per task,
+and it keeps the JVM's direct (Arrow) memory flat over many stages, where
+grouped-map stages were measured to retain some of it after each run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 TASKS_PER_CORE = 2
@@ -20,3 +27,34 @@ def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` into ``TASKS_PER_CORE`` x default parallelism partitions."""
     n = max(8, df.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE)
     return df.repartition(n, *keys)
+
+
+def grouped_map(
+    df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema
+) -> DataFrame:
+    """``fn`` applied to the rows of every distinct ``keys`` value; the results
+    are concatenated with ``schema``."""
+    keys = list(keys)
+    arranged = spread_groups(df, keys).sortWithinPartitions(*keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[pd.DataFrame] = []
+        current = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            for key, part in batch.groupby(keys, sort=False, dropna=False):
+                key = key if isinstance(key, tuple) else (key,)
+                if pending and key != current:
+                    out = fn(pd.concat(pending, ignore_index=True))
+                    if out is not None and len(out):
+                        yield out
+                    pending = []
+                current = key
+                pending.append(part)
+        if pending:
+            out = fn(pd.concat(pending, ignore_index=True))
+            if out is not None and len(out):
+                yield out
+
+    return arranged.mapInPandas(run, schema)

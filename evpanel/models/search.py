@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evpanel.models import trees
-from evpanel.models.parallel import spread_groups
+from evpanel.models.parallel import grouped_map
 from evpanel.models.space import DEFAULT_SEED, SPACE, draw_params
 from evpanel.operators.joins import bounded_broadcast
 from evpanel.schemas import FEATURES, PARAM_NAMES, PARAMS_DDL
@@ -155,7 +155,7 @@ def _next_round(history: DataFrame, keys: Sequence[str], n_new: int, first_trial
         return out[[*keys, *TRIAL_COLUMNS]]
 
     schema = f"{key_ddl}, trial int, {PARAMS_DDL}"
-    return history.groupBy(*keys).applyInPandas(run, schema)
+    return grouped_map(history, keys, run, schema)
 
 
 def evaluate_trials(
@@ -189,7 +189,7 @@ def evaluate_trials(
         return pd.DataFrame(out)
 
     schema = f"{key_ddl}, trial int, metric string, loss double, {PARAMS_DDL}"
-    return spread_groups(joined, [*keys, "trial"]).groupBy(*keys, "trial").applyInPandas(run, schema)
+    return grouped_map(joined, [*keys, "trial"], run, schema)
 
 
 def tune(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evpanel.models import trees
-from evpanel.models.parallel import spread_groups
+from evpanel.models.parallel import grouped_map
 from evpanel.models.space import DEFAULT_SEED
 from evpanel.operators.joins import bounded_broadcast
 from evpanel.schemas import FEATURES, PARAM_NAMES
@@ -80,7 +80,7 @@ def fit_series_models(
                 out[c] = None
         return out[cols]
 
-    result = spread_groups(rows, ["series"]).groupBy("series").applyInPandas(run, FIT_DDL)
+    result = grouped_map(rows, ["series"], run, FIT_DDL)
     result = result.persist(StorageLevel.MEMORY_AND_DISK)
     preds = result.where(F.col("rec") == "pred").select("series", "ticker", "bar_end", "y_true", "y_hat")
     models = result.where(F.col("rec") == "model").select("series", *MODEL_COLUMNS)

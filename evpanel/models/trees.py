@@ -1,7 +1,7 @@
 """A compact boosted-tree regressor on squared error, for use inside Spark tasks.
 
 Walk-forward evaluation and hyperparameter search need many small fits (one
-per fold or trial); each runs in one ``applyInPandas`` task on that fold's
+per fold or trial); each runs in one pandas group task on that fold's
 rows, so Spark spreads the fits over the cluster. The learner is
 histogram-based and grows trees leaf-wise up to ``num_leaves`` with a depth
 limit, L1/L2-regularised leaf values, per-tree column sampling and optional

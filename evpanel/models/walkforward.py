@@ -1,7 +1,7 @@
 """Walk-forward (expanding window) model evaluation as Spark jobs.
 
 A fold is one refit: its model trains on every row before the fit point and
-scores the rows up to the next refit. Each fold is one ``applyInPandas`` group,
+scores the rows up to the next refit. Each fold is one pandas group (``grouped_map``),
 so folds train in parallel across the cluster. The training side of the fold
 table grows as rows x folds, which is the cost of refitting often; the fold
 index itself is calendar-sized and broadcast only after a size check.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from evpanel.functions.columns import clean_sign, no_negative_zero
 from evpanel.models import trees
-from evpanel.models.parallel import spread_groups
+from evpanel.models.parallel import grouped_map
 from evpanel.models.space import DEFAULT_SEED
 from evpanel.operators import splits
 from evpanel.operators.joins import bounded_broadcast
@@ -174,7 +174,7 @@ def walk_forward_pooled(
         folds = _baseline_columns(folds, "b_")
         models["baseline"] = "b_"
     task = _fold_task(models, feature_cols, seed, "fit_date")
-    result = spread_groups(folds, ["series", "fit_date"]).groupBy("series", "fit_date").applyInPandas(task, PRED_DDL)
+    result = grouped_map(folds, ["series", "fit_date"], task, PRED_DDL)
     preds, metrics = _finish(result)
     return preds, metrics.drop("ticker")
 
@@ -218,6 +218,6 @@ def walk_forward_per_ticker(
     folds = folds.join(params, ["series", "ticker"])
     task = _fold_task({"tuned": "t_"}, feature_cols, seed, "none")
     keys = ["series", "ticker", "fit_i"]
-    result = spread_groups(folds, keys).groupBy(*keys).applyInPandas(task, PRED_DDL)
+    result = grouped_map(folds, keys, task, PRED_DDL)
     preds, metrics = _finish(result)
     return preds, metrics.drop("r2_test", "acc_test")
