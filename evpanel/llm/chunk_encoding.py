@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ from evpanel.llm.textarrays import segments
 
 WINDOW = 12  # bytes under the rolling hash
 CHUNK_BITS = 8  # a chunk has 2**8 bytes on average
-REMEMBERED = 200_000  # chunks and joins remembered per worker
+REMEMBERED = 100_000  # chunks and joins remembered per worker
 
 #: How the byte-level vocabulary's tokenizer cuts a text before merging bytes.
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,15 +51,15 @@ class ChunkEncoder:
         ranks = {bytes(byte[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
         self.coder = tiktoken.Encoding("bytes", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens=added)
         self.added = re.compile(b"|".join(re.escape(a.encode()) for a in added) or rb"(?!)").search
-        self.chunks: dict[bytes, tuple[bytes, list[int], bytes] | None] = {}
-        self.joins: dict[bytes, list[int]] = {}
+        self.chunks: dict[bytes, tuple[bytes, array, bytes] | None] = {}
+        self.joins: dict[bytes, array] = {}
 
-    def plain(self, text: bytes) -> list[int]:
+    def plain(self, text: bytes) -> array:
         if self.added(text):
-            return self.coder.encode(text.decode(), allowed_special="all")
-        return self.coder.encode_ordinary(text.decode())
+            return array("I", self.coder.encode(text.decode(), allowed_special="all"))
+        return array("I", self.coder.encode_ordinary(text.decode()))
 
-    def _chunk(self, text: bytes) -> tuple[bytes, list[int], bytes] | None:
+    def _chunk(self, text: bytes) -> tuple[bytes, array, bytes] | None:
         """Text before the first sure start, ids up to the last, text after it."""
         first = SURE_START.search(text)
         if first is None:
@@ -68,12 +69,12 @@ class ChunkEncoder:
             last = text.rfind(b" ", 0, last)
         return text[: first.start()], self.plain(text[first.start() : last]), text[last:]
 
-    def encode(self, text: bytes, cuts: list[int]) -> list[int]:
+    def encode(self, text: bytes, cuts: list[int]) -> array:
         """Ids of a text that is cut into chunks at ``cuts`` (its ends included)."""
         if len(self.chunks) >= REMEMBERED or len(self.joins) >= REMEMBERED:
             self.chunks.clear()
             self.joins.clear()
-        out: list[int] = []
+        out = array("I")
         unsure: list[bytes] = []
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             chunk = text[start:end]
@@ -88,7 +89,7 @@ class ChunkEncoder:
             unsure = [tail]
         return out + self._join(b"".join(unsure))
 
-    def _join(self, text: bytes) -> list[int]:
+    def _join(self, text: bytes) -> array:
         if text not in self.joins:
             self.joins[text] = self.plain(text)
         return self.joins[text]
@@ -131,9 +132,9 @@ def encode_documents(
                     start, end = int(part.bounds[n]), int(part.bounds[n + 1])
                     inner = (cuts[spots[n] : spots[n + 1]] - start).tolist()
                     edges = [0, *(c for c in inner if c > 0), end - start]
-                    ids = encoder.encode(data[start:end], edges) if end > start else []
-                    packed.append(np.array(ids, dtype="<u4").tobytes())
-                    decoded.append(encoder.coder.decode(ids))
+                    ids = encoder.encode(data[start:end], edges) if end > start else array("I")
+                    packed.append(np.asarray(ids, dtype="<u4").tobytes())
+                    decoded.append(encoder.coder.decode(ids.tolist()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(part.first, part.texts), pa.array(packed, pa.binary()), pa.array(decoded, pa.string())],
                     ["doc_id", "ids", "decoded"],

@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces remembered per worker; the memory is emptied when it is full.
-REMEMBERED_PIECES = 1_500_000
-SLICE_BYTES = 8 << 20
+REMEMBERED_PIECES = 700_000
+SLICE_BYTES = 4 << 20
 MISSES_AT_ONCE = 2_000
 
 _BLANK = r"[\s\x0b\x85\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
