@@ -26,8 +26,9 @@ def last_value(name: str) -> Column:
 
 
 def parse_value(text: Column) -> Column:
-    """Valid text as a double; NaN and infinities become NULL (missing)."""
-    d = F.trim(text).cast("double")
+    """Valid text as a double; NaN, in any spelling, and infinities become NULL
+    (missing)."""
+    d = F.trim(text).try_cast("double")
     return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
 
 

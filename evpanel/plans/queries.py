@@ -283,10 +283,8 @@ def refit_schedule(
 def fold_assignment(
     spark: SparkSession, root: str, min_train: int = MIN_TRAIN, refit_freq: int = REFIT_FREQ
 ) -> DataFrame:
-    from evpanel.operators.joins import bounded_broadcast
-
-    features = tables.pooled(spark, root, MIN_OBS)
-    schedule = bounded_broadcast(splits.refit_schedule(splits.trading_calendar(features, min_train), min_train, refit_freq))
+    features = write_table(tables.pooled(spark, root, MIN_OBS), scratch_path(spark, "fold-features"))
+    schedule = splits.refit_schedule(splits.trading_calendar(features, min_train), min_train, refit_freq)
     return splits.fold_assignment(features, schedule)
 
 

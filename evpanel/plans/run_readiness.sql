@@ -10,19 +10,14 @@ LEFT JOIN (
     SELECT run_id, count(DISTINCT ts) AS n_dates
     FROM (
         SELECT c.run_id, f.ticker, f.ts, c.min_train, count(*) OVER (PARTITION BY f.ticker) AS n_complete
-        FROM run_bars f
+        FROM (
+            SELECT *, COALESCE(max(CASE WHEN RET_1 IS NULL OR VOL_YES_1 IS NULL OR VOL_NO_1 IS NULL OR VOL_TOTAL_1 IS NULL
+                THEN position END) OVER (PARTITION BY ticker ORDER BY position), 0) AS last_gap
+            FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY bar_end) AS position FROM run_bars)
+        ) f
         JOIN run_configs c ON CAST(split_part(f.ticker, '|', 1) AS BIGINT) = c.run_id
         WHERE TRUE
-        AND (1 > c.n_lags OR (RET_1 IS NOT NULL AND VOL_YES_1 IS NOT NULL AND VOL_NO_1 IS NOT NULL AND VOL_TOTAL_1 IS NOT NULL))
-        AND (2 > c.n_lags OR (RET_2 IS NOT NULL AND VOL_YES_2 IS NOT NULL AND VOL_NO_2 IS NOT NULL AND VOL_TOTAL_2 IS NOT NULL))
-        AND (3 > c.n_lags OR (RET_3 IS NOT NULL AND VOL_YES_3 IS NOT NULL AND VOL_NO_3 IS NOT NULL AND VOL_TOTAL_3 IS NOT NULL))
-        AND (4 > c.n_lags OR (RET_4 IS NOT NULL AND VOL_YES_4 IS NOT NULL AND VOL_NO_4 IS NOT NULL AND VOL_TOTAL_4 IS NOT NULL))
-        AND (5 > c.n_lags OR (RET_5 IS NOT NULL AND VOL_YES_5 IS NOT NULL AND VOL_NO_5 IS NOT NULL AND VOL_TOTAL_5 IS NOT NULL))
-        AND (6 > c.n_lags OR (RET_6 IS NOT NULL AND VOL_YES_6 IS NOT NULL AND VOL_NO_6 IS NOT NULL AND VOL_TOTAL_6 IS NOT NULL))
-        AND (7 > c.n_lags OR (RET_7 IS NOT NULL AND VOL_YES_7 IS NOT NULL AND VOL_NO_7 IS NOT NULL AND VOL_TOTAL_7 IS NOT NULL))
-        AND (8 > c.n_lags OR (RET_8 IS NOT NULL AND VOL_YES_8 IS NOT NULL AND VOL_NO_8 IS NOT NULL AND VOL_TOTAL_8 IS NOT NULL))
-        AND (9 > c.n_lags OR (RET_9 IS NOT NULL AND VOL_YES_9 IS NOT NULL AND VOL_NO_9 IS NOT NULL AND VOL_TOTAL_9 IS NOT NULL))
-        AND (10 > c.n_lags OR (RET_10 IS NOT NULL AND VOL_YES_10 IS NOT NULL AND VOL_NO_10 IS NOT NULL AND VOL_TOTAL_10 IS NOT NULL))
+        AND f.position - f.last_gap >= c.n_lags
         AND RET_MEAN_5 IS NOT NULL
         AND RET_STD_5 IS NOT NULL
         AND VOL_MEAN_5 IS NOT NULL

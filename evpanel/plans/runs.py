@@ -1,8 +1,7 @@
 """Requested training runs: readiness checks and end-to-end runs.
 
 ``run_readiness`` checks every requested run in one job: panel rows of a run's
-series inside its lookback are tagged with the run id (the run table is a
-size-checked broadcast), and features are computed with windows partitioned
+series inside its lookback are tagged with the run id, and features are computed with windows partitioned
 by (run_id, series, ticker), so runs with different lags and lookbacks share
 one pass over the panel.
 """
@@ -12,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evpanel.models import search, store, walkforward
@@ -20,9 +19,8 @@ from evpanel.operators import features as feat
 from evpanel.operators import panel as pan
 from evpanel.operators import reports as rep
 from evpanel.operators import splits
-from evpanel.operators.joins import bounded_broadcast
 from evpanel.plans import modeling, tables
-from evpanel.schemas import DEFAULT_LAGS, feature_names
+from evpanel.schemas import feature_names
 from evpanel.session import scratch_path
 from evpanel.sinks import files, runlog
 from evpanel.sinks.tables import require_stored_rows, write_table
@@ -34,27 +32,30 @@ DEFAULT_OUTPUT = "outputs"
 
 def _run_panel(panel: DataFrame, runs: DataFrame) -> DataFrame:
     start = F.date_sub(F.col("as_of"), F.col("window_days"))
-    return panel.join(bounded_broadcast(runs), "series").where(F.col("ts").between(start, F.col("as_of")))
+    return panel.join(runs, "series").where(F.col("ts").between(start, F.col("as_of")))
 
 
-def run_readiness(spark: SparkSession, root: str, max_lags: int = DEFAULT_LAGS) -> DataFrame:
+def run_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Per requested run: listed tickers, feature dates and readiness; fails
-    only when no run is ready."""
+    only when no run is ready.
+
+    A row has all lags of its run if the rows just before it that have no gap
+    are at least as many as the lags, whatever their number.
+    """
     runs = landed.read_landed(spark, root, "run_configs").select(
         "run_id", "series", "as_of", "window_days", "n_lags", "min_train"
     )
     listing = landed.market_listing(landed.read_landed(spark, root, "market_pages"))
     n_tickers = listing.groupBy("series").agg(F.count(F.lit(1)).alias("n_tickers"))
     rows = _run_panel(tables.panel(spark, root), runs.select("run_id", "series", "as_of", "window_days"))
-    lags = max(max_lags, 1)
-    feats = feat.bar_features(rows, lags, keys=("run_id", "series", "ticker"))
-    feats = feats.join(bounded_broadcast(runs.select("run_id", "n_lags", "min_train")), "run_id")
-    complete = F.lit(True)
-    for k in range(1, lags + 1):
-        lag_ok = F.lit(True)
-        for c in (f"RET_{k}", f"VOL_YES_{k}", f"VOL_NO_{k}", f"VOL_TOTAL_{k}"):
-            lag_ok = lag_ok & F.col(c).isNotNull()
-        complete = complete & ((F.lit(k) > F.col("n_lags")) | lag_ok)
+    feats = feat.bar_features(rows, 1, keys=("run_id", "series", "ticker"))
+    feats = feats.join(runs.select("run_id", "n_lags", "min_train"), "run_id")
+    order = Window.partitionBy("run_id", "series", "ticker").orderBy("ts", "bar_end")
+    before_has_gap = F.greatest(*[F.col(c).isNull() for c in ("RET_1", "VOL_YES_1", "VOL_NO_1", "VOL_TOTAL_1")])
+    feats = feats.withColumn("position", F.row_number().over(order))
+    last_gap = F.max(F.when(before_has_gap, F.col("position"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    feats = feats.withColumn("unbroken", F.col("position") - F.coalesce(last_gap, F.lit(0)))
+    complete = F.col("unbroken") >= F.col("n_lags")
     for name in feature_names(0):
         complete = complete & F.col(name).isNotNull()
     complete_rows = feats.where(complete).select("run_id", "series", "ticker", "ts", "min_train")
