@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evpanel.functions.columns import utc_instant
+from evpanel.functions.columns import series_of, to_double, utc_instant
 
 LATE_AFTER = "1 day"
 
@@ -40,3 +40,38 @@ def trade_landing_quality(trade_log: DataFrame) -> DataFrame:
         F.countDistinct(F.when(late, F.col("trade_id"))).alias("n_late"),
         F.count(F.when(missing, F.lit(1))).alias("n_missing_fields"),
     )
+
+
+def candle_revisions(candles: DataFrame) -> DataFrame:
+    """How candles changed between the first and the last page that lists them.
+
+    One row per (ticker, period end) on at least two pages. If a page lists a
+    candle twice, its later entry counts.
+    """
+    mean = to_double(F.col("price_struct")["mean_dollars"])
+    rows = candles.where("ticker IS NOT NULL AND end_period_ts IS NOT NULL").select(
+        "ticker", "end_period_ts", "page_id", "fetched_at", "entry",
+        F.struct("fetched_at", F.coalesce(to_double("volume_text"), F.lit(0.0)).alias("volume"), mean.alias("mean")).alias("c"),
+    )
+    keys = ["ticker", "end_period_ts"]
+    pages = rows.groupBy(*keys, "page_id", "fetched_at").agg(F.max_by("c", "entry").alias("c"))
+    order = F.struct("fetched_at", "page_id")
+    ends = pages.groupBy(*keys).agg(
+        F.count("*").alias("n_pages"), F.min_by("c", order).alias("old"), F.max_by("c", order).alias("new")
+    )
+    changed = ends.where("n_pages > 1")
+    old, new = F.col("old"), F.col("new")
+    return changed.select(
+        series_of("ticker").alias("series"),
+        "ticker",
+        F.timestamp_seconds("end_period_ts").alias("bar_end"),
+        "n_pages",
+        old["fetched_at"].alias("old_fetched_at"),
+        new["fetched_at"].alias("new_fetched_at"),
+        old["volume"].alias("old_volume"),
+        new["volume"].alias("new_volume"),
+        (new["volume"] - old["volume"]).alias("volume_change"),
+        old["mean"].alias("old_mean"),
+        new["mean"].alias("new_mean"),
+        (new["mean"] - old["mean"]).alias("mean_change"),
+    )

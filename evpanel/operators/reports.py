@@ -204,3 +204,18 @@ def fold_fit_metrics(predictions: DataFrame, schedule: DataFrame) -> DataFrame:
         r2("te").alias("r2_test"),
         M.accuracy_from_sums(F.col("te_n"), F.col("te_hits")).alias("acc_test"),
     )
+
+
+def pnl_attribution(predictions: DataFrame) -> DataFrame:
+    """Each ticker's part of the equal-weight PnL of its series and date.
+
+    ``share`` is NULL where the day's PnL is practically zero.
+    """
+    tickers = predictions.groupBy("series", "date", "ticker").agg(F.sum("pnl").alias("pnl"), F.count("*").alias("n"))
+    day = Window.partitionBy("series", "date")
+    rows = F.sum("n").over(day)
+    parts = tickers.select(
+        "series", "date", "ticker", (F.col("pnl") / rows).alias("contribution"), (F.sum("pnl").over(day) / rows).alias("daily_pnl")
+    )
+    share = F.when(F.abs("daily_pnl") >= 1e-9, F.col("contribution") / F.col("daily_pnl"))
+    return parts.withColumn("share", share)

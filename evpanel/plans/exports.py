@@ -1,71 +1,20 @@
-"""Export jobs: result files written, replaced on re-run, and read back."""
+"""Export jobs: result files written and read back."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from evpanel.models import search, walkforward
 from evpanel.operators import reports as rep
-from evpanel.plans import modeling, queries, runs
+from evpanel.plans import queries
 from evpanel.session import scratch_path
 from evpanel.sinks import files
+from evpanel.sinks.tables import write_table
 
 
 def results_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the last-return rule's predictions and ticker totals as CSV (twice,
-    to show the second write replaces the first) and read the predictions back."""
+    """Write the last-return rule's predictions and ticker totals as CSV and
+    read the predictions back."""
     out = out_dir or scratch_path(spark, "results")
-    preds = queries.momentum_backtest(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    totals = rep.ticker_totals(preds)
-    for _ in range(2):
-        path = files.write_predictions_csv(preds, out)
-        files.write_ticker_totals_csv(totals, out)
-    return files.read_predictions_csv(spark, path)
-
-
-def report_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write each series' report of the tuned walk-forward model as JSON with
-    the best trial's loss (6 decimals) and parameters; returns the documents
-    read back."""
-    out = out_dir or scratch_path(spark, "report")
-    feats = modeling.persisted_pooled(spark, root)
-    trials = modeling.pooled_search(feats)
-    best = search.best_trial(trials)
-    preds, folds = walkforward.walk_forward_pooled(feats, best, modeling.MIN_TRAIN, modeling.REFIT_FREQ)
-    preds = preds.persist(StorageLevel.MEMORY_AND_DISK)
-    tuned = preds.where(F.col("model") == "tuned")
-    fold_means = folds.where(F.col("model") == "tuned").groupBy("series").agg(
-        F.avg("r2_train").alias("mean_r2_train"), F.avg("acc_train").alias("mean_acc_train")
-    )
-    report = rep.series_report(tuned).join(fold_means, "series", "left")
-    path = files.write_report_json(files.report_documents(report, modeling.with_best_loss(best)), out)
-    return files.read_report_json(spark, path).select("series", "document")
-
-
-def run_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Run the earliest ready training run with its run log and return the
-    logged rows as (table, run_id, series, trial, key, value)."""
-    out = out_dir or scratch_path(spark, "run-log")
-    result = runs.series_training_run(spark, root, output_root=out).collect()[0]
-    log_dir = os.path.join(result["output_dir"], "run_log")
-    params = spark.read.parquet(os.path.join(log_dir, "params")).select(
-        F.lit("params").alias("table"), "run_id", F.lit(None).cast("string").alias("series"),
-        F.lit(None).cast("int").alias("trial"), "key", "value",
-    )
-    dataset = spark.read.parquet(os.path.join(log_dir, "dataset")).select(
-        F.lit("dataset").alias("table"), "run_id", F.lit(None).cast("string").alias("series"),
-        F.lit(None).cast("int").alias("trial"), "key", "value",
-    )
-    trials = spark.read.parquet(os.path.join(log_dir, "trials")).select(
-        F.lit("trials").alias("table"), "run_id", "series", "trial", F.lit("loss").alias("key"),
-        F.col("loss").cast("string").alias("value"),
-    )
-    metrics = spark.read.parquet(os.path.join(log_dir, "metrics")).select(
-        F.lit("metrics").alias("table"), "run_id", "series", F.lit(None).cast("int").alias("trial"),
-        "key", F.col("value").cast("string").alias("value"),
-    )
-    return params.unionByName(dataset).unionByName(trials).unionByName(metrics)
+    preds = write_table(queries.momentum_backtest(spark, root), scratch_path(spark, "predictions"))
+    files.write_ticker_totals_csv(rep.ticker_totals(preds), out)
+    return files.read_predictions_csv(spark, files.write_predictions_csv(preds, out))

@@ -1,177 +1,70 @@
-"""Model jobs: search, final fits, the model store, scoring and walk-forward.
-
-Each job starts from the landed tables in ``root``. Features are persisted
-once per job because the search and the folds read them repeatedly; search
-rounds and stored models go below the session's shared checkpoint folder.
-"""
+"""Walk-forward jobs of the linear return models, and their comparison with the
+last-return rule."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpanel.models import search, store, walkforward
-from evpanel.models.space import DEFAULT_SEED
-from evpanel.operators import portfolio as port
-from evpanel.operators import reports as rep
-from evpanel.operators import requests as req
-from evpanel.operators import splits
+from evpanel.models import linear
+from evpanel.operators import backtest, metrics, reports, splits
 from evpanel.plans import tables
-from evpanel.plans.queries import MIN_OBS, MIN_TRAIN, REFIT_FREQ, VAL_RATIO
-from evpanel.schemas import FEATURES, PARAM_NAMES
-from evpanel.session import checkpoint_root, scratch_path
-from evpanel.sources import landed
-from evpanel.sinks import runlog
-from evpanel.sinks.tables import require_stored_rows, write_table
-
-N_TRIALS = 50
-
-
-def persisted_pooled(spark: SparkSession, root: str, min_obs: int = MIN_OBS) -> DataFrame:
-    """The features table, written once to shared storage for the many reads
-    of the search and the folds; fails if no ticker remains."""
-    stored = write_table(tables.pooled(spark, root, min_obs), scratch_path(spark, "features"), ["series"])
-    return require_stored_rows(stored, f"no ticker has {min_obs} complete feature rows")
-
-
-def pooled_search(
-    features: DataFrame, n_trials: int = N_TRIALS, val_ratio: float = VAL_RATIO, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Trials of the per-series search on a chronological holdout (MSE)."""
-    checkpoint_root(features.sparkSession)
-    split = splits.holdout_split(features, val_ratio).persist(StorageLevel.MEMORY_AND_DISK)
-    return search.tune(split, ["series"], n_trials, "mse", seed)
-
-
-def ticker_search(
-    features: DataFrame, n_trials: int = N_TRIALS, val_ratio: float = VAL_RATIO, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Trials of the per-ticker search: first 80% of a ticker's rows train (MAE)."""
-    checkpoint_root(features.sparkSession)
-    split = splits.ticker_holdout_split(features, val_ratio).persist(StorageLevel.MEMORY_AND_DISK)
-    return search.tune(split, ["series", "ticker"], n_trials, "mae", seed)
-
-
-def with_best_loss(best: DataFrame) -> DataFrame:
-    """Adds best_loss_6dp: the loss rounded half-even on its exact value."""
-    rounder = rep._round_half_even_exact(6)
-    cols = ["series", "trial", "metric", "loss"]
-    return best.select(*cols, rounder(F.col("loss")).alias("best_loss_6dp"), *PARAM_NAMES)
-
-
-def tune_pooled(spark: SparkSession, root: str, n_trials: int = N_TRIALS, log_dir: str | None = None) -> DataFrame:
-    """Trials of the per-series search, each logged as a run record."""
-    trials = pooled_search(persisted_pooled(spark, root), n_trials)
-    runlog.log_trials(None, trials, log_dir or scratch_path(spark, "run-log"))
-    return trials
-
-
-def best_trial(spark: SparkSession, root: str, n_trials: int = N_TRIALS) -> DataFrame:
-    return with_best_loss(search.best_trial(tune_pooled(spark, root, n_trials)))
-
-
-def tune_per_ticker(spark: SparkSession, root: str, n_trials: int = N_TRIALS) -> DataFrame:
-    feats = tables.contract_features(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    return ticker_search(feats, n_trials)
-
-
-def final_models(spark: SparkSession, root: str, n_trials: int = N_TRIALS, model_store: str | None = None):
-    """Tune, fit each series' final model on all its rows and save it under
-    alias 'production'. Returns (features, in-sample predictions, store path)."""
-    feats = persisted_pooled(spark, root)
-    best = search.best_trial(pooled_search(feats, n_trials))
-    preds, models = store.fit_series_models(feats, best)
-    path = model_store or scratch_path(spark, "models")
-    store.save_models(models, path, "production")
-    return feats, preds, path
-
-
-def fit_regressor(spark: SparkSession, root: str) -> DataFrame:
-    _, preds, _ = final_models(spark, root)
-    return preds
-
-
-def model_store(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions of each saved model before saving and after loading it back."""
-    feats, preds, path = final_models(spark, root)
-    loaded = store.score_with_store(
-        feats.select("series", "ticker", "bar_end", *FEATURES), path, out_col="y_hat_loaded"
-    )
-    return preds.select("series", "ticker", "bar_end", F.col("y_hat").alias("y_hat_saved")).join(
-        loaded.select("series", "ticker", "bar_end", "y_hat_loaded"), ["series", "ticker", "bar_end"]
+from evpanel.schemas import FEATURES, PREDICTION_COLUMNS
+from evpanel.session import scratch_path
+from evpanel.sinks.tables import write_table
+
+MIN_OBS = 30
+MIN_TRAIN = 60
+COMPARED = {
+    "total_pnl": "total_pnl", "sharpe_ratio": "sharpe_ratio", "max_drawdown": "max_drawdown",
+    "win_rate": "win_rate", "r2_test": "global_r2_test", "acc_test": "global_acc_test",
+}
+
+
+def _walk_forward(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Stored features and stored predictions; writes the quality of every refit."""
+    features = write_table(tables.pooled(spark, root, MIN_OBS), scratch_path(spark, "features"))
+    schedule = splits.refit_schedule(splits.trading_calendar(features, MIN_TRAIN), MIN_TRAIN, 1)
+    fits = write_table(linear.expanding_fits(features, schedule, FEATURES), scratch_path(spark, "linear-fits"))
+    predictions = write_table(
+        linear.walk_forward(features, schedule, fits, FEATURES), scratch_path(spark, "linear-predictions")
     )
-
-
-def point_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions for valid scoring requests with the requested alias."""
-    _, _, path = final_models(spark, root)
-    requests = req.request_features(landed.read_landed(spark, root, "score_requests")).where("valid")
-    scored = store.score_with_store(requests, path, alias_col="model_alias", out_col="prediction")
-    return scored.select("request_id", "series", "model_alias", "prediction")
-
-
-def daily_allocation(spark: SparkSession, root: str) -> DataFrame:
-    """Score each series' evaluation slice with its production model and weight it."""
-    _, _, path = final_models(spark, root)
-    slice_rows = splits.evaluation_slice(tables.pooled(spark, root, min_obs=0))
-    scored = store.score_with_store(slice_rows, path, alias="production")
-    preds = scored.select(
-        "series", "ticker", "bar_end", F.col("ts").alias("date"), F.col("label").alias("y_true"), "y_hat"
+    first_day = predictions.where("date = fit_date").groupBy("series", "fit_date").agg(
+        metrics.masked_r2("y_true", "y_hat").alias("r2_test"),
+        metrics.direction_accuracy("y_true", "y_hat").alias("acc_test"),
     )
-    return port.allocation(preds)
+    quality = fits.drop("weights").join(first_day, ["series", "fit_date"], "left")
+    write_table(quality, scratch_path(spark, "linear-fit-quality"))
+    return features, predictions
 
 
-def walk_forward_pooled_tables(
-    spark: SparkSession, root: str, n_trials: int = N_TRIALS, min_train: int = MIN_TRAIN, refit_freq: int = REFIT_FREQ
-) -> tuple[DataFrame, DataFrame]:
-    feats = persisted_pooled(spark, root)
-    best = search.best_trial(pooled_search(feats, n_trials))
-    preds, folds = walkforward.walk_forward_pooled(feats, best, min_train, refit_freq)
-    return preds.persist(StorageLevel.MEMORY_AND_DISK), folds.persist(StorageLevel.MEMORY_AND_DISK)
+def linear_walk_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-sample predictions of one linear model per series, refitted daily."""
+    return _walk_forward(spark, root)[1]
 
 
-def walk_forward_pooled(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Out-of-sample predictions, written by series and model next to the fold
-    metrics table, and read back."""
-    preds, folds = walk_forward_pooled_tables(spark, root)
-    base = out or scratch_path(spark, "walk-forward")
-    write_table(folds, f"{base}/fold_metrics", ["series"])
-    return write_table(preds, f"{base}/predictions", ["series", "model"])
+def linear_walk_forward_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-sample predictions of one line per contract, refitted at every bar;
+    each refit's R-squared is stored with them."""
+    scored = linear.walk_forward_per_ticker(tables.contract_features(spark, root), MIN_TRAIN)
+    return write_table(scored, scratch_path(spark, "ticker-predictions")).drop("r2_train")
 
 
-def walk_forward_per_ticker_tables(
-    spark: SparkSession, root: str, n_trials: int = N_TRIALS, min_train: int = MIN_TRAIN, refit_freq: int = REFIT_FREQ
-) -> tuple[DataFrame, DataFrame]:
-    feats = tables.contract_features(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    best = search.best_trial(ticker_search(feats, n_trials), keys=("series", "ticker"))
-    preds, folds = walkforward.walk_forward_per_ticker(feats, best, min_train, refit_freq)
-    return preds.persist(StorageLevel.MEMORY_AND_DISK), folds
-
-
-def walk_forward_per_ticker(spark: SparkSession, root: str) -> DataFrame:
-    preds, _ = walk_forward_per_ticker_tables(spark, root)
-    return preds
-
-
-COMPARED = ["total_pnl", "sharpe_ratio", "max_drawdown", "win_rate", "r2_test", "acc_test", "r2_train", "acc_train"]
-
-
-def compare_model_tables(preds: DataFrame, folds: DataFrame) -> DataFrame:
-    """One row per (series, metric) with the tuned and baseline values side by side."""
-    report = rep.performance_report(preds, ("series", "model")).select(
-        "series", "model", "total_pnl", "sharpe_ratio", "max_drawdown", "win_rate",
-        F.col("global_r2_test").alias("r2_test"), F.col("global_acc_test").alias("acc_test"),
+def compare_prediction_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Performance of the linear model and the last-return rule on the same rows,
+    one row per series and metric."""
+    features, predictions = _walk_forward(spark, root)
+    momentum = backtest.momentum_predictions(features).join(
+        predictions.select("ticker", "bar_end"), ["ticker", "bar_end"], "left_semi"
     )
-    train = folds.groupBy("series", "model").agg(
-        F.avg("r2_train").alias("r2_train"), F.avg("acc_train").alias("acc_train")
+    both = predictions.select(*PREDICTION_COLUMNS).unionByName(momentum.select(*PREDICTION_COLUMNS))
+    report = reports.performance_report(both, ("series", "model"))
+    values = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.col(column).alias("value")) for name, column in COMPARED.items()
+    ])).alias("v")
+    return (
+        report.select("series", "model", values)
+        .groupBy("series", F.col("v.metric").alias("metric"))
+        .pivot("model", ["linear", "momentum"])
+        .agg(F.first("v.value"))
     )
-    wide = report.join(train, ["series", "model"], "left")
-    long = wide.unpivot(["series", "model"], COMPARED, "metric", "value")
-    pivoted = long.groupBy("series", "metric").pivot("model", ["tuned", "baseline"]).agg(F.first("value"))
-    return pivoted.select("series", "metric", "tuned", "baseline")
-
-
-def compare_models(spark: SparkSession, root: str) -> DataFrame:
-    preds, folds = walk_forward_pooled_tables(spark, root)
-    return compare_model_tables(preds, folds)

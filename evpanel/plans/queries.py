@@ -76,6 +76,11 @@ def trade_landing_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.trade_landing_quality(landed.read_landed(spark, root, "trade_log"))
 
 
+def candle_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Old and new volume and mean price of every candle found on several pages."""
+    return quality.candle_revisions(landed.candle_rows(landed.read_landed(spark, root, "candle_pages")))
+
+
 # --- panel ---------------------------------------------------------------------
 
 
@@ -183,6 +188,11 @@ def daily_pnl(spark: SparkSession, root: str) -> DataFrame:
     return rep.daily_pnl(_momentum(spark, root))
 
 
+def series_pnl_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's part of its series' daily PnL."""
+    return rep.pnl_attribution(_momentum(spark, root))
+
+
 def ticker_pnl(spark: SparkSession, root: str) -> DataFrame:
     return rep.ticker_pnl(_momentum(spark, root))
 

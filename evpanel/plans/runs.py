@@ -1,4 +1,4 @@
-"""Requested training runs: readiness checks and end-to-end runs.
+"""Readiness of requested training runs.
 
 ``run_readiness`` checks every requested run in one job: panel rows of a run's
 series inside its lookback are tagged with the run id, and features are computed with windows partitioned
@@ -8,27 +8,14 @@ one pass over the panel.
 
 from __future__ import annotations
 
-import os
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evpanel.models import search, store, walkforward
 from evpanel.operators import features as feat
-from evpanel.operators import panel as pan
-from evpanel.operators import reports as rep
-from evpanel.operators import splits
-from evpanel.plans import modeling, tables
+from evpanel.plans import tables
 from evpanel.schemas import feature_names
-from evpanel.session import scratch_path
-from evpanel.sinks import files, runlog
-from evpanel.sinks.tables import require_stored_rows, write_table
 from evpanel.sources import landed
-from evpanel.sources.landed import EmptyInputError, require_listed, require_rows
-
-DEFAULT_OUTPUT = "outputs"
-
+from evpanel.sources.landed import EmptyInputError, require_rows
 
 def _run_panel(panel: DataFrame, runs: DataFrame) -> DataFrame:
     start = F.date_sub(F.col("as_of"), F.col("window_days"))
@@ -86,90 +73,3 @@ def run_readiness(spark: SparkSession, root: str) -> DataFrame:
     if checked.where("ready").isEmpty():
         raise EmptyInputError("no requested training run is ready")
     return checked
-
-
-def _pick_run(spark: SparkSession, root: str, run_id: int | None) -> dict:
-    configs = landed.read_landed(spark, root, "run_configs")
-    if run_id is None:
-        ready = run_readiness(spark, root).where("ready").select("run_id")
-        configs = configs.join(ready, "run_id", "left_semi").orderBy("requested_at", "run_id")
-    else:
-        configs = configs.where(F.col("run_id") == run_id)
-    rows = configs.limit(1).collect()
-    if not rows:
-        raise EmptyInputError(f"no run {run_id!r} to start")
-    return rows[0].asDict()
-
-
-def series_training_run(
-    spark: SparkSession, root: str, run_id: int | None = None, output_root: str | None = None
-) -> DataFrame:
-    """Run one requested series end to end.
-
-    List the series' markets (failing without any), build the panel inside the
-    run's lookback, features with the run's lags and history minimum, tune,
-    walk forward (tuned and baseline models), report, fit and save the final
-    model, and write predictions, totals, the JSON report and the run log.
-    Returns the run's report row with the best trial and output locations.
-    With no ``run_id``, the earliest requested ready run is taken.
-    """
-    cfg = _pick_run(spark, root, run_id)
-    series, rid = cfg["series"], int(cfg["run_id"])
-    n_lags, min_train = int(cfg["n_lags"]), int(cfg["min_train"])
-    listing = landed.market_listing(landed.read_landed(spark, root, "market_pages"))
-    require_listed(listing, series)
-    out_dir = os.path.join(output_root or scratch_path(spark, "runs"), cfg["output_dir"] or DEFAULT_OUTPUT)
-    names = feature_names(n_lags)
-
-    panel = pan.lookback_filter(
-        tables.panel(spark, root).where(F.col("series") == series), cfg["as_of"], int(cfg["window_days"])
-    )
-    features = require_stored_rows(
-        write_table(feat.pooled_features(panel, n_lags, min_obs=min_train), os.path.join(out_dir, "features")),
-        f"no ticker of {series} has enough history",
-    )
-    log_dir = os.path.join(out_dir, "run_log")
-    runlog.log_params(landed.read_landed(spark, root, "run_configs").where(F.col("run_id") == rid), log_dir)
-    runlog.log_dataset(rid, features, log_dir)
-
-    split = splits.holdout_split(features, float(cfg["val_ratio"])).persist(StorageLevel.MEMORY_AND_DISK)
-    trials = search.tune(split, ["series"], int(cfg["n_trials"] or modeling.N_TRIALS), "mse", features=names)
-    runlog.log_trials(rid, trials, log_dir)
-    best = search.best_trial(trials)
-
-    preds, folds = walkforward.walk_forward_pooled(
-        features, best, min_train, int(cfg["refit_freq"]), feature_cols=names
-    )
-    preds = preds.persist(StorageLevel.MEMORY_AND_DISK)
-    files.write_predictions_csv(preds, out_dir)
-    files.write_ticker_totals_csv(rep.ticker_totals(preds.where(F.col("model") == "tuned")), out_dir)
-
-    tuned = preds.where(F.col("model") == "tuned")
-    fold_means = folds.where(F.col("model") == "tuned").groupBy("series").agg(
-        F.avg("r2_train").alias("mean_r2_train"), F.avg("acc_train").alias("mean_acc_train")
-    )
-    report = rep.series_report(tuned).join(fold_means, "series", "left")
-    best6 = modeling.with_best_loss(best)
-    files.write_report_json(files.report_documents(report, best6), out_dir)
-    runlog.log_metrics(rid, report, log_dir)
-
-    _, models = store.fit_series_models(features, best, feature_cols=names)
-    model_dir = os.path.join(out_dir, "models")
-    store.save_models(models, model_dir, "production")
-
-    return report.join(best6.select("series", "trial", "metric", "best_loss_6dp"), "series", "left").select(
-        F.lit(rid).cast("long").alias("run_id"), "*", F.lit(out_dir).alias("output_dir")
-    )
-
-
-def ticker_training_run(spark: SparkSession, root: str, n_trials: int = modeling.N_TRIALS) -> DataFrame:
-    """Per-contract models: tune every ticker on MAE, walk forward per ticker
-    and report per ticker (PnL statistics, out-of-sample fit and the mean
-    in-sample fit over refits)."""
-    preds, folds = modeling.walk_forward_per_ticker_tables(spark, root, n_trials)
-    report = rep.ticker_report(preds)
-    fold_means = folds.groupBy("series", "ticker").agg(
-        F.avg("r2_train").alias("mean_r2_train"), F.avg("acc_train").alias("mean_acc_train")
-    )
-    return report.join(fold_means, ["series", "ticker"], "left")
-

@@ -53,15 +53,17 @@ def require_listed(listing: DataFrame, series: str) -> DataFrame:
 
 def candle_rows(candle_pages: DataFrame) -> DataFrame:
     """Every landed candle with its page's fetch order, before deduplication."""
-    markets = candle_pages.select("page_id", "fetched_at", F.explode("markets").alias("m"))
+    markets = candle_pages.select("page_id", "fetched_at", F.posexplode("markets").alias("market", "m"))
     return markets.select(
         "page_id",
         "fetched_at",
+        "market",
         F.col("m.market_ticker").alias("ticker"),
-        F.explode("m.candlesticks").alias("c"),
+        F.posexplode("m.candlesticks").alias("candle", "c"),
     ).select(
         "page_id",
         "fetched_at",
+        F.struct("market", "candle").alias("entry"),  # place on the page
         "ticker",
         F.col("c.end_period_ts").alias("end_period_ts"),
         F.col("c.volume").alias("volume_text"),

@@ -6,8 +6,12 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+from evpanel.operators import features as feat
 from evpanel.plans import queries as jobs
 from evpanel.plans import tables
+from evpanel.session import scratch_path
+from evpanel.sinks.tables import write_table
+from evpanel.sources import landed
 
 
 def _plan(df) -> str:
@@ -24,9 +28,9 @@ def test_features_have_no_python_udf(spark, sf0001):
 
 
 def test_feature_windows_share_one_exchange(spark, sf0001):
-    plan = _plan(jobs.lag_features(spark, sf0001))
-    window_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(series" in line]
-    assert len(window_exchanges) <= 2
+    panel = write_table(tables.panel(spark, sf0001), scratch_path(spark, "plan-panel"))
+    plan = _plan(feat.bar_features(panel))
+    assert plan.count("Exchange (") == 1 and plan.count("Window (") >= 3
 
 
 def test_trade_scan_reads_only_needed_columns(spark, sf0001):
@@ -36,7 +40,7 @@ def test_trade_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_ticker_request_filters_before_the_shuffle(spark, sf0001):
-    plan = _plan(jobs.market_candles(spark, sf0001))
-    before_exchange = plan.split("Exchange")[-1]
-    assert "Filter" in plan and "OLMEX-26JUN30-T5000.0" in plan
-    assert before_exchange
+    pages = landed.read_landed(spark, sf0001, "candle_pages")
+    tree = landed.market_candles(pages, "OLMEX-26JUN30-T5000.0")._jdf.queryExecution().executedPlan().toString()
+    below = tree[tree.rindex("Exchange hashpartitioning") :]
+    assert "Filter" in below and "OLMEX-26JUN30-T5000.0" in below
