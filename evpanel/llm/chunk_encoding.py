@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evpanel.llm.encoding import byte_letters
+from evpanel.llm.staging import small_batches
 from evpanel.llm.textarrays import segments
 
 WINDOW = 12  # bytes under the rolling hash
@@ -140,5 +141,6 @@ def encode_documents(
                     ["doc_id", "ids", "decoded"],
                 )
 
+    small_batches(docs)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, "doc_id long, ids binary, decoded string")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evpanel.llm.staging import small_batches
 from evpanel.llm.textarrays import Segment, lines, mix, segments
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -130,6 +131,7 @@ def apply_rules(
     texts fail. Repeated rows are judged each. An empty table stays empty.
     """
     limits = limits or RuleLimits()
+    small_batches(docs)
     rows = docs.select(
         F.struct(*docs.columns).alias("record"),
         docs[host_col].cast("string").alias("host"),

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evpanel.llm.staging import small_batches
 from evpanel.llm.textarrays import Segment, segments
 
 GRAM_BITS = 14
@@ -103,6 +104,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
                 ["lang", "gram", "n"],
             )
 
+    small_batches(docs)
     rows = docs.select(docs[text_col].cast("string").alias("text"), docs[lang_col].cast("string").alias("lang"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counted = rows.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evpanel.llm.staging import small_batches
 from evpanel.llm.textarrays import Segment, lines, segments, words_in_ranges
 
 #: Byte groups whose share of a line is a feature.
@@ -139,6 +140,7 @@ def train(labelled: DataFrame, setup: Training | None = None) -> LineModel:
     weights are zero and every score is one half.
     """
     setup = setup or Training()
+    small_batches(labelled)
     sample = labelled.filter("id IS NOT NULL AND label IS NOT NULL").select("id", "label")
     sample = sample.orderBy(F.xxhash64("id"), "id").limit(setup.documents)
 

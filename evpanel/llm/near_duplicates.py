@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evpanel.llm.components import connected_components
-from evpanel.llm.staging import staged
+from evpanel.llm.staging import small_batches, staged
 from evpanel.llm.textarrays import mix, segments, shingles
 
 BLOCK = 128  # classes in a block, on average
@@ -205,6 +205,7 @@ def near_duplicates(
     smallest id that any of its texts belongs to; rows without an id take no part. An empty table gives an empty result.
     """
     rule = rule or Similarity()
+    small_batches(docs)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.filter(F.col("doc_id").isNotNull())
     sketches = staged(sketch_texts(rows, rule), "sketches")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evpanel.llm.encoding import piece_encoder, slices
-from evpanel.llm.staging import staged
+from evpanel.llm.staging import small_batches, staged
 
 
 @dataclass(frozen=True)
@@ -73,6 +73,7 @@ def encode_pieces(
                     ],
                     ["doc_id", "piece", "start", "length", "spread", "ids"],
                 )
+        encoder.known.clear()  # the worker goes on to other steps
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     pieces = rows.mapInArrow(run, "doc_id long, piece int, start long, length long, spread long, ids binary")
@@ -183,6 +184,7 @@ def pack_documents(
     empty table gives an empty result. ``folds`` is PieceEncoder's.
     """
     setup = setup or PackingSetup()
+    small_batches(docs)
     pieces = encode_pieces(docs, tokenizer_file, end_id, setup.capacity, folds, id_col, text_col)
     # the row number names a piece from here on; it is fixed by being written
     pieces = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evpanel.llm.staging import small_batches
 from evpanel.llm.textarrays import mix
 
 #: A sentence with the white space after it; ends at . ! ? or a line feed.
@@ -80,6 +81,7 @@ def remove_repeated_passages(
     back as they are. An empty table stays empty.
     """
     rule = rule or SpanRule()
+    small_batches(docs)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,4 +1,4 @@
-"""Intermediate tables on the shared checkpoint folder.
+"""Intermediate tables on the shared checkpoint folder, and batches of texts.
 
 A staged table is written once as Parquet below ``spark.checkpoint.dir`` and
 read back, so a lost executor repeats no finished step. The folder's owner
@@ -17,3 +17,16 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Texts handed to a Python worker at once; texts are long rows.
+TEXTS_PER_BATCH = 1000
+
+
+def small_batches(docs: DataFrame) -> None:
+    """Have Spark hand texts to Python in small batches from now on, so that a
+    worker's memory follows a few texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= TEXTS_PER_BATCH:
+        conf.set(setting, str(TEXTS_PER_BATCH))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evpanel.llm.encoding import piece_encoder, slices
+from evpanel.llm.staging import small_batches
 
 LEVELS = 4
 RANK_EVERY = 512
@@ -95,6 +96,7 @@ def write_token_files(
     Documents are dealt to files by quantiles of their ids, so each text is
     encoded once and only its ids are shuffled.
     """
+    small_batches(docs)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     files = max(1, -(-rows.count() // DOCUMENTS_PER_FILE))
     cuts = rows.approxQuantile("doc_id", [k / files for k in range(1, files)], 0.1 / files) if files > 1 else []
