@@ -10,17 +10,17 @@ spreads over many small groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evpanel.functions.columns import series_of, to_double, utc_instant
+from evpanel.functions.columns import series_of, to_double, utc_day, utc_instant
 
 LATE_AFTER = "1 day"
 
 
 def trade_landing_quality(trade_log: DataFrame) -> DataFrame:
-    first_landing = trade_log.groupBy("trade_id").agg(F.min("fetched_at").alias("first_fetched_at"))
-    rows = trade_log.join(first_landing, "trade_id")
+    """One row per page. Rows are first reduced to one per page and trade, so
+    that every figure of a page is a plain sum."""
     late = F.col("fetched_at") > utc_instant("created_time") + F.expr(f"INTERVAL {LATE_AFTER}")
     missing = (
         F.col("taker_side").isNull()
@@ -28,17 +28,24 @@ def trade_landing_quality(trade_log: DataFrame) -> DataFrame:
         | F.col("yes_price_dollars").isNull()
         | F.col("no_price_dollars").isNull()
     )
-    return rows.groupBy("page_id").agg(
+    landed = trade_log.groupBy("page_id", "trade_id", "ticker").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("fetched_at").alias("fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(late).alias("late"),
+        F.count_if(missing).alias("n_missing"),
+    )
+    first_landing = F.min("fetched_at").over(Window.partitionBy("trade_id"))
+    landed = landed.withColumn("seen_before", F.col("last_fetched_at") > first_landing)
+    return landed.groupBy("page_id").agg(
         F.min("ticker").alias("ticker"),
         F.min("fetched_at").alias("fetched_at"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("trade_id").alias("n_trades"),
-        (F.count(F.lit(1)) - F.countDistinct("trade_id")).alias("n_repeated_rows"),
-        F.countDistinct(F.when(F.col("first_fetched_at") < F.col("fetched_at"), F.col("trade_id"))).alias(
-            "n_seen_before"
-        ),
-        F.countDistinct(F.when(late, F.col("trade_id"))).alias("n_late"),
-        F.count(F.when(missing, F.lit(1))).alias("n_missing_fields"),
+        F.sum("n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_trades"),
+        (F.sum("n") - F.count(F.lit(1))).alias("n_repeated_rows"),
+        F.count_if("seen_before").alias("n_seen_before"),
+        F.count_if("late").alias("n_late"),
+        F.sum("n_missing").alias("n_missing_fields"),
     )
 
 
@@ -75,3 +82,61 @@ def candle_revisions(candles: DataFrame) -> DataFrame:
         new["mean"].alias("new_mean"),
         (new["mean"] - old["mean"]).alias("mean_change"),
     )
+
+
+def landing_gaps(bars: DataFrame, trades: DataFrame) -> DataFrame:
+    """Runs of days on which one feed shows trading that the other lacks.
+
+    A bar covers the 24 hours before its end. Feed ``candles`` lacks a day with
+    trades that no bar covers (quantity: their count); feed ``trades`` lacks
+    the day on which a bar with volume starts that covers no trade (quantity:
+    its volume). Trades meet one row per ticker and day, never each other.
+    """
+    day_length = F.expr("INTERVAL 24 HOURS")
+    spans = bars.select("ticker", "volume", (F.col("bar_end") - day_length).alias("start"), "bar_end").withColumn(
+        "day", utc_day("start")
+    )
+    # What bars cover of a day: its beginning up to ``until`` and its end from ``since`` on.
+    ends = F.explode(F.array(
+        F.struct("day", F.col("start").alias("since"), F.lit(None).cast("timestamp").alias("until")),
+        F.struct(F.date_add("day", 1).alias("day"), F.lit(None).cast("timestamp").alias("since"), F.col("bar_end").alias("until")),
+    )).alias("e")
+    covered = spans.select("ticker", ends).groupBy("ticker", F.col("e.day").alias("day")).agg(
+        F.min("e.since").alias("since"), F.max("e.until").alias("until")
+    )
+    at = F.col("created_time")
+    inside = F.coalesce(at < F.col("until"), F.lit(False)) | F.coalesce(at >= F.col("since"), F.lit(False))
+    no_bar = (
+        trades.select("ticker", "day", "created_time", "count_fp")
+        .join(covered, ["ticker", "day"], "left")
+        .where(~inside)
+        .groupBy("ticker", "day")
+        .agg(F.coalesce(F.sum("count_fp"), F.lit(0.0)).alias("quantity"))
+    )
+    traded = trades.groupBy("ticker", "day").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    same_day = traded.select("ticker", "day", "last")
+    next_day = traded.select("ticker", F.date_sub("day", 1).alias("day"), "first")
+    has_trade = F.coalesce(F.col("last") >= F.col("start"), F.lit(False)) | F.coalesce(
+        F.col("first") < F.col("bar_end"), F.lit(False)
+    )
+    no_trade = (
+        spans.where("volume > 0")
+        .join(same_day, ["ticker", "day"], "left")
+        .join(next_day, ["ticker", "day"], "left")
+        .where(~has_trade)
+        .groupBy("ticker", "day")
+        .agg(F.sum("volume").alias("quantity"))
+    )
+    lacking = no_bar.withColumn("feed", F.lit("candles")).unionByName(no_trade.withColumn("feed", F.lit("trades")))
+    nth = F.row_number().over(Window.partitionBy("ticker", "feed").orderBy("day"))
+    return (
+        lacking.withColumn("run", F.date_sub("day", nth))  # equal on consecutive days
+        .groupBy("ticker", "feed", "run")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count(F.lit(1)).alias("n_days"),
+            F.sum("quantity").alias("quantity"),
+        )
+        .select(series_of("ticker").alias("series"), "ticker", "feed", "first_day", "last_day", "n_days", "quantity")
+    )

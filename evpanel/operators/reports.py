@@ -219,3 +219,15 @@ def pnl_attribution(predictions: DataFrame) -> DataFrame:
     )
     share = F.when(F.abs("daily_pnl") >= 1e-9, F.col("contribution") / F.col("daily_pnl"))
     return parts.withColumn("share", share)
+
+
+def allocation_days(weights: DataFrame) -> DataFrame:
+    """Result of an allocation per series and date, and its sum up to the date."""
+    days = weights.groupBy("series", "date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.abs("weight")).alias("gross"),
+        F.sum("pnl").alias("day_pnl"),
+        M.win_rate("pnl").alias("win_rate"),
+    )
+    upto = Window.partitionBy("series").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("cum_pnl", F.sum("day_pnl").over(upto))

@@ -6,15 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpanel.models import linear
-from evpanel.operators import backtest, metrics, reports, splits
+from evpanel.models import linear, store
+from evpanel.operators import backtest, metrics, portfolio, reports, splits
+from evpanel.operators.requests import DEFAULT_ALIAS, request_features
 from evpanel.plans import tables
 from evpanel.schemas import FEATURES, PREDICTION_COLUMNS
 from evpanel.session import scratch_path
 from evpanel.sinks.tables import write_table
+from evpanel.sources.landed import read_landed
 
 MIN_OBS = 30
 MIN_TRAIN = 60
+VAL_RATIO = 0.2
+PENALTIES = [10.0**k for k in range(-8, 2)]
 COMPARED = {
     "total_pnl": "total_pnl", "sharpe_ratio": "sharpe_ratio", "max_drawdown": "max_drawdown",
     "win_rate": "win_rate", "r2_test": "global_r2_test", "acc_test": "global_acc_test",
@@ -68,3 +72,25 @@ def compare_prediction_sets(spark: SparkSession, root: str) -> DataFrame:
         .pivot("model", ["linear", "momentum"])
         .agg(F.first("v.value"))
     )
+
+
+def allocation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What the daily allocation across a series' contracts would have earned on
+    the linear model's predictions; the weights are stored."""
+    weights = portfolio.l1_weights(_walk_forward(spark, root)[1].drop("signal", "pnl"))
+    return reports.allocation_days(write_table(weights, scratch_path(spark, "allocation-weights")))
+
+
+def tune_linear_model(spark: SparkSession, root: str) -> DataFrame:
+    """Error of every penalty on each series' later, held-out rows."""
+    split = splits.holdout_split(tables.pooled(spark, root, MIN_OBS), VAL_RATIO)
+    return linear.holdout_errors(write_table(split, scratch_path(spark, "tuning-rows")), FEATURES, PENALTIES)
+
+
+def request_predictions(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save each series' final model, load the models and answer every
+    valid scoring request."""
+    path = model_dir or scratch_path(spark, "models")
+    store.save_models(linear.whole_fits(tables.pooled(spark, root, MIN_OBS), FEATURES), path, DEFAULT_ALIAS)
+    requests = request_features(read_landed(spark, root, "score_requests"))
+    return store.answer_requests(requests, store.load_models(spark, path))

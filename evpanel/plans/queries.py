@@ -307,6 +307,11 @@ def validation_date(spark: SparkSession, root: str, val_ratio: float = VAL_RATIO
     return splits.validation_date(_calendar(spark, root), val_ratio)
 
 
+def landing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the candle or the trade feed lacks what the other shows."""
+    return quality.landing_gaps(tables.bars(spark, root), tables.trades(spark, root))
+
+
 # --- requests and runs ------------------------------------------------------------------
 
 

@@ -1,75 +1,125 @@
-"""Readiness of requested training runs.
+"""Requested training runs: which can start, and the results of those that can.
 
-``run_readiness`` checks every requested run in one job: panel rows of a run's
-series inside its lookback are tagged with the run id, and features are computed with windows partitioned
-by (run_id, series, ticker), so runs with different lags and lookbacks share
-one pass over the panel.
+Panel rows of a run's series inside its lookback are tagged with the run id,
+and features are computed with windows partitioned by (run_id, series, ticker),
+so runs with different lags and lookbacks share one pass over the panel.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evpanel.models import linear
 from evpanel.operators import features as feat
+from evpanel.operators import reports, splits
 from evpanel.plans import tables
-from evpanel.schemas import feature_names
+from evpanel.schemas import feature_names, lag_feature_names
+from evpanel.session import scratch_path
+from evpanel.sinks.tables import write_table
 from evpanel.sources import landed
 from evpanel.sources.landed import EmptyInputError, require_rows
 
+RUN_KEYS = ("run_id", "series", "ticker")
+RUN_COLUMNS = ["run_id", "series", "as_of", "window_days", "n_lags", "n_trials", "val_ratio", "min_train", "refit_freq"]
+RESULT_COLUMNS = [
+    "n_days", "total_pnl", "mean_daily_pnl", "sharpe_ratio", "max_drawdown", "win_rate", "global_r2_test", "global_acc_test",
+]
+
+
 def _run_panel(panel: DataFrame, runs: DataFrame) -> DataFrame:
     start = F.date_sub(F.col("as_of"), F.col("window_days"))
-    return panel.join(runs, "series").where(F.col("ts").between(start, F.col("as_of")))
+    wanted = runs.select("run_id", "series", "as_of", "window_days")
+    return panel.join(wanted, "series").where(F.col("ts").between(start, F.col("as_of")))
 
 
-def run_readiness(spark: SparkSession, root: str) -> DataFrame:
-    """Per requested run: listed tickers, feature dates and readiness; fails
-    only when no run is ready.
+def _run_features(run_panel: DataFrame, runs: DataFrame, n_lags: int = 1) -> DataFrame:
+    """Complete feature rows of every run, of tickers with enough of them.
 
     A row has all lags of its run if the rows just before it that have no gap
-    are at least as many as the lags, whatever their number.
+    are at least as many as the lags, whatever their number. ``n_lags`` is the
+    number of lags returned.
     """
-    runs = landed.read_landed(spark, root, "run_configs").select(
-        "run_id", "series", "as_of", "window_days", "n_lags", "min_train"
-    )
-    listing = landed.market_listing(landed.read_landed(spark, root, "market_pages"))
-    n_tickers = listing.groupBy("series").agg(F.count(F.lit(1)).alias("n_tickers"))
-    rows = _run_panel(tables.panel(spark, root), runs.select("run_id", "series", "as_of", "window_days"))
-    feats = feat.bar_features(rows, 1, keys=("run_id", "series", "ticker"))
+    feats = feat.bar_features(run_panel, n_lags, keys=RUN_KEYS)
     feats = feats.join(runs.select("run_id", "n_lags", "min_train"), "run_id")
-    order = Window.partitionBy("run_id", "series", "ticker").orderBy("ts", "bar_end")
-    before_has_gap = F.greatest(*[F.col(c).isNull() for c in ("RET_1", "VOL_YES_1", "VOL_NO_1", "VOL_TOTAL_1")])
+    order = Window.partitionBy(*RUN_KEYS).orderBy("ts", "bar_end")
+    before_has_gap = F.greatest(*[F.col(c).isNull() for c in lag_feature_names(1)])
     feats = feats.withColumn("position", F.row_number().over(order))
     last_gap = F.max(F.when(before_has_gap, F.col("position"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
     feats = feats.withColumn("unbroken", F.col("position") - F.coalesce(last_gap, F.lit(0)))
     complete = F.col("unbroken") >= F.col("n_lags")
     for name in feature_names(0):
         complete = complete & F.col(name).isNotNull()
-    complete_rows = feats.where(complete).select("run_id", "series", "ticker", "ts", "min_train")
-    kept = (
-        complete_rows.groupBy("run_id", "series", "ticker", "min_train")
-        .agg(F.count(F.lit(1)).alias("n_complete"))
-        .where(F.col("n_complete") >= F.col("min_train"))
-    )
-    dates = (
-        complete_rows.join(kept.select("run_id", "ticker"), ["run_id", "ticker"], "left_semi")
-        .groupBy("run_id")
-        .agg(F.countDistinct("ts").alias("n_dates"))
-    )
-    result = (
-        runs.join(n_tickers, "series", "left")
-        .join(dates, "run_id", "left")
-        .select(
-            "run_id",
-            "series",
-            F.coalesce("n_tickers", F.lit(0)).cast("long").alias("n_tickers"),
-            F.coalesce("n_dates", F.lit(0)).cast("long").alias("n_dates"),
-            "min_train",
-        )
-        .withColumn("ready", (F.col("n_tickers") > 0) & (F.col("n_dates") >= F.col("min_train") + 10))
-        .drop("min_train")
+    counted = feat.with_history_count(feats.where(complete), RUN_KEYS)
+    return counted.where(F.col("n_complete") >= F.col("min_train")).drop("position", "unbroken", "n_complete")
+
+
+def _readiness(spark: SparkSession, root: str, runs: DataFrame, features: DataFrame) -> DataFrame:
+    listing = landed.market_listing(landed.read_landed(spark, root, "market_pages"))
+    n_tickers = listing.groupBy("series").agg(F.count(F.lit(1)).alias("n_tickers"))
+    dates = features.groupBy("run_id").agg(F.countDistinct("ts").alias("n_dates"))
+    counts = runs.join(n_tickers, "series", "left").join(dates, "run_id", "left").select(
+        "run_id",
+        "series",
+        F.coalesce("n_tickers", F.lit(0)).cast("long").alias("n_tickers"),
+        F.coalesce("n_dates", F.lit(0)).cast("long").alias("n_dates"),
+        "min_train",
     )
-    checked = require_rows(result, "no requested run")
+    ready = (F.col("n_tickers") > 0) & (F.col("n_dates") >= F.col("min_train") + 10)
+    return counts.withColumn("ready", ready).drop("min_train")
+
+
+def run_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested run: listed tickers, feature dates and readiness; fails
+    only when no run is ready."""
+    runs = landed.read_landed(spark, root, "run_configs")
+    features = _run_features(_run_panel(tables.panel(spark, root), runs), runs)
+    checked = require_rows(_readiness(spark, root, runs, features), "no requested run")
     if checked.where("ready").isEmpty():
         raise EmptyInputError("no requested training run is ready")
     return checked
+
+
+def _backtest(features: DataFrame, runs: DataFrame, n_lags: int) -> DataFrame:
+    """Walk-forward predictions of every run, each as a series of its own.
+
+    Lags that a run doesn't use are zero on all its rows; a fit leaves constant
+    features out.
+    """
+    own = dict.fromkeys(feature_names(n_lags), F.lit(True))
+    for k in range(1, n_lags + 1):
+        own |= dict.fromkeys(lag_feature_names(k)[-4:], F.col("n_lags") >= k)
+    run = F.col("run_id").cast("string").alias("series")
+    values = [F.when(used, F.col(name)).otherwise(0.0).alias(name) for name, used in own.items()]
+    rows = features.select(run, "ticker", "ts", "bar_end", *values, "label")
+    calendar = splits.trading_calendar(rows).join(runs.select(run, "min_train", "refit_freq"), "series")
+    schedule = splits.refit_schedule(calendar, F.col("min_train"), F.col("refit_freq"))
+    fits = linear.expanding_fits(rows, schedule, list(own))
+    return linear.walk_forward(rows, schedule, fits, list(own))
+
+
+def training_run_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Backtest every requested run that is ready, and record all runs.
+
+    Writes the predictions and one record per run below ``out_dir``; a repeated
+    job replaces both.
+    """
+    out = out_dir or scratch_path(spark, "training-runs")
+    runs = landed.read_landed(spark, root, "run_configs").select(*RUN_COLUMNS)
+    n_lags = runs.agg(F.max("n_lags")).first()[0] or 1
+    run_panel = write_table(_run_panel(tables.panel(spark, root), runs), scratch_path(spark, "run-panel"))
+    features = write_table(_run_features(run_panel, runs, n_lags), scratch_path(spark, "run-features"))
+    readiness = write_table(_readiness(spark, root, runs, features), scratch_path(spark, "run-readiness"))
+    ready = features.join(readiness.where("ready").select("run_id"), "run_id", "left_semi")
+    predictions = write_table(_backtest(ready, runs, n_lags), os.path.join(out, "predictions"))
+    results = reports.series_report(predictions).select(F.col("series").cast("long").alias("run_id"), *RESULT_COLUMNS)
+    dates = run_panel.groupBy("run_id").agg(F.min("ts").alias("dataset_start"), F.max("ts").alias("dataset_end"))
+    record = (
+        runs.join(readiness.select("run_id", "n_tickers", "ready"), "run_id")
+        .join(dates, "run_id", "left")
+        .join(results, "run_id", "left")
+        .select(*RUN_COLUMNS, "n_tickers", "ready", "dataset_start", "dataset_end", *RESULT_COLUMNS)
+    )
+    return write_table(record, os.path.join(out, "runs"))

@@ -19,7 +19,7 @@ def trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def side_volume(spark: SparkSession, root: str) -> DataFrame:
-    return pan.daily_side_volume(trades(spark, root))
+    return pan.daily_side_volume(landed.trade_amounts(landed.read_landed(spark, root, "trade_log")))
 
 
 def panel(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,7 @@ def write_predictions_csv(predictions: DataFrame, out_dir: str) -> str:
     path = os.path.join(out_dir, "predictions")
     (
         predictions.select(*PREDICTION_COLUMNS)
-        .repartition("series", "model")
+        .hint("rebalance", "series", "model")
         .write.mode("overwrite")
         .partitionBy("series", "model")
         .option("header", True)
@@ -50,7 +50,7 @@ def write_ticker_totals_csv(totals: DataFrame, out_dir: str) -> str:
     path = os.path.join(out_dir, "ticker_totals")
     (
         totals.select("series", "ticker", "total_pnl", "n_days")
-        .repartition("series")
+        .hint("rebalance", "series")
         .write.mode("overwrite")
         .partitionBy("series")
         .option("header", True)

@@ -17,9 +17,14 @@ from evpanel.sources.landed import EmptyInputError
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored
-    table with the original column order."""
+    table with the original column order.
+
+    A partitioned table's rows are rebalanced first: few files per partition
+    value, and a large value split over several tasks.
+    """
     columns = df.columns
-    writer = df.write.mode("overwrite")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

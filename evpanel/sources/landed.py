@@ -118,10 +118,11 @@ def candle_bars(candle_pages: DataFrame) -> DataFrame:
 def market_candles(candle_pages: DataFrame, ticker: str) -> DataFrame:
     """Bars of one requested contract, with the same rules as ``candle_bars``.
 
-    The ticker filter is applied before deduplication, so only that market's
-    candles are shuffled.
+    Only pages of the ticker's series are read, and the ticker filter is applied
+    before deduplication, so only that market's candles are shuffled.
     """
-    rows = candle_rows(candle_pages).where(F.col("ticker") == F.lit(ticker))
+    pages = candle_pages.where(F.col("series") == series_of(F.lit(ticker)))
+    rows = candle_rows(pages).where(F.col("ticker") == F.lit(ticker))
     latest = latest_candles(rows)
     return typed_bars(latest.where(F.col("price_struct").isNotNull())).withColumn(
         "series", series_of(F.lit(ticker))
@@ -150,12 +151,10 @@ def trade_records(trade_log: DataFrame) -> DataFrame:
     lost a field (NULL); each field takes its non-NULL value over the copies,
     and the earliest landing time is kept. The dedup shuffle is keyed by the
     uniformly distributed trade id, so a hot ticker does not pile up in one
-    task; the partial aggregate merges copies within a map task first. (String
-    minimums make it a sort-based aggregate, which spills rather than fails on
-    large inputs.)
+    task; the partial aggregate merges copies within a map task first. The ticker
+    is part of the key, so a filter on it or on the series reaches the scan.
     """
-    deduped = trade_log.groupBy("trade_id").agg(
-        F.min("ticker").alias("ticker"),
+    deduped = trade_log.groupBy("trade_id", "ticker").agg(
         F.min("created_time").alias("created_text"),
         F.min("taker_side").alias("taker_side"),
         F.min("count_fp").alias("count_text"),
@@ -176,3 +175,31 @@ def trade_records(trade_log: DataFrame) -> DataFrame:
         to_double("no_text").alias("no_price_dollars"),
         "first_fetched_at",
     )
+
+
+def trade_amounts(trade_log: DataFrame) -> DataFrame:
+    """The day, side, count and prices of every trade, by the rules of
+    ``trade_records``.
+
+    Text is cast before copies are merged, so the aggregate holds numbers only
+    and stays hash-based.
+    """
+    side = F.col("taker_side")
+    rows = trade_log.select(
+        "trade_id",
+        "ticker",
+        utc_day(utc_instant("created_time")).alias("day"),
+        F.when(side == "yes", True).when(side == "no", False).alias("is_yes"),
+        *[to_double(c).alias(c) for c in ("count_fp", "yes_price_dollars", "no_price_dollars")],
+    )
+    values = ["day", "is_yes", "count_fp", "yes_price_dollars", "no_price_dollars"]
+    trades = rows.groupBy("trade_id", "ticker").agg(*[F.min(c).alias(c) for c in values])
+    return trades.select(
+        series_of("ticker").alias("series"),
+        "ticker",
+        "day",
+        F.when(F.col("is_yes"), "yes").when(~F.col("is_yes"), "no").alias("taker_side"),
+        "count_fp",
+        "yes_price_dollars",
+        "no_price_dollars",
+    )

@@ -44,3 +44,18 @@ def test_ticker_request_filters_before_the_shuffle(spark, sf0001):
     tree = landed.market_candles(pages, "OLMEX-26JUN30-T5000.0")._jdf.queryExecution().executedPlan().toString()
     below = tree[tree.rindex("Exchange hashpartitioning") :]
     assert "Filter" in below and "OLMEX-26JUN30-T5000.0" in below
+
+
+def _tree(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_series_filter_stands_below_the_trade_aggregate(spark, sf0001):
+    tree = _tree(tables.trades(spark, sf0001).where("series = 'OLMEX'"))
+    below = tree[tree.rindex("Aggregate(") :]
+    assert "Filter" in below and "OLMEX" in below
+
+
+def test_side_volume_aggregates_by_hash(spark, sf0001):
+    tree = _tree(tables.side_volume(spark, sf0001))
+    assert "HashAggregate" in tree and "SortAggregate" not in tree
