@@ -102,7 +102,10 @@ def remove_repeated_passages(
     found = rows.mapInArrow(spans, "doc_id long, first int, end int, span long")
     place = F.struct("doc_id", "first")
     kept = found.groupBy("span").agg(F.min(place).alias("keeper"), F.count("*").alias("n")).filter("n > 1")
-    later = found.join(kept.select("span", "keeper"), "span").filter(place > F.col("keeper"))
+    # The inverted key gives the join its own exchanges, apart from the count's, so
+    # that adaptive execution can split a span that very many documents hold.
+    keepers = kept.select(F.bitwise_not("span").alias("key"), "keeper")
+    later = found.withColumn("key", F.bitwise_not("span")).join(keepers, "key").filter(place > F.col("keeper"))
     cuts = later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
 
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
