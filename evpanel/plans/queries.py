@@ -30,7 +30,7 @@ from evpanel.schemas import BAR_COLUMNS, DEFAULT_LAGS, lag_feature_names
 from evpanel.sources import landed
 from evpanel.session import scratch_path
 from evpanel.sinks.tables import require_stored_rows, write_table
-from evpanel.sources.landed import EmptyInputError, require_rows
+from evpanel.sources.landed import EmptyInputError
 
 # Defaults of the training lookback and of the single-contract request.
 AS_OF = dt.date(2026, 6, 30)
@@ -60,9 +60,8 @@ def candle_bars(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def market_candles(spark: SparkSession, root: str, ticker: str = REQUEST_TICKER) -> DataFrame:
     """Bars of one requested contract; fails naming the ticker when it has none."""
     pages = landed.read_landed(spark, root, "candle_pages")
-    return require_rows(
-        landed.market_candles(pages, ticker).select(*BAR_COLUMNS), f"no candle for ticker {ticker!r}"
-    )
+    stored = write_table(landed.market_candles(pages, ticker).select(*BAR_COLUMNS), scratch_path(spark, "market-candles"))
+    return require_stored_rows(stored, f"no candle for ticker {ticker!r}")
 
 
 def trade_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -167,7 +166,7 @@ def ticker_features(spark: SparkSession, root: str) -> DataFrame:
 
 def min_history(spark: SparkSession, root: str, min_obs: int = MIN_OBS) -> DataFrame:
     """Complete rows per ticker and the history flag; fails if no ticker is kept."""
-    counts = require_rows(feat.min_history(tables.panel(spark, root), min_obs=min_obs), "empty panel")
+    counts = write_table(feat.min_history(tables.panel(spark, root), min_obs=min_obs), scratch_path(spark, "min-history"))
     if counts.where("kept").isEmpty():
         raise EmptyInputError(f"no ticker has {min_obs} complete feature rows")
     return counts
@@ -278,7 +277,7 @@ def momentum_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def trading_calendar(spark: SparkSession, root: str, min_train: int = MIN_TRAIN) -> DataFrame:
     """Feature dates per series; fails only if every series is too short."""
-    cal = require_rows(_calendar(spark, root, min_train), "no feature dates")
+    cal = write_table(_calendar(spark, root, min_train), scratch_path(spark, "trading-calendar"))
     if cal.where(~F.col("short")).isEmpty():
         raise EmptyInputError(f"every series has fewer than {min_train + 1} feature dates")
     return cal

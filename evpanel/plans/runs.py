@@ -20,7 +20,7 @@ from evpanel.schemas import feature_names, lag_feature_names
 from evpanel.session import scratch_path
 from evpanel.sinks.tables import write_table
 from evpanel.sources import landed
-from evpanel.sources.landed import EmptyInputError, require_rows
+from evpanel.sources.landed import EmptyInputError
 
 RUN_KEYS = ("run_id", "series", "ticker")
 RUN_COLUMNS = ["run_id", "series", "as_of", "window_days", "n_lags", "n_trials", "val_ratio", "min_train", "refit_freq"]
@@ -76,7 +76,7 @@ def run_readiness(spark: SparkSession, root: str) -> DataFrame:
     only when no run is ready."""
     runs = landed.read_landed(spark, root, "run_configs")
     features = _run_features(_run_panel(tables.panel(spark, root), runs), runs)
-    checked = require_rows(_readiness(spark, root, runs, features), "no requested run")
+    checked = write_table(_readiness(spark, root, runs, features), scratch_path(spark, "run-readiness"))
     if checked.where("ready").isEmpty():
         raise EmptyInputError("no requested training run is ready")
     return checked

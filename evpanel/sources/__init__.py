@@ -9,7 +9,6 @@ from evpanel.sources.landed import (
     market_listing,
     read_landed,
     require_listed,
-    require_rows,
     trade_records,
     typed_bars,
 )
@@ -23,7 +22,6 @@ __all__ = [
     "market_listing",
     "read_landed",
     "require_listed",
-    "require_rows",
     "trade_records",
     "typed_bars",
 ]

@@ -1,34 +1,34 @@
-"""Paged fetch from the exchange API as a Spark data source.
-
-``spark.read.format("exchange_pages")`` runs the requests on executors: one
-input partition per series (market listing), per batch of tickers (daily
-candles, ``max(1, floor(10000 / window_days))`` tickers a request, as the
-candle endpoint returns at most 10,000 bars) or per ticker (trades). Each
-partition follows the cursor until it, or the page, is empty, and yields one
-raw page row per response, ready to be landed.
-
-The transport is injected by name. ``http`` calls the API with bounded
-retries on HTTP 429 and fails the task past them (Spark then retries the
-task). ``replay`` serves responses built from already-landed page tables,
-which is how the fetch is exercised without network access.
+"""Paged fetch from the exchange API, with the requests made by Spark tasks.
+
+``fetch_pages`` takes a table of keys (series for the market listing, tickers
+for candles and trades) and returns one raw page row per response, ready to be
+landed. ``land_pages`` fetches all three endpoints for a table of series; each
+is written before the next one reads its keys from it.
+
+A transport is any object with ``get(endpoint, params)`` that can be sent to
+the tasks. ``HttpTransport`` calls the API with bounded retries on HTTP 429 and
+fails the task past them; Spark then retries the task.
 """
 
 from __future__ import annotations
 
 import json
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = "endpoint string, request string, page int, cursor string, next_cursor string, n_items int, body string"
 MARKET_PAGE_SIZE = 200
 TRADE_PAGE_SIZE = 1000
 CANDLE_BAR_LIMIT = 10_000
+DAY = 86_400
 
 
 def candle_batch_size(window_days: int) -> int:
@@ -36,6 +36,10 @@ def candle_batch_size(window_days: int) -> int:
     return max(1, int(CANDLE_BAR_LIMIT / max(int(window_days), 1)))
 
 
+class Transport(Protocol):
+    def get(self, endpoint: str, params: dict) -> dict: ...
+
+
 class HttpTransport:
     """GET requests against the exchange API with bounded retries on HTTP 429."""
 
@@ -63,187 +67,90 @@ class HttpTransport:
         raise RuntimeError(f"rate limited {self.max_retries + 1} times on {url}")
 
 
-class ReplayTransport:
-    """Answers requests from landed page tables below ``root``."""
-
-    def __init__(self, root: str):
-        self.root = root
-        self._cache: dict[str, object] = {}
-
-    def _table(self, name: str, columns: list[str], filter_expr=None):
-        import pyarrow.dataset as ds
-
-        return ds.dataset(f"{self.root}/{name}.parquet", format="parquet").to_table(
-            columns=columns, filter=filter_expr
-        )
+def _requests(keys: DataFrame, endpoint: str, start_ts: int, end_ts: int, slice_days: int, tasks: int) -> DataFrame:
+    """Rows of (request, start_ts, end_ts), spread over ``tasks`` partitions."""
+    keys = keys.toDF("key").filter("key IS NOT NULL").distinct()
+    start, end = F.lit(start_ts).cast("long"), F.lit(end_ts).cast("long")
+    if endpoint == "candles":
+        # Rows of one task are batched there; a batch is one request.
+        return keys.repartition(tasks, "key").select(F.col("key").alias("request"), start.alias("start_ts"), end.alias("end_ts"))
+    if endpoint == "trades":
+        step = slice_days * DAY
+        first = F.explode(F.sequence(start, end, F.lit(step).cast("long")))
+        keys = keys.select("key", first.alias("start_ts")).withColumn("end_ts", F.least(F.col("start_ts") + step, end))
+    else:
+        keys = keys.select("key", start.alias("start_ts"), end.alias("end_ts"))
+    return keys.repartition(tasks, "key", "start_ts").withColumnRenamed("key", "request")
+
+
+def fetch_pages(
+    keys: DataFrame,
+    endpoint: str,
+    transport: Transport,
+    start_ts: int,
+    end_ts: int,
+    slice_days: int = 30,
+    tasks: int = 16,
+) -> DataFrame:
+    """Every response page for a one-column table of keys.
+
+    ``endpoint`` is ``markets``, ``candles`` or ``trades``. Cursors are followed
+    until one, or its page, is empty. A ticker's trades are requested in slices
+    of ``slice_days``, so that a busy one is spread over tasks; slices share
+    their border second, and copies of a trade merge when trades are read.
+    ``tasks`` bounds the requests made at the same time. Each action on the
+    result makes the requests again: write it first.
+    """
+    window = (end_ts - start_ts) // DAY
 
-    def get(self, endpoint: str, params: dict) -> dict:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
+    def page_row(request: str, page: int, cursor: str, body: dict, items: str) -> tuple:
+        found = body.get(items) or []
+        return (endpoint, request, page, cursor or None, body.get("cursor") or None, len(found), json.dumps(body))
 
-        if endpoint == "markets":
-            pages = self._table(
-                "market_pages", ["page_id", "cursor", "next_cursor", "fetched_at", "markets"],
-                ds.field("series") == params["series_ticker"],
-            ).to_pylist()
-            cursor = params.get("cursor") or None
-            if cursor is None:
-                firsts = [p for p in pages if p["cursor"] is None]
-                page = max(firsts, key=lambda p: (p["fetched_at"], p["page_id"])) if firsts else None
-            else:
-                matches = [p for p in pages if p["cursor"] == cursor]
-                page = max(matches, key=lambda p: (p["fetched_at"], p["page_id"])) if matches else None
-            if page is None:
-                return {"markets": [], "cursor": ""}
-            markets = [{"ticker": m["ticker"], "status": m["status"]} for m in page["markets"] or []]
-            return {"markets": markets, "cursor": page["next_cursor"] or ""}
-        if endpoint == "candles":
-            wanted = params["market_tickers"].split(",")
-            lo, hi = int(params["start_ts"]), int(params["end_ts"])
-            latest: dict[tuple[str, int], tuple] = {}
-            for p in self._table("candle_pages", ["page_id", "fetched_at", "markets"]).to_pylist():
-                for m in p["markets"] or []:
-                    if m["market_ticker"] not in wanted:
-                        continue
-                    for c in m["candlesticks"] or []:
-                        if lo <= c["end_period_ts"] <= hi:
-                            key = (m["market_ticker"], c["end_period_ts"])
-                            order = (p["fetched_at"], p["page_id"])
-                            if key not in latest or latest[key][0] < order:
-                                latest[key] = (order, c)
-            markets = []
-            for t in wanted:
-                candles = [c for (tk, _), (_, c) in sorted(latest.items()) if tk == t]
-                cleaned = [{k: v for k, v in c.items() if v is not None} for c in candles]
-                markets.append({"market_ticker": t, "candlesticks": cleaned})
-            return {"markets": markets}
-        if endpoint == "trades":
-            trades = self._table(
-                "trade_log",
-                ["trade_id", "created_time", "taker_side", "count_fp", "yes_price_dollars", "no_price_dollars"],
-                ds.field("ticker") == params["ticker"],
-            )
-            order = pc.sort_indices(trades, [("created_time", "ascending"), ("trade_id", "ascending")])
-            rows, seen = [], set()
-            for r in trades.take(order).to_pylist():
-                if r["trade_id"] not in seen:
-                    seen.add(r["trade_id"])
-                    rows.append(r)
-            start = int(params.get("cursor") or 0)
-            page = rows[start : start + int(params.get("limit", TRADE_PAGE_SIZE))]
-            nxt = start + len(page)
-            return {"trades": page, "cursor": str(nxt) if nxt < len(rows) else ""}
-        raise ValueError(f"unknown endpoint {endpoint!r}")
-
-
-def make_transport(spec: str):
-    kind, _, arg = spec.partition(":")
-    if kind == "replay":
-        return ReplayTransport(arg)
-    if kind == "http":
-        return HttpTransport(arg)
-    raise ValueError(f"unknown transport {spec!r}")
-
-
-class _Request(InputPartition):
-    def __init__(self, endpoint: str, keys: list[str]):
-        self.endpoint = endpoint
-        self.keys = keys
-
-
-class _PageReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = options
-        self.endpoint = options["endpoint"]
-        self.keys = [k for k in options.get("keys", "").split(",") if k]
-        self.window_days = int(options.get("window_days", 365))
-
-    def partitions(self) -> list[_Request]:
-        if self.endpoint == "candles":
-            n = candle_batch_size(self.window_days)
-            return [_Request("candles", self.keys[i : i + n]) for i in range(0, len(self.keys), n)]
-        return [_Request(self.endpoint, [k]) for k in self.keys]
-
-    def read(self, partition: _Request) -> Iterator[tuple]:
-        transport = make_transport(self.options["transport"])
-        start, end = int(self.options.get("start_ts", 0)), int(self.options.get("end_ts", 2**62))
-        if partition.endpoint == "candles":
-            params = {"market_tickers": ",".join(partition.keys), "start_ts": start, "end_ts": end,
-                      "period_interval": 1440}
-            body = transport.get("candles", params)
-            yield ("candles", params["market_tickers"], 0, None, None, len(body.get("markets", [])), json.dumps(body))
-            return
-        key = partition.keys[0]
+    def follow(request: str, params: dict) -> Iterator[tuple]:
         cursor, page = "", 0
         while True:
-            if partition.endpoint == "markets":
-                params = {"series_ticker": key, "limit": MARKET_PAGE_SIZE, "cursor": cursor}
-                items_key = "markets"
-            else:
-                params = {"ticker": key, "min_ts": start, "max_ts": end, "limit": TRADE_PAGE_SIZE, "cursor": cursor}
-                items_key = "trades"
-            body = transport.get(partition.endpoint, params)
-            items = body.get(items_key, [])
-            nxt = body.get("cursor") or ""
-            yield (partition.endpoint, key, page, cursor or None, nxt or None, len(items), json.dumps(body))
-            page += 1
-            if not nxt or not items:
-                break
-            cursor = nxt
-
-
-class ExchangePages(DataSource):
-    """Options: endpoint (markets | candles | trades), keys (comma-separated
-    series or tickers), start_ts, end_ts, window_days, transport."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "exchange_pages"
-
-    def schema(self) -> str:
-        return PAGE_SCHEMA
-
-    def reader(self, schema) -> _PageReader:
-        return _PageReader(self.options)
-
-
-def read_pages(spark: SparkSession, endpoint: str, keys: list[str], transport: str, **options) -> DataFrame:
-    spark.dataSource.register(ExchangePages)
-    reader = spark.read.format("exchange_pages").option("endpoint", endpoint).option("keys", ",".join(keys))
-    reader = reader.option("transport", transport)
-    for k, v in options.items():
-        reader = reader.option(k, str(v))
-    return reader.load()
-
-
-def paged_fetch(spark: SparkSession, root: str, window_days: int = 365, end_ts: int | None = None) -> DataFrame:
-    """Fetch listing, candle and trade pages for every catalogued series,
-    replaying the landed responses under ``root``.
-
-    Series come from the catalog and tickers from the fetched listing pages
-    (parsed from the landed page rows with Spark), so each stage fans out
-    over the previous stage's results.
+            row = page_row(request, page, cursor, transport.get(endpoint, params | {"cursor": cursor}), endpoint)
+            yield row
+            cursor, page = row[4], page + 1
+            if not cursor or not row[5]:
+                return
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [field.split()[0] for field in PAGE_SCHEMA.split(", ")]
+        for batch in batches:
+            if endpoint == "candles":
+                size = candle_batch_size(window)
+                for i in range(0, len(batch), size):
+                    tickers = ",".join(batch["request"][i : i + size])
+                    params = {"market_tickers": tickers, "start_ts": start_ts, "end_ts": end_ts, "period_interval": 1440}
+                    yield pd.DataFrame([page_row(tickers, 0, "", transport.get(endpoint, params), "markets")], columns=columns)
+                continue
+            for request, start, end in batch.itertuples(index=False):
+                if endpoint == "markets":
+                    params = {"series_ticker": request, "limit": MARKET_PAGE_SIZE}
+                else:
+                    params = {"ticker": request, "min_ts": start, "max_ts": end, "limit": TRADE_PAGE_SIZE}
+                for row in follow(request, params):
+                    yield pd.DataFrame([row], columns=columns)
+
+    return _requests(keys, endpoint, start_ts, end_ts, slice_days, tasks).mapInPandas(fetch, PAGE_SCHEMA)
+
+
+def land_pages(series: DataFrame, transport: Transport, folder: str, start_ts: int, end_ts: int, **options) -> DataFrame:
+    """Fetch listing, candle and trade pages of a one-column table of series.
+
+    Pages are written below ``folder``, which must not hold a fetch yet, one
+    Parquet table per endpoint. Tickers are read from the written listing, so no
+    response is fetched twice. Returns all pages.
     """
-    from evpanel.sources.landed import read_landed
-
-    transport = f"replay:{root}"
-    series = [r["series"] for r in read_landed(spark, root, "contract_series").select("series").collect()]
-    listing = read_pages(spark, "markets", series, transport)
-    markets_schema = "struct<markets: array<struct<ticker: string>>>"
-    tickers_df = (
-        listing.select(F.explode(F.from_json("body", markets_schema)["markets"]).alias("m"))
-        .select(F.col("m.ticker").alias("ticker"))
-        .where(F.col("ticker").isNotNull())
-        .distinct()
-        .orderBy("ticker")
-    )
-    tickers = [r["ticker"] for r in tickers_df.collect()]
-    end = end_ts if end_ts is not None else 2**62
-    start = 0 if end_ts is None else end_ts - int(window_days) * 86400
-    opts = {"start_ts": start, "end_ts": end, "window_days": window_days}
-    candles = read_pages(spark, "candles", tickers, transport, **opts)
-    trades = read_pages(spark, "trades", tickers, transport, **opts)
-    return listing.unionByName(candles).unionByName(trades)
-
-
-__all__ = ["ExchangePages", "HttpTransport", "ReplayTransport", "candle_batch_size", "paged_fetch", "read_pages"]
+    spark = series.sparkSession
+    keys, stored = series, []
+    for endpoint in ("markets", "candles", "trades"):
+        path = f"{folder}/{endpoint}"
+        fetch_pages(keys, endpoint, transport, start_ts, end_ts, **options).write.parquet(path)
+        stored.append(spark.read.schema(PAGE_SCHEMA).parquet(path))
+        if endpoint == "markets":
+            markets = F.from_json("body", "markets array<struct<ticker: string>>")["markets"]
+            keys = stored[0].select(F.explode(markets).alias("market")).select("market.ticker")
+    return stored[0].union(stored[1]).union(stored[2])

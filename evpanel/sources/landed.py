@@ -129,21 +129,6 @@ def market_candles(candle_pages: DataFrame, ticker: str) -> DataFrame:
     )
 
 
-def require_rows(df: DataFrame, message: str) -> DataFrame:
-    """Persist ``df`` and fail with ``message`` when it holds no row.
-
-    The check and the caller's later actions share the persisted result, so
-    the plan is computed once.
-    """
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.isEmpty():
-        kept.unpersist()
-        raise EmptyInputError(message)
-    return kept
-
-
 def trade_records(trade_log: DataFrame) -> DataFrame:
     """One typed record per distinct trade_id.
 

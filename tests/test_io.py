@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import urllib.error
 
-import duckdb
+import pytest
 
 from compare import assert_frames_match
 from evpanel.plans import queries as jobs
@@ -36,20 +38,64 @@ def test_report_json_documents(spark, sf001, scratch):
     assert {"series", "total_pnl", "sharpe_ratio", "max_drawdown"} <= set(docs[0])
 
 
-def test_paged_fetch_replays_every_landed_trade(spark, sf001):
-    pages = fetch.paged_fetch(spark, sf001).cache()
-    trades = pages.where("endpoint = 'trades'").toPandas()
-    fetched = set()
-    for body in trades["body"]:
-        fetched |= {t["trade_id"] for t in json.loads(body)["trades"]}
-    landed = duckdb.sql(f"select count(distinct trade_id) from '{sf001}/trade_log.parquet'").fetchall()[0][0]
-    assert len(fetched) == landed
-    assert (trades["n_items"] <= fetch.TRADE_PAGE_SIZE).all()
-    chained = trades.sort_values(["request", "page"])
-    for _, g in chained.groupby("request"):
-        assert list(g["cursor"].iloc[1:]) == list(g["next_cursor"].iloc[:-1])
-    listing = pages.where("endpoint = 'markets'").count()
-    assert listing >= 1
+def made_up_exchange():
+    """Stands in for the exchange; listings, trades and candles are made up for the test.
+
+    Defined in a function so that Spark sends the class itself to its workers.
+    """
+
+    class Exchange:
+        listed = {"AAA": ["AAA-1", "AAA-2", None], "BBB": ["BBB-1"], "CCC": []}
+
+        def get(self, endpoint, params):
+            if endpoint == "candles":
+                return {"markets": [{"market_ticker": t, "candlesticks": []} for t in params["market_tickers"].split(",")]}
+            if endpoint == "markets":
+                items, size = [{"ticker": t} for t in self.listed[params["series_ticker"]]], 2
+            else:
+                times = range(0, 100 * 86_400, 43_200) if params["ticker"] == "AAA-1" else [5]
+                items = [{"trade_id": f"{params['ticker']}/{t}"} for t in times if params["min_ts"] <= t <= params["max_ts"]]
+                size = 25
+            at = int(params["cursor"] or 0)
+            more = at + size < len(items)
+            return {endpoint: items[at : at + size], "cursor": str(at + size) if more else ""}
+
+    return Exchange()
+
+
+def test_fetch_follows_cursors_and_covers_every_slice(spark, scratch):
+    series = spark.createDataFrame([("AAA",), ("BBB",), ("CCC",), ("AAA",), (None,)], "series string")
+    pages = fetch.land_pages(series, made_up_exchange(), f"{scratch}/pages", 0, 100 * 86_400, tasks=3).toPandas()
+    listing = pages[pages["endpoint"] == "markets"]
+    assert sorted(zip(listing["request"], listing["page"], listing["n_items"])) == [
+        ("AAA", 0, 2), ("AAA", 1, 1), ("BBB", 0, 1), ("CCC", 0, 0)
+    ]
+    candles = pages.loc[pages["endpoint"] == "candles", "request"]
+    assert sorted(t for request in candles for t in request.split(",")) == ["AAA-1", "AAA-2", "BBB-1"]
+    trades = pages[pages["endpoint"] == "trades"]
+    found = {t["trade_id"] for body in trades["body"] for t in json.loads(body)["trades"]}
+    assert found == {f"AAA-1/{t}" for t in range(0, 100 * 86_400, 43_200)} | {"AAA-2/5", "BBB-1/5"}
+    assert trades["page"].max() == 2  # 61 trades in a slice of 30 days, 25 a page
+
+
+def test_http_transport_waits_when_rate_limited(monkeypatch):
+    answers = [urllib.error.HTTPError("", 429, "slow down", {}, None), io.BytesIO(b'{"markets": []}')]
+    asked = []
+
+    def urlopen(url, timeout):
+        asked.append(url)
+        answer = answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        return answer
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", urlopen)
+    transport = fetch.HttpTransport("https://exchange.example/", max_retries=1, wait_seconds=0, pause_seconds=0)
+    assert transport.get("markets", {"series_ticker": "AAA", "cursor": ""}) == {"markets": []}
+    assert asked == ["https://exchange.example/markets?series_ticker=AAA"] * 2
+    answers += [urllib.error.HTTPError("", 429, "slow down", {}, None) for _ in range(2)]
+    with pytest.raises(RuntimeError, match="rate limited 2 times"):
+        transport.get("markets", {})
 
 
 def test_candle_batch_size():
