@@ -1,71 +1,111 @@
-"""Removal of passages that repeat across documents, by spans of sentences.
-
-Every text is cut into sentences. From each sentence on, the shortest run of at
-least two sentences with enough words is hashed. All spans are compared
-globally; the first occurrence of a span (smallest document id, then position)
-stays, and the sentences under any later one are removed.
+"""Removal of passages that repeat across documents, by spans of pieces.
+
+Every text is cut into pieces: after each sentence, and within long sentences
+where the words around a place say so. Equal words thus get equal cuts, wherever
+in a sentence they stand. From each piece on, the shortest run that is long
+enough is hashed. All spans are compared globally; the first occurrence of a span
+(smallest document id, then position) stays, and the pieces under any later one
+are removed. Of a passage that starts or ends within a piece, the words up to
+the nearest cut stay.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evpanel.llm.staging import small_batches
-from evpanel.llm.textarrays import mix
+from evpanel.llm.textarrays import Segment, mix, segments
 
-#: A sentence with the white space after it; ends at . ! ? or a line feed.
-_SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+#: Bytes that end a sentence after the word they stand in or behind.
+_IS_MARK = np.zeros(256, dtype=bool)
+_IS_MARK[list(b".!?\n")] = True
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
+#: A span's first piece and its length share one number, as all spans are shuffled.
+LENGTH_BITS = 24
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Spans that are compared: ``sentences`` at least, and ``words`` at least.
+    """Spans that are compared: ``words`` at least, and either ``sentences``
+    whole sentences or ``longest`` words, so a long sentence can repeat by itself.
 
-    A sentence of more than ``longest`` words counts as several, so a long one
-    can repeat by itself.
+    Within a sentence, a cut has no other within ``reach`` words, unless words
+    repeat.
     """
 
     sentences: int = 2
     words: int = 12
     longest: int = 20
+    reach: int = 2
+
+
+@dataclass
+class Pieces:
+    """Pieces of all texts of a segment, in order."""
+
+    first: np.ndarray  # first word of each piece, and the number of words
+    closes: np.ndarray  # whether a sentence ends with the piece
+    owner: np.ndarray  # text of each piece
+
+
+def cut_pieces(segment: Segment, rule: SpanRule) -> Pieces:
+    """Cut after each sentence, and after each word that draws the least value
+    within reach. A word draws from itself and the word before; a sentence end
+    draws the least of all."""
+    words, owner = segment.word_hashes(), segment.owner
+    marks = np.concatenate([[0], np.cumsum(_IS_MARK[segment.data])])
+    closes = np.diff(marks[np.append(segment.starts, len(segment.data))]) > 0
+    closes[np.append(owner[1:] != owner[:-1], True)[: len(owner)]] = True
+    draw = words.copy()
+    draw[1:] = mix(words[:-1] * _STRIDE + words[1:]) | np.uint64(1)
+    draw[closes] = 0
+    least = np.ones(len(draw), dtype=bool)
+    for k in range(1, rule.reach + 1):
+        same = owner[k:] == owner[:-k]
+        least[k:] &= ~(same & (draw[:-k] < draw[k:]))
+        least[:-k] &= ~(same & (draw[k:] < draw[:-k]))
+    last = np.flatnonzero(least)
+    return Pieces(np.concatenate([[0], last + 1]), closes[last], owner[last])
 
 
 def split_sentences(text: str, rule: SpanRule) -> list[str]:
-    """Sentences of a text; joined, they are the text again."""
+    """Pieces of a text; joined, they are the text again."""
     out = []
-    for sentence in _SENTENCE.findall(text):
-        if sentence.count(" ") >= rule.longest:
-            out += re.findall(rf"\s*(?:\S+\s*){{1,{rule.longest}}}", sentence)
-        else:
-            out.append(sentence)
+    for segment in segments(pa.array([text], pa.string())):
+        starts = segment.starts[cut_pieces(segment, rule).first[1:-1]].tolist()
+        data = segment.data.tobytes()
+        out += [data[a:b].decode() for a, b in zip([0, *starts], [*starts, len(data)], strict=True)]
     return out
 
 
-def span_hashes(sentences: list[str], rule: SpanRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sentence, sentence after the last, and hash of every span."""
-    words = np.array([len(s.split()) for s in sentences], dtype=np.int64)
-    full = np.flatnonzero(words)  # blank pieces neither start spans nor count
-    hashes = np.array([xxhash.xxh3_64_intdigest(sentences[i].strip()) for i in full], dtype=np.uint64)
-    total = np.concatenate([[0], np.cumsum(words[full])])
-    starts = np.arange(len(full))
-    ends = np.searchsorted(total, total[:-1] + rule.words)
-    ends = np.maximum(ends, starts + rule.sentences)
-    inside = ends <= len(full)
+def span_hashes(segment: Segment, rule: SpanRule) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first piece, piece after the last, and hash of every span; pieces
+    count from 0 in each text."""
+    pieces = cut_pieces(segment, rule)
+    count = len(pieces.owner)
+    hashes = segment.range_hashes(segment.prefix(), segment.starts[pieces.first[:-1]], segment.ends[pieces.first[1:] - 1])
+    starts = np.arange(count)
+    # A sentence that began before the span is not a whole one.
+    begun = np.append(False, ~pieces.closes[:-1])[:count]
+    closing = np.append(np.flatnonzero(pieces.closes), np.full(rule.sentences + 1, count))
+    whole = closing[np.searchsorted(closing[: -rule.sentences - 1], starts) + begun + rule.sentences - 1] + 1
+    ends = np.maximum(whole, np.searchsorted(pieces.first, pieces.first[:-1] + rule.words))
+    ends = np.minimum(ends, np.searchsorted(pieces.first, pieces.first[:-1] + max(rule.longest, rule.words)))
+    bounds = np.searchsorted(pieces.owner, np.arange(segment.texts + 1))
+    inside = ends <= bounds[pieces.owner + 1]
     starts, ends = starts[inside], ends[inside]
     value, length = np.zeros(len(starts), dtype=np.uint64), ends - starts
     for k in range(int(length.max()) if len(length) else 0):
         more = length > k
         value[more] = mix(value[more] * _STRIDE + hashes[starts[more] + k])
-    return full[starts], full[ends - 1] + 1, value
+    owner = pieces.owner[starts]
+    return owner, starts - bounds[owner], ends - bounds[owner], value
 
 
 def remove_repeated_passages(
@@ -75,7 +115,7 @@ def remove_repeated_passages(
     already holds.
 
     Returns the columns ``record`` (the input row as a struct, so no input
-    column can clash), ``text`` (what stays) and ``n_removed`` (sentences
+    column can clash), ``text`` (what stays) and ``n_removed`` (pieces
     removed). Null texts stay null. Rows that share an id share their
     removals by position; rows without an id and texts without a span come
     back as they are. An empty table stays empty.
@@ -85,27 +125,32 @@ def remove_repeated_passages(
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                found = span_hashes(split_sentences(text.as_py(), rule), rule)
-                ids.append(np.full(len(found[0]), doc_id, dtype=np.int64))
-                parts.append(found)
-            if parts:
-                first, end, value = (np.concatenate(p) for p in zip(*parts, strict=True))
+            ids = batch.column("doc_id").to_numpy()
+            for part in segments(batch.column("text")):
+                owner, first, end, value = span_hashes(part, rule)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(value.view(np.int64))],
-                    ["doc_id", "first", "end", "span"],
+                    [pa.array(ids[part.first + owner]), pa.array(first << LENGTH_BITS | end - first), pa.array(value.view(np.int64))],
+                    ["doc_id", "place", "span"],
                 )
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    found = rows.mapInArrow(spans, "doc_id long, first int, end int, span long")
-    place = F.struct("doc_id", "first")
+    found = rows.mapInArrow(spans, "doc_id long, place long, span long")
+    place = F.struct("doc_id", "place")
     kept = found.groupBy("span").agg(F.min(place).alias("keeper"), F.count("*").alias("n")).filter("n > 1")
     # The inverted key gives the join its own exchanges, apart from the count's, so
     # that adaptive execution can split a span that very many documents hold.
     keepers = kept.select(F.bitwise_not("span").alias("key"), "keeper")
     later = found.withColumn("key", F.bitwise_not("span")).join(keepers, "key").filter(place > F.col("keeper"))
+
+    def bounds(packed: str) -> tuple[Column, Column]:
+        first = F.shiftright(packed, LENGTH_BITS)
+        return first.cast("int"), (first + F.col(packed).bitwiseAND((1 << LENGTH_BITS) - 1)).cast("int")
+
+    # Of a span that overlaps its own first occurrence, only the rest goes.
+    (first, end), (_, kept_end) = bounds("place"), bounds("keeper.place")
+    first = F.when(F.col("doc_id") == F.col("keeper.doc_id"), F.greatest(first, kept_end)).otherwise(first)
+    later = later.select("doc_id", first.alias("first"), end.alias("end")).filter("first < end")
     cuts = later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
 
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:

@@ -100,6 +100,20 @@ def test_repeated_passages_stay_once(spark):
         assert "".join(split_sentences(text, SpanRule())) == text
 
 
+def test_passages_without_marks_repeat_at_any_offset(spark):
+    rng = random.Random(12)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))  # made-up words
+    passage = words(60)
+    around = [(words(n), words(25 - n)) for n in (3, 8, 14, 21)]
+    texts = [f"{a} {passage} {b}. {words(9)}." for a, b in around] + ["again " * 500]
+    out = {r.record.doc_id: r for r in remove_repeated_passages(table(spark, texts)).collect()}
+    assert out[0].text == texts[0]
+    for n, (before, after) in list(enumerate(around))[1:]:
+        assert out[n].text.startswith(before) and after in out[n].text
+        assert len(set(passage.split()) & set(out[n].text.split())) <= 20
+    assert 12 <= len(out[4].text.split()) <= 40  # the first occurrence stays whole
+
+
 def test_rule_counts_match_plain_python(spark, texts):
     texts = [*texts, "a b c\nx\na b c\n\n a b c", "é ü\né ü"]
     judged = {r.record.doc_id: r for r in apply_rules(table(spark, texts)).collect()}
