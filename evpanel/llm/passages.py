@@ -12,7 +12,7 @@ the nearest cut stay.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,19 @@ from evpanel.llm.textarrays import Segment, mix, segments
 #: Bytes that end a sentence after the word they stand in or behind.
 _IS_MARK = np.zeros(256, dtype=bool)
 _IS_MARK[list(b".!?\n")] = True
+#: The same for characters of other scripts.
+_MARKS = np.array([ord(c) for c in "։؟۔।॥།༎၊။።፧፨។៕。！．？｡"])
+#: Scripts without spaces between words: first and last character, and how many
+#: characters count as a word.
+_UNSPACED = [
+    (0x0E00, 0x0EFF, 4),  # Thai, Lao
+    (0x1000, 0x109F, 4),  # Burmese
+    (0x1780, 0x17FF, 4),  # Khmer
+    (0x3000, 0x30FF, 2),  # kana and punctuation
+    (0x3400, 0x9FFF, 2),  # Han
+    (0xF900, 0xFAFF, 2),
+    (0xFF00, 0xFFEF, 2),  # full-width and half-width forms
+]
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 #: A span's first piece and its length share one number, as all spans are shuffled.
 LENGTH_BITS = 24
@@ -34,6 +47,7 @@ LENGTH_BITS = 24
 class SpanRule:
     """Spans that are compared: ``words`` at least, and either ``sentences``
     whole sentences or ``longest`` words, so a long sentence can repeat by itself.
+    In scripts without spaces, two or four characters count as a word.
 
     Within a sentence, a cut has no other within ``reach`` words, unless words
     repeat.
@@ -49,36 +63,67 @@ class SpanRule:
 class Pieces:
     """Pieces of all texts of a segment, in order."""
 
+    words: Segment  # the segment, with its words as they count here
     first: np.ndarray  # first word of each piece, and the number of words
+    before: np.ndarray  # length in words of all that stands before each of these
     closes: np.ndarray  # whether a sentence ends with the piece
     owner: np.ndarray  # text of each piece
 
 
+def split_words(segment: Segment) -> tuple[Segment, np.ndarray, np.ndarray]:
+    """The segment with each character of an unspaced script as a word, how many
+    such words make up one of the others, and which bytes end a sentence."""
+    data, marks = segment.data, _IS_MARK[segment.data]
+    at = np.flatnonzero((data >= 0xC0) & (data < 0xF0))  # characters of two or three bytes
+    lead, second = data[at].astype(np.int64), data[at + 1].astype(np.int64) & 63
+    third = data[np.minimum(at + 2, len(data) - 1)].astype(np.int64) & 63
+    code = np.where(lead < 0xE0, (lead & 31) << 6 | second, (lead & 15) << 12 | second << 6 | third)
+    marks[at[np.isin(code, _MARKS)]] = True
+    share = np.zeros(len(at), dtype=np.int64)
+    for low, high, characters in _UNSPACED:
+        share[(code >= low) & (code <= high)] = characters
+    at, share = at[share > 0], share[share > 0]
+    if not len(at):
+        return segment, np.ones(len(segment.starts), dtype=np.int64), marks
+    after = at + 3
+    after = after[after < segment.ends[np.searchsorted(segment.starts, at, side="right") - 1]]
+    starts = np.unique(np.concatenate([segment.starts, at, after]))
+    word = np.searchsorted(segment.starts, starts, side="right") - 1
+    ends = np.minimum(segment.ends[word], np.append(starts[1:], len(data)))
+    shares = np.ones(len(starts), dtype=np.int64)
+    shares[np.searchsorted(starts, at)] = share
+    return replace(segment, starts=starts, ends=ends, owner=segment.owner[word]), shares, marks
+
+
 def cut_pieces(segment: Segment, rule: SpanRule) -> Pieces:
     """Cut after each sentence, and after each word that draws the least value
     within reach. A word draws from itself and the word before; a sentence end
     draws the least of all."""
+    segment, shares, marks = split_words(segment)
     words, owner = segment.word_hashes(), segment.owner
-    marks = np.concatenate([[0], np.cumsum(_IS_MARK[segment.data])])
+    marks = np.concatenate([[0], np.cumsum(marks)])
     closes = np.diff(marks[np.append(segment.starts, len(segment.data))]) > 0
     closes[np.append(owner[1:] != owner[:-1], True)[: len(owner)]] = True
     draw = words.copy()
     draw[1:] = mix(words[:-1] * _STRIDE + words[1:]) | np.uint64(1)
     draw[closes] = 0
     least = np.ones(len(draw), dtype=bool)
-    for k in range(1, rule.reach + 1):
+    reach = rule.reach * shares
+    for k in range(1, int(reach.max(initial=0)) + 1):
         same = owner[k:] == owner[:-k]
-        least[k:] &= ~(same & (draw[:-k] < draw[k:]))
-        least[:-k] &= ~(same & (draw[k:] < draw[:-k]))
+        least[k:] &= ~(same & (draw[:-k] < draw[k:]) & (reach[k:] >= k))
+        least[:-k] &= ~(same & (draw[k:] < draw[:-k]) & (reach[:-k] >= k))
     last = np.flatnonzero(least)
-    return Pieces(np.concatenate([[0], last + 1]), closes[last], owner[last])
+    first = np.concatenate([[0], last + 1])
+    return Pieces(segment, first, np.concatenate([[0], np.cumsum(1 / shares)])[first], closes[last], owner[last])
 
 
 def split_sentences(text: str, rule: SpanRule) -> list[str]:
     """Pieces of a text; joined, they are the text again."""
     out = []
     for segment in segments(pa.array([text], pa.string())):
-        starts = segment.starts[cut_pieces(segment, rule).first[1:-1]].tolist()
+        pieces = cut_pieces(segment, rule)
+        starts = pieces.words.starts[pieces.first[1:-1]].tolist()
         data = segment.data.tobytes()
         out += [data[a:b].decode() for a, b in zip([0, *starts], [*starts, len(data)], strict=True)]
     return out
@@ -88,15 +133,15 @@ def span_hashes(segment: Segment, rule: SpanRule) -> tuple[np.ndarray, np.ndarra
     """Text, first piece, piece after the last, and hash of every span; pieces
     count from 0 in each text."""
     pieces = cut_pieces(segment, rule)
-    count = len(pieces.owner)
-    hashes = segment.range_hashes(segment.prefix(), segment.starts[pieces.first[:-1]], segment.ends[pieces.first[1:] - 1])
+    words, count = pieces.words, len(pieces.owner)
+    hashes = words.range_hashes(words.prefix(), words.starts[pieces.first[:-1]], words.ends[pieces.first[1:] - 1])
     starts = np.arange(count)
     # A sentence that began before the span is not a whole one.
     begun = np.append(False, ~pieces.closes[:-1])[:count]
     closing = np.append(np.flatnonzero(pieces.closes), np.full(rule.sentences + 1, count))
     whole = closing[np.searchsorted(closing[: -rule.sentences - 1], starts) + begun + rule.sentences - 1] + 1
-    ends = np.maximum(whole, np.searchsorted(pieces.first, pieces.first[:-1] + rule.words))
-    ends = np.minimum(ends, np.searchsorted(pieces.first, pieces.first[:-1] + max(rule.longest, rule.words)))
+    ends = np.maximum(whole, np.searchsorted(pieces.before, pieces.before[:-1] + rule.words))
+    ends = np.minimum(ends, np.searchsorted(pieces.before, pieces.before[:-1] + max(rule.longest, rule.words)))
     bounds = np.searchsorted(pieces.owner, np.arange(segment.texts + 1))
     inside = ends <= bounds[pieces.owner + 1]
     starts, ends = starts[inside], ends[inside]

@@ -114,6 +114,21 @@ def test_passages_without_marks_repeat_at_any_offset(spark):
     assert 12 <= len(out[4].text.split()) <= 40  # the first occurrence stays whole
 
 
+def test_passages_of_scripts_without_spaces(spark):
+    rng = random.Random(13)
+    for low, size, mark in ((0x4E00, 3000, "。"), (0x3042, 70, "！"), (0x0E01, 46, " ")):
+        signs = lambda n: "".join(chr(low + rng.randrange(size)) for _ in range(n))  # made-up text
+        passage = mark.join(signs(30) for _ in range(5))
+        around = [(signs(n), signs(40 - n)) for n in (4, 15, 31)]
+        texts = [f"{a}{passage}{b}{mark}" for a, b in around]
+        out = {r.record.doc_id: r.text for r in remove_repeated_passages(table(spark, texts)).collect()}
+        assert out[0] == texts[0]
+        for n in (1, 2):
+            assert out[n].startswith(around[n][0]) and around[n][1] in out[n]
+            assert len(out[n]) < len(texts[n]) - 90
+        assert "".join(split_sentences(texts[0], SpanRule())) == texts[0]
+
+
 def test_rule_counts_match_plain_python(spark, texts):
     texts = [*texts, "a b c\nx\na b c\n\n a b c", "é ü\né ü"]
     judged = {r.record.doc_id: r for r in apply_rules(table(spark, texts)).collect()}
