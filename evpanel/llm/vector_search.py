@@ -185,7 +185,11 @@ def nearest_neighbours(
                     ["query_id", "vec_id", "score"],
                 )
 
-    units = index.join(blocked, "width").repartition("shard", "block").select("ids", "points", "radius", "asked")
+    # Both sides name each unit before they meet: the width is the same for most rows.
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    trees = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    blocked = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    units = trees.join(blocked.hint("merge"), ["shard", "block", "width"]).select("ids", "points", "radius", "asked")
     matches = units.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

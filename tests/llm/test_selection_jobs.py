@@ -214,3 +214,15 @@ def test_neighbours_match_brute_force(spark):
     loose = nearest_neighbours(docs, docs.filter("vec_id % 50 = 0"), k=5, relax=1.5).toPandas()
     assert len(loose.merge(found, on=["query_id", "vec_id"])) >= 0.9 * len(found)
     assert nearest_neighbours(docs.limit(0), docs).count() == 0
+
+
+def test_trees_and_queries_do_not_meet_by_width_alone(spark):
+    docs = spark.range(50).selectExpr("id AS vec_id", "array(1.0, id) AS embedding")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = nearest_neighbours(docs, docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\(width#\d+, \d+\)", plan)
