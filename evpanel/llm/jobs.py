@@ -20,6 +20,7 @@ from evpanel.llm import (
     near_duplicates,
     packing,
     passages,
+    piece_encoding,
     sharding,
     token_files,
     vector_search,
@@ -31,6 +32,7 @@ BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_PIECE = 0
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -71,7 +73,10 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents; digests of the ids and of the text."""
-    coded = chunk_encoding.encode_documents(documents(spark, folder), tokenizer_path(BYTE_LEVEL_TOKENIZER))
+    return _digests(chunk_encoding.encode_documents(documents(spark, folder), tokenizer_path(BYTE_LEVEL_TOKENIZER)))
+
+
+def _digests(coded: DataFrame) -> DataFrame:
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -80,6 +85,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents into subword pieces and decode them; digests of the
+    ids and of the text."""
+    coded = piece_encoding.encode_pieces(documents(spark, folder), tokenizer_path(PIECE_MODEL))
+    return _digests(coded)
+
+
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the rules keep it."""
     judged = host_rules.apply_rules(documents(spark, folder))
