@@ -136,8 +136,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labels of four folds of five."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").cast("int").alias("label"))
-    known = docs.select("doc_id", "text").join(labels, "doc_id").filter(fold("doc_id", 5) != 0)
-    model = line_quality.train(known.withColumnRenamed("doc_id", "id"))
+    known = labels.filter(fold("doc_id", 5) != 0).withColumnRenamed("doc_id", "id")
+    model = line_quality.train(docs.select(F.col("doc_id").alias("id"), "text"), known)
     scored = docs.select(
         "doc_id",
         F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),

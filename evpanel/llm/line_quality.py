@@ -34,9 +34,11 @@ FEATURES = 3 * OWN_FEATURES + 1  # of the line, the one before and the one after
 
 @dataclass(frozen=True)
 class Training:
-    """``documents`` bounds the labelled documents that the weights are fitted on."""
+    """``documents`` bounds the labelled documents that the weights are fitted on,
+    and ``lines`` the lines of each."""
 
     documents: int = 4000
+    lines: int = 400
     steps: int = 400
     rate: float = 0.1
     shrink: float = 1e-4
@@ -132,17 +134,20 @@ def fit_scale(odds: np.ndarray, label: np.ndarray) -> np.ndarray:
     return scale
 
 
-def train(labelled: DataFrame, setup: Training | None = None) -> LineModel:
-    """Fit the field to documents with the columns id, text and label (0 or 1).
+def train(texts: DataFrame, labels: DataFrame, setup: Training | None = None) -> LineModel:
+    """Fit the field to texts (id, text) and their labels (id, label: 0 or 1).
 
-    At most ``setup.documents`` of them are used, those with the smallest
-    hashed ids. Rows with a null label or id are left out. Without any row, all
-    weights are zero and every score is one half.
+    At most ``setup.documents`` texts are used, those with the smallest hashed
+    ids. They are chosen by ids alone, so only their own text is handed on. Of a
+    text with more than ``setup.lines`` lines, so many from its middle are used.
+    Rows with a null label or id are left out. Without any row, all weights are
+    zero and every score is one half.
     """
     setup = setup or Training()
-    small_batches(labelled)
-    sample = labelled.filter("id IS NOT NULL AND label IS NOT NULL").select("id", "label")
-    sample = sample.orderBy(F.xxhash64("id"), "id").limit(setup.documents)
+    small_batches(texts)
+    sample = labels.filter("id IS NOT NULL AND label IS NOT NULL").select("id", "label")
+    sample = sample.join(texts.select("id"), "id", "left_semi")
+    sample = sample.orderBy(F.xxhash64("id"), "id", "label").limit(setup.documents)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,13 +155,15 @@ def train(labelled: DataFrame, setup: Training | None = None) -> LineModel:
                 features, size, owner = line_features(part)
                 features = np.concatenate([features, size[:, None]], axis=1)
                 edges = np.searchsorted(owner, np.arange(part.texts + 1))
-                packed = [features[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+                skip = np.maximum(np.diff(edges) - setup.lines, 0) // 2
+                starts = edges[:-1] + skip
+                packed = [features[a : min(a + setup.lines, b)].tobytes() for a, b in zip(starts, edges[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(part.first, part.texts), batch.column("label").slice(part.first, part.texts), pa.array(packed, pa.binary())],
                     ["id", "label", "features"],
                 )
 
-    chosen = labelled.select("id", "text").join(F.broadcast(sample), "id").select("id", "label", "text")
+    chosen = texts.select("id", "text").join(F.broadcast(sample), "id").select("id", "label", "text")
     table = chosen.mapInArrow(measure, "id long, label int, features binary").toArrow().sort_by("id")
     chains = [np.frombuffer(f, dtype=np.float64).reshape(-1, FEATURES + 1) for f in table["features"].to_pylist()]
     weights, ties = np.zeros(FEATURES), np.zeros((2, 2))
