@@ -22,6 +22,8 @@ from evpanel.llm.staging import staged
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 1024
 LEAF = 96
+DECIMALS = 12  # cosines that agree so far are equal
+SLACK = 1e-6  # distances near zero are not more exact than this
 
 
 def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,39 +49,46 @@ def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TreeSearch:
-    """Searches one tree for a block of queries at once."""
+    """Searches one tree for a block of queries at once.
 
-    def __init__(self, points: np.ndarray, radius: np.ndarray, queries: np.ndarray, k: int, relax: float):
-        self.points, self.radius, self.queries, self.relax = points, radius, queries, relax
+    Of points with the same cosine, up to DECIMALS places, those with the
+    smallest names go first.
+    """
+
+    def __init__(self, points: np.ndarray, radius: np.ndarray, names: np.ndarray, queries: np.ndarray, k: int, relax: float):
+        self.points, self.radius, self.names, self.queries, self.relax = points, radius, names, queries, relax
         self.k = k
-        self.near = np.full((len(queries), k), np.inf)
+        self.near = np.full((len(queries), k), np.inf)  # negated cosines, nearest first
         self.found = np.full((len(queries), k), -1, dtype=np.int64)
         if len(points):
             self._visit(0, len(points), np.arange(len(queries)))
 
-    def _offer(self, who: np.ndarray, apart: np.ndarray, positions: np.ndarray) -> None:
-        near = np.concatenate([self.near[who], apart], axis=1)
-        found = np.concatenate([self.found[who], np.broadcast_to(positions, apart.shape)], axis=1)
-        best = np.argpartition(near, self.k - 1, axis=1)[:, : self.k]
+    def _offer(self, who: np.ndarray, cosine: np.ndarray, a: int) -> None:
+        """Take in the points from position a on that are as near as the last ones known."""
+        near = -np.round(cosine, DECIMALS)
+        hit = np.flatnonzero((near <= self.near[who, -1:]).any(axis=1))
+        who = who[hit]
+        found = np.broadcast_to(np.arange(a, a + near.shape[1]), (len(who), near.shape[1]))
+        near = np.concatenate([self.near[who], near[hit]], axis=1)
+        found = np.concatenate([self.found[who], found], axis=1)
+        best = np.lexsort((self.names[found], near), axis=1)[:, : self.k]
         self.near[who] = np.take_along_axis(near, best, axis=1)
         self.found[who] = np.take_along_axis(found, best, axis=1)
 
-    def _apart(self, who: np.ndarray, a: int, b: int) -> np.ndarray:
-        return np.sqrt(np.maximum(2 - 2 * (self.queries[who] @ self.points[a:b].T), 0))
-
     def _visit(self, a: int, b: int, who: np.ndarray) -> None:
         if not len(who) or a >= b:
             return
         if b - a <= LEAF:
-            self._offer(who, self._apart(who, a, b), np.arange(a, b))
+            self._offer(who, self.queries[who] @ self.points[a:b].T, a)
             return
-        apart = self._apart(who, a, a + 1)
-        self._offer(who, apart, np.array([a]))
-        depth = apart[:, 0] - self.radius[a]
+        cosine = self.queries[who] @ self.points[a : a + 1].T
+        self._offer(who, cosine, a)
+        depth = np.sqrt(np.maximum(2 - 2 * cosine[:, 0], 0)) - self.radius[a]
         inside, middle = depth < 0, a + 1 + (b - a - 1) // 2
         self._visit(a + 1, middle, who[inside])
         self._visit(middle, b, who[~inside])
-        reach = np.abs(depth) * self.relax <= self.near[who].max(axis=1)
+        farthest = np.sqrt(np.maximum(2 + 2 * self.near[who, -1], 0))
+        reach = np.abs(depth) * self.relax <= farthest + SLACK
         self._visit(middle, b, who[inside & reach])
         self._visit(a + 1, middle, who[~inside & reach])
 
@@ -93,8 +102,8 @@ def usable(vector: Column) -> Column:
 def build_index(vectors: DataFrame, id_col: str, vector_col: str, copies: int) -> DataFrame:
     """One tree per shard over all usable vectors, written to shared storage.
 
-    Equal vectors of a shard take one place, which names the ``copies`` smallest
-    of their ids: no more can be among the nearest.
+    Vectors of a shard with the same direction take one place, which names the
+    ``copies`` smallest of their ids: no more can be among the nearest.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
@@ -110,11 +119,13 @@ def build_index(vectors: DataFrame, id_col: str, vector_col: str, copies: int) -
                 for width in np.unique(sizes := own.value_lengths().to_numpy()):
                     alike = np.flatnonzero(sizes == width)
                     matrix = own.take(pa.array(alike)).flatten().to_numpy().reshape(len(alike), -1)
-                    distinct, inverse = np.unique(matrix, axis=0, return_inverse=True)
+                    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+                    directions, inverse = np.unique(unit.round(DECIMALS) + 0.0, axis=0, return_inverse=True)
                     by_id = np.lexsort((ids[alike], inverse := inverse.ravel()))
-                    first = np.searchsorted(inverse[by_id], np.arange(len(distinct)))
+                    first = np.searchsorted(inverse[by_id], np.arange(len(directions)))
+                    distinct = matrix[by_id[first]]
                     names = [ids[alike][by_id[a:b]][:copies] for a, b in zip(first, [*first[1:], len(by_id)], strict=True)]
-                    order, radius = build_tree(distinct / np.linalg.norm(distinct, axis=1, keepdims=True))
+                    order, radius = build_tree(unit[by_id[first]])
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([batch.column("shard")[row].as_py()], pa.int64()),
@@ -145,7 +156,7 @@ def nearest_neighbours(
     """The k vectors with the largest cosine to each query, itself left out.
 
     Returns query_id, rank (from 1), vec_id and score, the cosine in double
-    precision; equal scores rank by the smaller id. Vectors that are null, zero
+    precision; scores that agree to 12 decimals rank by the smaller id. Vectors that are null, zero
     or hold a null or non-finite component take no part on either side, and only
     vectors of equal length are compared. A query with fewer candidates gets
     them all. Without vectors or queries the result is empty.
@@ -173,13 +184,14 @@ def nearest_neighbours(
                 ids = batch.column("ids")[row].as_py()
                 lengths = np.linalg.norm(points, axis=1)
                 sizes = np.linalg.norm(raw, axis=1)
-                tree = TreeSearch(points / lengths[:, None], radius, raw / sizes[:, None], k + 1, relax)
+                smallest = np.array([own[0] for own in ids])
+                tree = TreeSearch(points / lengths[:, None], radius, smallest, raw / sizes[:, None], k + 1, relax)
                 out = []
                 for n, name in enumerate(names.tolist()):
                     at = tree.found[n][tree.found[n] >= 0]
                     scores = (points[at] * raw[n]).sum(axis=1) / (lengths[at] * sizes[n])
-                    matches = [(-s, i) for s, p in zip(scores.tolist(), at, strict=True) for i in ids[p] if i != name]
-                    out += [(name, i, -s) for s, i in sorted(matches)[:k]]
+                    matches = [(-round(s, DECIMALS), i, s) for s, p in zip(scores.tolist(), at, strict=True) for i in ids[p] if i != name]
+                    out += [(name, i, s) for _, i, s in sorted(matches)[:k]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([o[c] for o in out], t) for c, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                     ["query_id", "vec_id", "score"],
@@ -191,5 +203,5 @@ def nearest_neighbours(
     blocked = blocked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
     units = trees.join(blocked.hint("merge"), ["shard", "block", "width"]).select("ids", "points", "radius", "asked")
     matches = units.mapInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DECIMALS)), "vec_id"))
     return matches.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

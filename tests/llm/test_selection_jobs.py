@@ -188,12 +188,39 @@ def test_line_quality_on_held_out_rows(spark):
     rng = random.Random(6)
     rows = [(n, "\n".join(prose(rng, 20) if n % 2 else "!! ## " * 9 for _ in range(3)), n % 2) for n in range(200)]
     known = spark.createDataFrame(rows[:120], "id long, text string, label int")
-    model = line_quality.train(known)
+    texts, labels = known.select("id", "text"), known.select("id", "label")
+    model = line_quality.train(texts, labels)
     asked = spark.createDataFrame([*rows[120:], (999, None, 0), (998, "", 0)], "id long, text string, label int")
     out = asked.withColumn("score", line_quality.quality(asked["text"], model)).collect()
     assert all((r.score > 0.5) == bool(r.label) for r in out if r.id < 900)
     assert all(0 <= r.score <= 1 for r in out)
-    assert (line_quality.train(known.limit(0)).weights == 0).all()
+    assert (line_quality.train(texts, labels.limit(0)).weights == 0).all()
+
+
+def test_labelled_texts_are_not_shuffled(spark, monkeypatch, scratch):
+    plans, frame = [], type(spark.range(1))
+    collect = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        spark.range(50).selectExpr("id", "repeat('a line of words\\n', 30) AS text").write.parquet(f"{scratch}/texts")
+        texts = spark.read.parquet(f"{scratch}/texts")
+        line_quality.train(texts, spark.range(50).selectExpr("id", "int(id % 2) AS label"), line_quality.Training(documents=10, lines=7))
+    finally:
+        spark.conf.set(threshold, before)
+    above = plans[0][: re.search(r"FileScan parquet \[id#\d+L,text", plans[0]).start()]
+    assert "BroadcastHashJoin" in above and "Exchange" not in above
+
+
+def test_neighbours_of_one_direction_rank_by_id(spark):
+    same = [(n, [float(n % 9 + 1) * x for x in (0.3, -0.7, 0.2)]) for n in range(40)]
+    across = [(n, [float(n == 100 + k) for k in range(3)] + [0.0] * 2 + [1.0]) for n in range(100, 130)]
+    found = lambda rows: nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), spark.createDataFrame(rows[:1], "vec_id long, embedding array<double>"), k=5)
+    for rows in (same, across, [(n, [1.0] * 400 if n == 100 else [float(k == n) for k in range(400)]) for n in range(100, 390)]):
+        first = [r.vec_id for r in found(rows).orderBy("rank").collect()]
+        assert first == [rows[0][0] + n for n in ((1, 2, 3, 4, 5) if rows is not across else (3, 4, 5, 6, 7))]
 
 
 def test_neighbours_match_brute_force(spark):
