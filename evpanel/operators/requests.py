@@ -14,7 +14,7 @@ from evpanel.schemas import FEATURES
 
 # A decimal number with optional sign, fraction and exponent, or nan/inf, with
 # surrounding white space allowed; anything else ('', 'abc', '1,5') is invalid.
-NUMBER_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*$"
 
 DEFAULT_ALIAS = "production"
 

@@ -52,56 +52,56 @@ SELECT request_id, series, model_alias, valid,
     CASE WHEN valid AND NOT isnan(TRY_CAST(trim(t_VOL_IMBALANCE) AS DOUBLE)) AND NOT isinf(TRY_CAST(trim(t_VOL_IMBALANCE) AS DOUBLE)) THEN TRY_CAST(trim(t_VOL_IMBALANCE) AS DOUBLE) END AS VOL_IMBALANCE
 FROM (
     SELECT *,
-        (t_RET_1 IS NULL OR regexp_full_match(t_RET_1, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_1 IS NULL OR regexp_full_match(t_VOL_YES_1, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_1 IS NULL OR regexp_full_match(t_VOL_NO_1, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_1 IS NULL OR regexp_full_match(t_VOL_TOTAL_1, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_2 IS NULL OR regexp_full_match(t_RET_2, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_2 IS NULL OR regexp_full_match(t_VOL_YES_2, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_2 IS NULL OR regexp_full_match(t_VOL_NO_2, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_2 IS NULL OR regexp_full_match(t_VOL_TOTAL_2, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_3 IS NULL OR regexp_full_match(t_RET_3, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_3 IS NULL OR regexp_full_match(t_VOL_YES_3, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_3 IS NULL OR regexp_full_match(t_VOL_NO_3, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_3 IS NULL OR regexp_full_match(t_VOL_TOTAL_3, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_4 IS NULL OR regexp_full_match(t_RET_4, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_4 IS NULL OR regexp_full_match(t_VOL_YES_4, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_4 IS NULL OR regexp_full_match(t_VOL_NO_4, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_4 IS NULL OR regexp_full_match(t_VOL_TOTAL_4, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_5 IS NULL OR regexp_full_match(t_RET_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_5 IS NULL OR regexp_full_match(t_VOL_YES_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_5 IS NULL OR regexp_full_match(t_VOL_NO_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_5 IS NULL OR regexp_full_match(t_VOL_TOTAL_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_6 IS NULL OR regexp_full_match(t_RET_6, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_6 IS NULL OR regexp_full_match(t_VOL_YES_6, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_6 IS NULL OR regexp_full_match(t_VOL_NO_6, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_6 IS NULL OR regexp_full_match(t_VOL_TOTAL_6, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_7 IS NULL OR regexp_full_match(t_RET_7, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_7 IS NULL OR regexp_full_match(t_VOL_YES_7, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_7 IS NULL OR regexp_full_match(t_VOL_NO_7, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_7 IS NULL OR regexp_full_match(t_VOL_TOTAL_7, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_8 IS NULL OR regexp_full_match(t_RET_8, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_8 IS NULL OR regexp_full_match(t_VOL_YES_8, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_8 IS NULL OR regexp_full_match(t_VOL_NO_8, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_8 IS NULL OR regexp_full_match(t_VOL_TOTAL_8, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_9 IS NULL OR regexp_full_match(t_RET_9, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_9 IS NULL OR regexp_full_match(t_VOL_YES_9, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_9 IS NULL OR regexp_full_match(t_VOL_NO_9, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_9 IS NULL OR regexp_full_match(t_VOL_TOTAL_9, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_10 IS NULL OR regexp_full_match(t_RET_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_YES_10 IS NULL OR regexp_full_match(t_VOL_YES_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_NO_10 IS NULL OR regexp_full_match(t_VOL_NO_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_TOTAL_10 IS NULL OR regexp_full_match(t_VOL_TOTAL_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_MEAN_5 IS NULL OR regexp_full_match(t_RET_MEAN_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_STD_5 IS NULL OR regexp_full_match(t_RET_STD_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_MEAN_5 IS NULL OR regexp_full_match(t_VOL_MEAN_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_MEAN_10 IS NULL OR regexp_full_match(t_RET_MEAN_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_RET_STD_10 IS NULL OR regexp_full_match(t_RET_STD_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_MEAN_10 IS NULL OR regexp_full_match(t_VOL_MEAN_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_DIST_50 IS NULL OR regexp_full_match(t_DIST_50, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_DIST_MIN_20 IS NULL OR regexp_full_match(t_DIST_MIN_20, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_DIST_MAX_20 IS NULL OR regexp_full_match(t_DIST_MAX_20, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*'))
-        AND (t_VOL_IMBALANCE IS NULL OR regexp_full_match(t_VOL_IMBALANCE, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*')) AS valid
+        (t_RET_1 IS NULL OR regexp_full_match(t_RET_1, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_1 IS NULL OR regexp_full_match(t_VOL_YES_1, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_1 IS NULL OR regexp_full_match(t_VOL_NO_1, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_1 IS NULL OR regexp_full_match(t_VOL_TOTAL_1, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_2 IS NULL OR regexp_full_match(t_RET_2, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_2 IS NULL OR regexp_full_match(t_VOL_YES_2, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_2 IS NULL OR regexp_full_match(t_VOL_NO_2, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_2 IS NULL OR regexp_full_match(t_VOL_TOTAL_2, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_3 IS NULL OR regexp_full_match(t_RET_3, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_3 IS NULL OR regexp_full_match(t_VOL_YES_3, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_3 IS NULL OR regexp_full_match(t_VOL_NO_3, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_3 IS NULL OR regexp_full_match(t_VOL_TOTAL_3, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_4 IS NULL OR regexp_full_match(t_RET_4, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_4 IS NULL OR regexp_full_match(t_VOL_YES_4, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_4 IS NULL OR regexp_full_match(t_VOL_NO_4, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_4 IS NULL OR regexp_full_match(t_VOL_TOTAL_4, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_5 IS NULL OR regexp_full_match(t_RET_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_5 IS NULL OR regexp_full_match(t_VOL_YES_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_5 IS NULL OR regexp_full_match(t_VOL_NO_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_5 IS NULL OR regexp_full_match(t_VOL_TOTAL_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_6 IS NULL OR regexp_full_match(t_RET_6, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_6 IS NULL OR regexp_full_match(t_VOL_YES_6, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_6 IS NULL OR regexp_full_match(t_VOL_NO_6, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_6 IS NULL OR regexp_full_match(t_VOL_TOTAL_6, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_7 IS NULL OR regexp_full_match(t_RET_7, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_7 IS NULL OR regexp_full_match(t_VOL_YES_7, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_7 IS NULL OR regexp_full_match(t_VOL_NO_7, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_7 IS NULL OR regexp_full_match(t_VOL_TOTAL_7, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_8 IS NULL OR regexp_full_match(t_RET_8, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_8 IS NULL OR regexp_full_match(t_VOL_YES_8, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_8 IS NULL OR regexp_full_match(t_VOL_NO_8, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_8 IS NULL OR regexp_full_match(t_VOL_TOTAL_8, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_9 IS NULL OR regexp_full_match(t_RET_9, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_9 IS NULL OR regexp_full_match(t_VOL_YES_9, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_9 IS NULL OR regexp_full_match(t_VOL_NO_9, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_9 IS NULL OR regexp_full_match(t_VOL_TOTAL_9, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_10 IS NULL OR regexp_full_match(t_RET_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_YES_10 IS NULL OR regexp_full_match(t_VOL_YES_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_NO_10 IS NULL OR regexp_full_match(t_VOL_NO_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_TOTAL_10 IS NULL OR regexp_full_match(t_VOL_TOTAL_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_MEAN_5 IS NULL OR regexp_full_match(t_RET_MEAN_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_STD_5 IS NULL OR regexp_full_match(t_RET_STD_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_MEAN_5 IS NULL OR regexp_full_match(t_VOL_MEAN_5, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_MEAN_10 IS NULL OR regexp_full_match(t_RET_MEAN_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_RET_STD_10 IS NULL OR regexp_full_match(t_RET_STD_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_MEAN_10 IS NULL OR regexp_full_match(t_VOL_MEAN_10, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_DIST_50 IS NULL OR regexp_full_match(t_DIST_50, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_DIST_MIN_20 IS NULL OR regexp_full_match(t_DIST_MIN_20, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_DIST_MAX_20 IS NULL OR regexp_full_match(t_DIST_MAX_20, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*'))
+        AND (t_VOL_IMBALANCE IS NULL OR regexp_full_match(t_VOL_IMBALANCE, '\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf))\s*')) AS valid
     FROM (
         SELECT request_id, series, COALESCE(model_alias, 'production') AS model_alias,
         list_filter(params, lambda p: p.name = 'RET_1')[-1].value AS t_RET_1,

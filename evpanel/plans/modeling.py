@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpanel.models import linear, store
+from evpanel.models import linear, own, store
 from evpanel.operators import backtest, metrics, portfolio, reports, splits
 from evpanel.operators.requests import DEFAULT_ALIAS, request_features
 from evpanel.plans import tables
@@ -81,6 +81,14 @@ def allocation_backtest(spark: SparkSession, root: str) -> DataFrame:
     return reports.allocation_days(write_table(weights, scratch_path(spark, "allocation-weights")))
 
 
+def own_model_allocation(spark: SparkSession, root: str, model: own.Model | None = None) -> DataFrame:
+    """Allocate each series' evaluation day with the user's own model, by default
+    the median of the last ten returns."""
+    rows = splits.evaluation_slice(tables.pooled(spark, root, min_obs=0))
+    scored = own.score(rows, model or own.MedianReturn())
+    return portfolio.allocation(scored.withColumnsRenamed({"ts": "date", "label": "y_true"}))
+
+
 def tune_linear_model(spark: SparkSession, root: str) -> DataFrame:
     """Error of every penalty on each series' later, held-out rows."""
     split = splits.holdout_split(tables.pooled(spark, root, MIN_OBS), VAL_RATIO)

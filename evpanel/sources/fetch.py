@@ -12,6 +12,7 @@ fails the task past them; Spark then retries the task.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import urllib.error
@@ -24,7 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SCHEMA = "endpoint string, request string, page int, cursor string, next_cursor string, n_items int, body string"
+PAGE_SCHEMA = (
+    "endpoint string, request string, page int, cursor string, next_cursor string, n_items int, body string, "
+    "fetched_at timestamp"
+)
 MARKET_PAGE_SIZE = 200
 TRADE_PAGE_SIZE = 1000
 CANDLE_BAR_LIMIT = 10_000
@@ -105,7 +109,8 @@ def fetch_pages(
 
     def page_row(request: str, page: int, cursor: str, body: dict, items: str) -> tuple:
         found = body.get(items) or []
-        return (endpoint, request, page, cursor or None, body.get("cursor") or None, len(found), json.dumps(body))
+        now = dt.datetime.now(dt.UTC)
+        return (endpoint, request, page, cursor or None, body.get("cursor") or None, len(found), json.dumps(body), now)
 
     def follow(request: str, params: dict) -> Iterator[tuple]:
         cursor, page = "", 0
