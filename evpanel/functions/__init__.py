@@ -3,7 +3,6 @@
 from evpanel.functions.columns import (
     clean_sign,
     no_negative_zero,
-    safe_ratio,
     series_of,
     to_double,
     utc_day,
@@ -17,7 +16,6 @@ __all__ = [
     "full_window",
     "no_negative_zero",
     "prev_rows",
-    "safe_ratio",
     "series_of",
     "ticker_window",
     "to_double",

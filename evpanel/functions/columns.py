@@ -49,7 +49,3 @@ def clean_sign(c: str | Column) -> Column:
     """sign(x) as -1.0, 0.0 or 1.0; NULL stays NULL."""
     return no_negative_zero(F.signum(_col(c)))
 
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (never an error under ANSI mode)."""
-    return F.try_divide(num, den)

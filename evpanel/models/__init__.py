@@ -1 +1 @@
-"""Boosted-tree learners, hyperparameter search, walk-forward fitting and the model store."""
+"""Linear return models: fits, searches, versions, and scoring with the user's own model."""

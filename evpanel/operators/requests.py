@@ -7,6 +7,8 @@ so parsing needs no explode and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ def parse_value(text: Column) -> Column:
     return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
 
 
-def request_features(requests: DataFrame, names: list[str] = FEATURES) -> DataFrame:
-    """One row per request: validity and the parsed features in model order.
+def request_features(requests: DataFrame, names: list[str] = FEATURES, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per request: validity and the parsed features in model order, and
+    the request's own columns named in ``keep``.
 
     Only the known feature names count; when a name is sent twice the last
     value counts. The request is valid when every counted value reads as a
@@ -43,6 +46,7 @@ def request_features(requests: DataFrame, names: list[str] = FEATURES) -> DataFr
         "request_id",
         "series",
         F.coalesce(F.col("model_alias"), F.lit(DEFAULT_ALIAS)).alias("model_alias"),
+        *keep,
         *[last_value(n).alias(f"_t_{n}") for n in names],
     )
     valid = F.lit(True)
@@ -55,5 +59,6 @@ def request_features(requests: DataFrame, names: list[str] = FEATURES) -> DataFr
         "series",
         "model_alias",
         "valid",
+        *keep,
         *[F.when(F.col("valid"), parse_value(F.col(f"_t_{n}"))).alias(n) for n in names],
     )

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evpanel.functions.windows import ticker_window
-
 MIN_TRAIN_ROWS = 20
 
 
@@ -103,12 +101,12 @@ def row_positions(features: DataFrame) -> DataFrame:
     )
 
 
-def train_count(n: F.Column, val_ratio: float) -> F.Column:
+def train_count(n: F.Column, val_ratio: float | F.Column) -> F.Column:
     """floor(n * (1 - val_ratio)) in double precision (90 rows at 0.3 give 62)."""
-    return F.floor(n.cast("double") * (F.lit(1.0) - F.lit(float(val_ratio))))
+    return F.floor(n.cast("double") * (F.lit(1.0) - F.lit(val_ratio).cast("double")))
 
 
-def holdout_split(features: DataFrame, val_ratio: float = 0.2) -> DataFrame:
+def holdout_split(features: DataFrame, val_ratio: float | F.Column = 0.2) -> DataFrame:
     """The first floor(n * (1 - val_ratio)) rows of each series train, the rest
     validate; the cut counts rows, so a date may be split."""
     pos = row_positions(features)
@@ -118,17 +116,6 @@ def holdout_split(features: DataFrame, val_ratio: float = 0.2) -> DataFrame:
     return pos.withColumn("role", role).drop("pos", "n")
 
 
-def ticker_holdout_split(features: DataFrame, val_ratio: float = 0.2) -> DataFrame:
-    """Per-ticker split: the first floor(n * (1 - val_ratio)) rows in bar_end order train."""
-    w = ticker_window()
-    whole = Window.partitionBy("series", "ticker")
-    pos = features.withColumn("pos", F.row_number().over(w)).withColumn("n", F.count(F.lit(1)).over(whole))
-    role = F.when(F.col("pos") <= train_count(F.col("n"), val_ratio), F.lit("train")).otherwise(
-        F.lit("validate")
-    )
-    return pos.withColumn("role", role).drop("pos", "n")
-
-
 def validation_date(calendar: DataFrame, val_ratio: float = 0.2) -> DataFrame:
     """The calendar date at index floor(n_dates * (1 - val_ratio))."""
     sizes = calendar.groupBy("series").agg(F.count(F.lit(1)).alias("n_dates"))

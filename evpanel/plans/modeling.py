@@ -3,10 +3,12 @@ last-return rule."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evpanel.models import linear, own, store
+from evpanel.models import halving, linear, own, per_ticker, store
 from evpanel.operators import backtest, metrics, portfolio, reports, splits
 from evpanel.operators.requests import DEFAULT_ALIAS, request_features
 from evpanel.plans import tables
@@ -95,6 +97,31 @@ def tune_linear_model(spark: SparkSession, root: str) -> DataFrame:
     return linear.holdout_errors(write_table(split, scratch_path(spark, "tuning-rows")), FEATURES, PENALTIES)
 
 
+def tune_feature_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Try all kinds of features and penalties per series, fewer and fewer on more
+    and more rows."""
+    features = write_table(tables.pooled(spark, root, MIN_OBS), scratch_path(spark, "tuning-features"))
+    return halving.tune_by_halving(features, PENALTIES, VAL_RATIO)
+
+
+def tuned_ticker_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Tune, backtest and report one model per contract on all features.
+
+    Writes ``trials``, ``predictions`` and ``fits`` (R-squared and accuracy of
+    every refit on its training rows) below ``out_dir``.
+    """
+    out = out_dir or scratch_path(spark, "tuned-tickers")
+    tuned = per_ticker.tuned_tickers(tables.contract_features(spark, root), PENALTIES, MIN_TRAIN, VAL_RATIO)
+    tuned = write_table(tuned, scratch_path(spark, "ticker-results"))
+    keys = ["series", "ticker"]
+    trials = write_table(tuned.select(*keys, F.inline("trials")), os.path.join(out, "trials"))
+    rows = tuned.select(F.lit(linear.MODEL).alias("model"), *keys, F.inline("predictions"))
+    write_table(rows.select(*keys, "bar_end", "r2_train", "acc_train"), os.path.join(out, "fits"))
+    predictions = write_table(backtest.sign_pnl(rows).select(*PREDICTION_COLUMNS), os.path.join(out, "predictions"))
+    best = trials.where("best").select(*keys, "penalty", F.col("mae").alias("val_mae"))
+    return best.join(reports.ticker_report(predictions), keys)
+
+
 def request_predictions(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save each series' final model, load the models and answer every
     valid scoring request."""

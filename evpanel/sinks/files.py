@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from evpanel.schemas import PARAM_NAMES, PREDICTION_COLUMNS
+from evpanel.schemas import PREDICTION_COLUMNS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -70,27 +70,18 @@ def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*PREDICTION_COLUMNS)
 
 
-def report_documents(report: DataFrame, best: DataFrame | None = None) -> DataFrame:
-    """One JSON document per series: the report fields plus, when a search ran,
-    the best loss rounded to 6 decimals and the best parameters."""
-    if best is None:
-        return report.select("series", F.to_json(F.struct(*report.columns)).alias("document"))
-    joined = report.join(
-        best.select("series", "metric", "best_loss_6dp", F.struct(*PARAM_NAMES).alias("best_params")), "series", "left"
-    )
-    return joined.select(
-        "series",
-        F.to_json(
-            F.struct(*report.columns, F.col("metric").alias("best_metric"), "best_loss_6dp", "best_params")
-        ).alias("document"),
-    )
+def report_documents(report: DataFrame, best: DataFrame | None = None, key: str = "series") -> DataFrame:
+    """One JSON document per row of a report, with the fields of ``best`` (best_loss
+    and the parameters found) where a search ran: its loss has 6 decimals."""
+    fields = report
+    if best is not None:
+        params = F.struct(*[c for c in best.columns if c not in (key, "best_loss")]).alias("best_params")
+        fields = report.join(best.select(key, F.round("best_loss", 6).alias("best_loss"), params), key, "left")
+    return fields.select(key, F.to_json(F.struct(*fields.columns)).alias("document"))
 
 
-def write_report_json(documents: DataFrame, out_dir: str) -> str:
+def write_report_json(documents: DataFrame, out_dir: str, key: str = "series") -> str:
+    """Write each document below a folder named by its key."""
     path = os.path.join(out_dir, "report")
-    documents.select("series", "document").write.mode("overwrite").partitionBy("series").text(path)
+    documents.select(key, "document").write.mode("overwrite").partitionBy(key).text(path)
     return path
-
-
-def read_report_json(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "document")
