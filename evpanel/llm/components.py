@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from evpanel.llm.staging import staged
 
 
+def _with_least(links: DataFrame, least: DataFrame, end: str) -> DataFrame:
+    """Join every link to the smallest neighbour of one of its ends.
+
+    The inverted key gives the join its own exchanges, apart from those of the
+    aggregation before it, so that adaptive execution can split a node with very
+    many links.
+    """
+    inverted = F.bitwise_not(end).alias("key")
+    return links.select("*", inverted).join(least.select(inverted, "m"), "key")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every node that has a link.
 
@@ -31,9 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = check
         both = state.select(F.col("b").alias("u"), F.col("a").alias("v")).union(state.select("a", "b"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.filter("v > u").join(least, "u").select(F.col("m").alias("a"), F.col("v").alias("b")).distinct()
+        large = _with_least(both.filter("v > u"), least, "u").select(F.col("m").alias("a"), F.col("v").alias("b")).distinct()
         least = large.groupBy("b").agg(F.min("a").alias("m"))
-        small = large.join(least, "b").select(F.col("m"), F.explode(F.array("a", "b")).alias("v"))
+        small = _with_least(large, least, "b").select(F.col("m"), F.explode(F.array("a", "b")).alias("v"))
         state = staged(small.filter("v > m").select(F.col("m").alias("a"), F.col("v").alias("b")).distinct(), "links")
     members = state.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return members.union(state.select("a", "a").distinct().toDF("node", "component"))

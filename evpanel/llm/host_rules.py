@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evpanel.llm.staging import small_batches
+from evpanel.llm.staging import small_batches, staged
 from evpanel.llm.textarrays import Segment, lines, mix, segments
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -145,6 +145,7 @@ def apply_rules(
         .groupBy("host")
         .agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failed"))
     )
+    hosts = staged(hosts, "host-totals")  # texts are measured once for them, and once for the result
     a, b = beta_prior(hosts)
     hosts = hosts.select("host", ((F.col("failed") + a) / (F.col("n") + a + b)).alias("host_failure"))
     kept = ~F.col("failed") & (F.coalesce("host_failure", F.lit(0.0)) <= limits.max_host_failure)

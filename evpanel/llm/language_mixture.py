@@ -39,13 +39,28 @@ def _grams(segment: Segment) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Trigram likelihoods of each language: languages x GRAMS numbers."""
+    """Trigram likelihoods of each language: languages x GRAMS numbers, and each
+    language's part of all trigrams seen."""
 
     languages: list[str]
     likelihood: np.ndarray
+    prior: np.ndarray
+
+    def __post_init__(self) -> None:
+        # A language's own texts have its mean log-likelihood, texts of a language
+        # that nobody labelled the mean over all buckets. Halfway lies the border.
+        log = np.log(self.likelihood)
+        self.border = ((self.likelihood * log).sum(axis=1) + log.mean(axis=1)) / 2
+
+    def fits(self, grams: np.ndarray, shares: np.ndarray) -> bool:
+        """Whether a text is as likely as one in its languages should be."""
+        return not len(grams) or float(np.log(shares @ self.likelihood[:, grams]).mean()) >= shares @ self.border
 
     def mixture(self, grams: np.ndarray) -> np.ndarray:
-        """Language proportions of a text with these trigram buckets."""
+        """Language proportions of a text with these trigram buckets; without any,
+        those of the training texts."""
+        if not len(grams):
+            return self.prior
         shares = np.zeros(len(self.languages))
         counts = np.bincount(grams, minlength=GRAMS)
         seen = np.flatnonzero(counts)
@@ -113,21 +128,23 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     totals = np.zeros((len(languages), GRAMS))
     at = np.searchsorted(languages, table["lang"].to_pylist()) if languages else []
     totals[at, table["gram"].to_numpy()] = table["n"].to_numpy()
-    return LanguageModel(languages, (totals + 0.5) / (totals + 0.5).sum(axis=1, keepdims=True))
+    prior = totals.sum(axis=1) / max(totals.sum(), 1)
+    return LanguageModel(languages, (totals + 0.5) / (totals + 0.5).sum(axis=1, keepdims=True), prior)
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
-    """Struct of lang (largest share of the mixture), score (that share) and
-    shares (of every language of the model, in its order).
+    """Struct of lang (largest share of the mixture), score (that share), shares
+    (of every language of the model, in its order) and known (false if the text is
+    far less likely than texts in these languages are).
 
     A text that is null or has no letter, and every text if the model knows no
-    language, is ``und`` with score 0.
+    language, is ``und`` with score 0 and not known.
     """
 
-    @F.arrow_udf("lang string, score double, shares array<double>")
+    @F.arrow_udf("lang string, score double, shares array<double>, known boolean")
     def run(texts: pa.Array) -> pa.Array:
         lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_pylist()
-        langs, scores, shares = [], [], []
+        langs, scores, shares, known = [], [], [], []
         for part in segments(texts, lower=True):
             grams = _grams(part) if len(part.data) > 2 else np.zeros(0, np.uint32)
             for n in range(part.texts):
@@ -135,15 +152,18 @@ def identify(text: Column, model: LanguageModel) -> Column:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     shares.append([0.0] * len(model.languages))
+                    known.append(False)
                     continue
-                own = model.mixture(grams[part.bounds[n] : max(part.bounds[n + 1] - 2, part.bounds[n])])
+                text_grams = grams[part.bounds[n] : max(part.bounds[n + 1] - 2, part.bounds[n])]
+                own = model.mixture(text_grams)
                 best = int(np.argmax(own))
                 langs.append(model.languages[best])
                 scores.append(float(min(own[best], 1.0)))
                 shares.append(own.tolist())
+                known.append(model.fits(text_grams, own))
         return pa.StructArray.from_arrays(
-            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(shares, pa.list_(pa.float64()))],
-            ["lang", "score", "shares"],
+            [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(shares, pa.list_(pa.float64())), pa.array(known, pa.bool_())],
+            ["lang", "score", "shares", "known"],
         )
 
     return run(text.cast("string"))

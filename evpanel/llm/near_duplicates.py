@@ -5,12 +5,13 @@
 2. Each class has a signature of minimum hashes. Classes that agree on a whole
    band of it are candidates for each other; candidates that are connected make
    up a family. Only links to a band's smallest member are written for this.
-3. A family is dealt into blocks of bounded size, and every pair of blocks is
-   one unit of work. Within it, signatures are compared a batch at a time. After
-   each batch, pairs drop out whose similarity is below the threshold with all
-   but ``miss`` of the posterior probability.
-4. Survivors are verified on their full shingle sets. A unit returns one
-   spanning set of links, never all pairs.
+3. A family is dealt into blocks of bounded size. First every block meets the
+   family's head, which near copies of one text mostly link to. Only members that
+   don't are compared with all others, block by block.
+4. Where blocks meet, signatures are compared a batch at a time. After each batch,
+   pairs drop out whose similarity is below the threshold with all but ``miss`` of
+   the posterior probability. Survivors are verified on their full shingle sets.
+   Only spanning links are returned, never all pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evpanel.llm.components import connected_components
@@ -84,8 +85,8 @@ def _signatures(owner: np.ndarray, values: np.ndarray, texts: int, hashes: int)
 
 
 def sketch_texts(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """Per row of (doc_id, text): set size, two hashes of the set, signature
-    and band keys (both null for an empty set)."""
+    """Per row of (doc_id, text_hash, text): set size, two hashes of the set,
+    signature and band keys (both null for an empty set)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,22 +103,23 @@ def sketch_texts(docs: DataFrame, rule: Similarity) -> DataFrame:
                 empty = sizes == 0
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(part.first, part.texts),
+                        *(batch.column(c).slice(part.first, part.texts) for c in ("doc_id", "text_hash")),
                         pa.array(sizes.astype(np.int64)),
                         *(pa.array((s[edges[1:]] - s[edges[:-1]]).astype(np.int64)) for s in sums),
                         pa.array([None if e else s.astype("<u2").tobytes() for e, s in zip(empty, signature, strict=True)], pa.binary()),
                         pa.array([None if e else k for e, k in zip(empty, keys, strict=True)], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "signature", "bands"],
+                    ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "signature", "bands"],
                 )
 
     return docs.mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
+        run,
+        "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>",
     )
 
 
-def _shingle_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """(doc_id, shingles): the sorted 64-bit shingle hashes of each text."""
+def _shingle_sets(members: DataFrame, rule: Similarity) -> DataFrame:
+    """(row, family, signature, shingles): the sorted 64-bit shingle hashes of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,12 +128,12 @@ def _shingle_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
                 edges = np.searchsorted(owner, np.arange(part.texts + 1))
                 sets = [values[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(part.first, part.texts) for c in ("doc_id", "family", "block", "blocks", "signature")), pa.array(sets, pa.binary())],
-                    ["doc_id", "family", "block", "blocks", "signature", "shingles"],
+                    [*(batch.column(c).slice(part.first, part.texts) for c in ("row", "family", "signature")), pa.array(sets, pa.binary())],
+                    ["row", "family", "signature", "shingles"],
                 )
 
-    return docs.mapInArrow(
-        run, "doc_id long, family long, block int, blocks int, signature binary, shingles binary"
+    return members.select("row", "family", "signature", "text").mapInArrow(
+        run, "row long, family long, signature binary, shingles binary"
     )
 
 
@@ -186,13 +188,67 @@ def link_blocks(left: list[dict], right: list[dict], rule: Similarity, bounds: l
 
     out = []
     for i, j in zip(rows[linked].tolist(), cols[linked].tolist(), strict=True):
-        x, y = left[i]["doc_id"], right[j]["doc_id"]
+        x, y = left[i]["row"], right[j]["row"]
         if find(x) != find(y):
             root[find(x)] = find(y)
             out.append((x, y))
     return out
 
 
+def _verified(units: DataFrame, rule: Similarity) -> DataFrame:
+    """Links (a, b) between the two sides of every unit, or within its only one."""
+    bounds = rule.least_matches()
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = batch.column("sides")[row].as_py()
+                links = link_blocks(sides[0], sides[-1], rule, bounds)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"]
+                )
+
+    return units.select("sides").mapInArrow(verify, "a long, b long")
+
+
+def _blocks(count: Column) -> Column:
+    return F.ceil(count / BLOCK).cast("int")
+
+
+def _family_links(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Links that connect all members of each family that are linked at all."""
+    member = F.struct("row", "signature", "shingles")
+    dealt = F.pmod(F.xxhash64("row"), "blocks").cast("int")
+
+    # every block meets the family's head
+    sizes = sets.groupBy("family").agg(_blocks(F.count("*")).alias("blocks"))
+    is_head = F.col("row") == F.col("family")
+    others = sets.filter(~is_head).join(sizes, "family").groupBy("family", dealt.alias("block"))
+    heads = sets.filter(is_head).join(sizes, "family").select(
+        "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.array(member).alias("head")
+    )
+    sides = F.array("head", "members").alias("sides")
+    stars = others.agg(F.collect_list(member).alias("members")).join(heads, ["family", "block"]).select(sides)
+    stars = staged(_verified(stars, rule), "head-links")
+
+    # the others meet each other and all that are linked to the head
+    linked = stars.select(F.explode(F.array("a", "b")).alias("row")).distinct().withColumn("linked", F.lit(True))
+    split = sets.join(linked, "row", "left").withColumn("linked", F.coalesce("linked", F.col("row") == F.col("family")))
+    counts = split.groupBy("family").agg(
+        _blocks(F.count(F.when(~F.col("linked"), 1))).alias("loose"), _blocks(F.count(F.when(F.col("linked"), 1))).alias("tied")
+    )
+    split = split.join(counts.filter("loose > 0"), "family")
+    split = split.withColumn("blocks", F.when(F.col("linked"), F.col("tied")).otherwise(F.col("loose")))
+    block = dealt + F.when(F.col("linked"), F.col("loose")).otherwise(0)
+    packed = split.groupBy("family", "loose", "tied", block.alias("block")).agg(F.collect_list(member).alias("members"))
+    # loose blocks come first and meet every block; the others meet only those
+    last = F.when(F.col("block") < F.col("loose"), F.col("loose") + F.col("tied")).otherwise(F.col("loose")) - 1
+    units = packed.select("family", "block", "members", F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    units = units.groupBy("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    rest = units.agg(F.collect_list("members").alias("sides"))
+    return stars.union(_verified(rest, rule))
+
+
 def near_duplicates(
     docs: DataFrame, rule: Similarity | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -201,64 +257,50 @@ def near_duplicates(
     Returns one row per distinct id: doc_id, n_shingles, component_id (smallest
     id reachable) and kept (whether that is the document itself). Null and
     empty texts and texts without words have no shingles and no links. Rows
-    that repeat an id count as one document, which joins the group with the
-    smallest id that any of its texts belongs to; rows without an id take no part. An empty table gives an empty result.
+    that repeat an id count as one document, which links what any of its texts
+    links; n_shingles is that of its largest text. Rows without an id take no
+    part. An empty table gives an empty result.
+    """
+    groups = document_groups(docs.filter(docs[id_col].isNotNull()), rule, id_col, text_col)
+    own = F.max("n_shingles").alias("n_shingles"), F.min("group").alias("group"), F.max("group").alias("other")
+    ids = staged(groups.groupBy("doc_id").agg(*own), "document-groups")
+    # an id whose texts belong to different groups ties these together
+    ties = groups.select("doc_id", F.col("group").alias("a")).join(ids.filter("group < other").select("doc_id", F.col("group").alias("b")), "doc_id")
+    tied = connected_components(ties.select("a", "b")).select(F.col("node").alias("group"), "component")
+    merged = ids.join(tied, "group", "left").withColumn("group", F.coalesce("component", "group"))
+    first = merged.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return merged.join(first, "group").select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
+    )
+
+
+def document_groups(
+    docs: DataFrame, rule: Similarity | None = None, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The group of every row: doc_id, text_hash (of the row's text), n_shingles,
+    row (a number of its own) and group, one of its members' row numbers.
+
+    Rows are told apart by these numbers, so repeated ids don't matter here.
     """
     rule = rule or Similarity()
     small_batches(docs)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.filter(F.col("doc_id").isNotNull())
-    sketches = staged(sketch_texts(rows, rule), "sketches")
+    text = docs[text_col].cast("string")
+    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    # the row number is fixed by being written
+    sketches = staged(sketch_texts(rows, rule).withColumn("row", F.monotonically_increasing_id()), "sketches")
     filled = sketches.filter("n_shingles > 0")
     equal = ["n_shingles", "set_a", "set_b"]
-    classes = staged(filled.groupBy(*equal).agg(F.min("doc_id").alias("leader")), "classes")
-    leaders = filled.join(classes.withColumnRenamed("leader", "doc_id"), [*equal, "doc_id"], "left_semi")
-    leaders = leaders.dropDuplicates(["doc_id"])
-
-    banded = leaders.select("doc_id", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    near = banded.join(heads, "band").select("a", F.col("doc_id").alias("b"))
-    families = staged(connected_components(near), "families")
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (
-        families.join(blocks, "component")
-        .join(leaders.select(F.col("doc_id").alias("node"), "signature"), "node")
-        .select(
-            F.col("node").alias("doc_id"),
-            F.col("component").alias("family"),
-            F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-            "blocks",
-            "signature",
-        )
-    )
-    packed = (
-        _shingle_sets(rows.join(members, "doc_id").dropDuplicates(["doc_id"]), rule)
-        .groupBy("family", "block", "blocks")
-        .agg(F.collect_list(F.struct("doc_id", "signature", "shingles")).alias("members"))
-    )
-    # block i meets every block j >= i: both go to the unit (i, j)
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    units = packed.select("family", "block", "members", other.alias("other")).select(
-        "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "members"
-    )
-    units = units.groupBy("family", "i", "j").agg(F.collect_list("members").alias("sides"))
-    bounds = rule.least_matches()
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                sides = batch.column("sides")[row].as_py()
-                links = link_blocks(sides[0], sides[-1], rule, bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"]
-                )
-
-    found = connected_components(units.select("sides").mapInArrow(verify, "a long, b long"))
-    found = found.select(F.col("node").alias("leader"), "component")
+    classes = staged(filled.groupBy(*equal).agg(F.min("row").alias("leader")), "classes")
+    leaders = filled.join(classes.select(F.col("leader").alias("row")), "row", "left_semi")
+
+    banded = leaders.select("row", F.explode("bands").alias("band"))
+    heads = banded.groupBy("band").agg(F.min("row").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    near = banded.join(heads, "band").select("a", F.col("row").alias("b"))
+    families = connected_components(near).select(F.col("node").alias("row"), F.col("component").alias("family"))
+    members = families.join(leaders.select("row", "doc_id", "text_hash", "signature"), "row")
+    same = rows["doc_id"].eqNullSafe(members["doc_id"]) & (rows["text_hash"] == members["text_hash"])
+    texts = rows.join(members, same).select("row", "family", "signature", "text").dropDuplicates(["row"])
+    links = _family_links(staged(_shingle_sets(texts, rule), "shingle-sets"), rule)
+    found = connected_components(links).select(F.col("node").alias("leader"), "component")
     joined = sketches.join(classes, equal, "left").join(found, "leader", "left")
-    return (
-        joined.select("doc_id", "n_shingles", F.coalesce("component", "leader", "doc_id").alias("component_id"))
-        .groupBy("doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.min("component_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
-    )
+    return joined.select("doc_id", "text_hash", "n_shingles", "row", F.coalesce("component", "leader", "row").alias("group"))

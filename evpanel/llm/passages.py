@@ -1,9 +1,9 @@
-"""Removal of passages that repeat across documents, by spans of pieces.
+"""Removal of passages that repeat across documents, by spans of sentences.
 
-Every text is cut into pieces: after each sentence, and within long sentences
-where the words around a place say so. Equal words thus get equal cuts, wherever
-in a sentence they stand. From each piece on, the shortest run that is long
-enough is hashed. All spans are compared globally; the first occurrence of a span
+Every text is cut into sentences. Only a sentence that is longer than a span is
+cut further, where the words around a place say so, as it could not repeat in
+part otherwise. Equal words thus get equal cuts, wherever in such a sentence they
+stand. From each piece on, the shortest run that is long enough is hashed. All spans are compared globally; the first occurrence of a span
 (smallest document id, then position) stays, and the pieces under any later one
 are removed. Of a passage that starts or ends within a piece, the words up to
 the nearest cut stay.
@@ -39,8 +39,9 @@ _UNSPACED = [
     (0xFF00, 0xFFEF, 2),  # full-width and half-width forms
 ]
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
-#: A span's first piece and its length share one number, as all spans are shuffled.
-LENGTH_BITS = 24
+#: A span's text, first piece and length share one number, as all spans are
+#: shuffled. The text's mark tells apart texts that share an id.
+LENGTH_BITS, FIRST_BITS, MARK_BITS = 10, 26, 27
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,8 @@ class SpanRule:
     whole sentences or ``longest`` words, so a long sentence can repeat by itself.
     In scripts without spaces, two or four characters count as a word.
 
-    Within a sentence, a cut has no other within ``reach`` words, unless words
-    repeat.
+    Only sentences of more than ``longest`` words are cut within; there, a cut has
+    no other within ``reach`` words, unless words repeat.
     """
 
     sentences: int = 2
@@ -96,9 +97,9 @@ def split_words(segment: Segment) -> tuple[Segment, np.ndarray, np.ndarray]:
 
 
 def cut_pieces(segment: Segment, rule: SpanRule) -> Pieces:
-    """Cut after each sentence, and after each word that draws the least value
-    within reach. A word draws from itself and the word before; a sentence end
-    draws the least of all."""
+    """Cut after each sentence, and in sentences longer than a span after each word
+    that draws the least value within reach. A word draws from itself and the word
+    before; a sentence end draws the least of all."""
     segment, shares, marks = split_words(segment)
     words, owner = segment.word_hashes(), segment.owner
     marks = np.concatenate([[0], np.cumsum(marks)])
@@ -113,9 +114,13 @@ def cut_pieces(segment: Segment, rule: SpanRule) -> Pieces:
         same = owner[k:] == owner[:-k]
         least[k:] &= ~(same & (draw[:-k] < draw[k:]) & (reach[k:] >= k))
         least[:-k] &= ~(same & (draw[k:] < draw[:-k]) & (reach[:-k] >= k))
-    last = np.flatnonzero(least)
+    before = np.concatenate([[0], np.cumsum(1 / shares)])
+    ends = np.flatnonzero(closes)
+    sizes = np.diff(before[np.concatenate([[0], ends + 1])])
+    within = np.repeat(sizes > rule.longest, np.diff(ends, prepend=-1))
+    last = np.flatnonzero(closes | (least & within))
     first = np.concatenate([[0], last + 1])
-    return Pieces(segment, first, np.concatenate([[0], np.cumsum(1 / shares)])[first], closes[last], owner[last])
+    return Pieces(segment, first, before[first], closes[last], owner[last])
 
 
 def split_sentences(text: str, rule: SpanRule) -> list[str]:
@@ -161,24 +166,30 @@ def remove_repeated_passages(
 
     Returns the columns ``record`` (the input row as a struct, so no input
     column can clash), ``text`` (what stays) and ``n_removed`` (pieces
-    removed). Null texts stay null. Rows that share an id share their
-    removals by position; rows without an id and texts without a span come
-    back as they are. An empty table stays empty.
+    removed). Null texts stay null. Rows that repeat id and text count as one
+    document and are treated alike; different texts under one id are documents of
+    their own. Rows without an id and texts without a span come back as they are.
+    An empty table stays empty.
     """
     rule = rule or SpanRule()
     small_batches(docs)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
             for part in segments(batch.column("text")):
                 owner, first, end, value = span_hashes(part, rule)
+                place = (marks[part.first + owner] << FIRST_BITS | first) << LENGTH_BITS | end - first
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[part.first + owner]), pa.array(first << LENGTH_BITS | end - first), pa.array(value.view(np.int64))],
+                    [pa.array(ids[part.first + owner]), pa.array(place), pa.array(value.view(np.int64))],
                     ["doc_id", "place", "span"],
                 )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    def mark(text: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(text), 64 - MARK_BITS)
+
+    text = docs[text_col].cast("string")
+    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), text.alias("text"), mark(text).alias("mark"))
     rows = rows.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     found = rows.mapInArrow(spans, "doc_id long, place long, span long")
     place = F.struct("doc_id", "place")
@@ -188,15 +199,17 @@ def remove_repeated_passages(
     keepers = kept.select(F.bitwise_not("span").alias("key"), "keeper")
     later = found.withColumn("key", F.bitwise_not("span")).join(keepers, "key").filter(place > F.col("keeper"))
 
-    def bounds(packed: str) -> tuple[Column, Column]:
-        first = F.shiftright(packed, LENGTH_BITS)
-        return first.cast("int"), (first + F.col(packed).bitwiseAND((1 << LENGTH_BITS) - 1)).cast("int")
+    def parts(packed: str) -> tuple[Column, Column, Column]:
+        first = F.shiftright(packed, LENGTH_BITS).bitwiseAND((1 << FIRST_BITS) - 1)
+        end = first + F.col(packed).bitwiseAND((1 << LENGTH_BITS) - 1)
+        return F.shiftright(packed, LENGTH_BITS + FIRST_BITS), first.cast("int"), end.cast("int")
 
     # Of a span that overlaps its own first occurrence, only the rest goes.
-    (first, end), (_, kept_end) = bounds("place"), bounds("keeper.place")
-    first = F.when(F.col("doc_id") == F.col("keeper.doc_id"), F.greatest(first, kept_end)).otherwise(first)
-    later = later.select("doc_id", first.alias("first"), end.alias("end")).filter("first < end")
-    cuts = later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
+    (own, first, end), (kept, _, kept_end) = parts("place"), parts("keeper.place")
+    same = (F.col("doc_id") == F.col("keeper.doc_id")) & (own == kept)
+    first = F.when(same, F.greatest(first, kept_end)).otherwise(first)
+    later = later.select("doc_id", own.alias("mark"), first.alias("first"), end.alias("end")).filter("first < end")
+    cuts = later.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
 
     def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         kept_texts, removed = [], []
@@ -217,7 +230,7 @@ def remove_repeated_passages(
             [pa.array(kept_texts, pa.string()), pa.array(removed, pa.int32())], ["text", "n_removed"]
         )
 
-    whole = docs.select(F.struct(*docs.columns).alias("record"), docs[id_col].cast("long").alias("doc_id"))
+    whole = docs.select(F.struct(*docs.columns).alias("record"), docs[id_col].cast("long").alias("doc_id"), mark(text).alias("mark"))
     text = F.col("record")[text_col].cast("string")
     result = F.arrow_udf(cut, "text string, n_removed int")(text, F.col("cuts"))
-    return whole.join(cuts, "doc_id", "left").select("record", result.alias("result")).select("record", "result.*")
+    return whole.join(cuts, ["doc_id", "mark"], "left").select("record", result.alias("result")).select("record", "result.*")
