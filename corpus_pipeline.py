@@ -22,23 +22,27 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter of any language that the labels name."""
+    """Drop documents without a letter, and those that are too unlikely in every
+    language that the labels name."""
     model = language_mixture.train(docs)
     if not model.languages:
         return docs
     found = docs.select(F.struct(*docs.columns).alias("record"), language_mixture.identify(docs["text"], model).alias("found"))
-    return found.filter(F.col("found.lang") != language_mixture.UNKNOWN).select("record.*")
+    return found.filter("found.known").select("record.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near copies, and one row of each id.
-    Rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("gone"))
-    rows = docs.select(F.struct(*docs.columns).alias("record"), docs["doc_id"].alias("key"))
-    rows = rows.join(groups, F.col("key") == F.col("gone"), "left_anti")
-    nth = F.row_number().over(Window.partitionBy("key").orderBy(F.col("record.text")))
-    unique = rows.filter("key IS NOT NULL").withColumn("nth", nth).filter("nth = 1").select("record.*")
-    return unique.union(rows.filter("key IS NULL").select("record.*"))
+    """Keep one document of every group of near copies: the one with the smallest
+    id. Of rows that repeat id and text, one stays; different texts under one id are
+    documents of their own."""
+    groups = near_duplicates.document_groups(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("first")
+    kept = groups.groupBy("group").agg(first).select("first.doc_id", "first.text_hash").distinct().alias("kept")
+    record = F.struct(*docs.columns).alias("record")
+    rows = docs.select(record, docs["doc_id"].alias("key"), F.xxhash64("text").alias("hash"))
+    same = F.col("key").eqNullSafe(F.col("kept.doc_id")) & (F.col("hash") == F.col("kept.text_hash"))
+    nth = F.row_number().over(Window.partitionBy("key", "hash").orderBy(F.xxhash64("record")))
+    return rows.join(kept, same, "left_semi").withColumn("nth", nth).filter("nth = 1").select("record.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
