@@ -21,6 +21,7 @@ from evpanel.llm.staging import staged
 
 LEVELS = 12  # letter groups: a code point belongs to the group of its number modulo this
 GATHERED = 5_000  # words that are gathered by a half alone
+WORDS_PER_TASK = 50_000
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -108,14 +109,16 @@ def near_words(words: DataFrame, min_length: int) -> DataFrame:
     gathered = staged(gathered.join(sizes, "half"), "word-halves")
     large = gathered.filter(F.col("count") > GATHERED).select("half", "word").mapInArrow(_by_letters, "half string, word string")
     groups = gathered.filter(F.col("count") <= GATHERED).select("half", "word").union(large)
-    groups = groups.groupBy("half").agg(F.collect_list("word").alias("words")).filter(F.size("words") > 1)
+    # a search takes long for its few bytes, so the number of tasks follows the rows
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, gathered.count() // WORDS_PER_TASK)
+    groups = groups.repartition(tasks, "half").groupBy("half").agg(F.collect_list("word").alias("words"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = [sorted(pair) for words in batch.column("words").to_pylist() for pair in near_pairs(words)]
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1)], ["a", "b"])
 
-    return groups.select("words").mapInArrow(search, "a string, b string").distinct()
+    return groups.filter(F.size("words") > 1).select("words").mapInArrow(search, "a string, b string").distinct()
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
