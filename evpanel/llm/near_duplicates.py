@@ -216,19 +216,24 @@ def _blocks(count: Column) -> Column:
 
 
 def _family_links(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Links that connect all members of each family that are linked at all."""
+    """Links that connect all members of each family that are linked at all.
+
+    Blocks are grouped by one value made of family and number: rows that a join
+    left together by family are dealt anew for it.
+    """
     member = F.struct("row", "signature", "shingles")
     dealt = F.pmod(F.xxhash64("row"), "blocks").cast("int")
 
     # every block meets the family's head
     sizes = sets.groupBy("family").agg(_blocks(F.count("*")).alias("blocks"))
     is_head = F.col("row") == F.col("family")
-    others = sets.filter(~is_head).join(sizes, "family").groupBy("family", dealt.alias("block"))
+    others = sets.filter(~is_head).join(sizes, "family").groupBy(F.struct("family", dealt.alias("block")).alias("unit"))
     heads = sets.filter(is_head).join(sizes, "family").select(
         "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.array(member).alias("head")
     )
+    heads = heads.select(F.struct("family", "block").alias("unit"), "head")
     sides = F.array("head", "members").alias("sides")
-    stars = others.agg(F.collect_list(member).alias("members")).join(heads, ["family", "block"]).select(sides)
+    stars = others.agg(F.collect_list(member).alias("members")).join(heads, "unit").select(sides)
     stars = staged(_verified(stars, rule), "head-links")
 
     # the others meet each other and all that are linked to the head
@@ -240,7 +245,8 @@ def _family_links(sets: DataFrame, rule: Similarity) -> DataFrame:
     split = split.join(counts.filter("loose > 0"), "family")
     split = split.withColumn("blocks", F.when(F.col("linked"), F.col("tied")).otherwise(F.col("loose")))
     block = dealt + F.when(F.col("linked"), F.col("loose")).otherwise(0)
-    packed = split.groupBy("family", "loose", "tied", block.alias("block")).agg(F.collect_list(member).alias("members"))
+    unit = F.struct("family", "loose", "tied", block.alias("block")).alias("unit")
+    packed = split.groupBy(unit).agg(F.collect_list(member).alias("members")).select("unit.*", "members")
     # loose blocks come first and meet every block; the others meet only those
     last = F.when(F.col("block") < F.col("loose"), F.col("loose") + F.col("tied")).otherwise(F.col("loose")) - 1
     units = packed.select("family", "block", "members", F.explode(F.sequence(F.lit(0), last)).alias("other"))
@@ -269,7 +275,9 @@ def near_duplicates(
     tied = connected_components(ties.select("a", "b")).select(F.col("node").alias("group"), "component")
     merged = ids.join(tied, "group", "left").withColumn("group", F.coalesce("component", "group"))
     first = merged.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return merged.join(first, "group").select(
+    # The inverted key parts the join from the aggregation, so that a large group can be split.
+    first = first.select(F.bitwise_not("group").alias("key"), "component_id")
+    return merged.withColumn("key", F.bitwise_not("group")).join(first, "key").select(
         "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
     )
 
