@@ -111,7 +111,8 @@ def tuned_ticker_reports(spark: SparkSession, root: str, out_dir: str | None = N
     every refit on its training rows) below ``out_dir``.
     """
     out = out_dir or scratch_path(spark, "tuned-tickers")
-    tuned = per_ticker.tuned_tickers(tables.contract_features(spark, root), PENALTIES, MIN_TRAIN, VAL_RATIO)
+    features = write_table(tables.contract_features(spark, root), scratch_path(spark, "ticker-features"))
+    tuned = per_ticker.tuned_tickers(features, PENALTIES, MIN_TRAIN, VAL_RATIO)
     tuned = write_table(tuned, scratch_path(spark, "ticker-results"))
     keys = ["series", "ticker"]
     trials = write_table(tuned.select(*keys, F.inline("trials")), os.path.join(out, "trials"))

@@ -53,6 +53,26 @@ def test_comparison_has_every_metric_of_both_sets(spark, sf0001):
     rows = modeling.compare_prediction_sets(spark, sf0001).toPandas()
     assert (rows.groupby("series")["metric"].nunique() == 6).all()
     assert set(rows.columns) == {"series", "metric", "linear", "momentum"}
+    own = modeling.linear_walk_forward(spark, sf0001).toPandas()
+    both = own.merge(queries.momentum_backtest(spark, sf0001).toPandas(), on=["series", "ticker", "bar_end"], suffixes=("_linear", "_momentum"))
+    assert len(both) == len(own)
+    found = rows.set_index(["series", "metric"])
+    for series, part in both.groupby("series"):
+        for model in ("linear", "momentum"):
+            days = part.groupby(part["date_linear"])[f"pnl_{model}"].mean()
+            curve = days.cumsum()
+            y, y_hat = part["y_true_linear"], part[f"y_hat_{model}"]
+            usable = y != 0
+            expected = {
+                "total_pnl": days.sum(),
+                "sharpe_ratio": days.mean() / (days.std() + 1e-9) * np.sqrt(252),
+                "max_drawdown": (curve - curve.cummax()).min(),
+                "win_rate": (days > 0).mean(),
+                "r2_test": 1 - ((y - y_hat)[usable] ** 2).sum() / ((y[usable] - y[usable].mean()) ** 2).sum(),
+                "acc_test": (np.sign(y_hat) == np.sign(y))[usable].mean(),
+            }
+            for metric, value in expected.items():
+                assert np.isclose(found.loc[(series, metric), model], value, atol=1e-9)
 
 
 def test_attribution_adds_up_to_the_daily_pnl(spark, sf0001):
@@ -79,7 +99,7 @@ def test_revisions_compare_first_and_last_page(spark):
 
 
 def test_odd_request_values_never_fail_the_job(spark):
-    values = ["+nan", "-NaN", "inf", "1e999", "abc", "", " 0.5"]
+    values = ["+nan", "-NaN", "inf", "1e999", "abc", "infinity", " 0.5"]
     rows = [(n, "S", None, [("RET_1", v)]) for n, v in enumerate(values)]
     schema = "request_id long, series string, model_alias string, params array<struct<name: string, value: string>>"
     found = request_features(spark.createDataFrame(rows, schema)).orderBy("request_id").collect()

@@ -4,14 +4,18 @@ filtered at the source, and the panel is shuffled for windows only once."""
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from evpanel.operators import features as feat
 from evpanel.plans import queries as jobs
 from evpanel.plans import tables
+from evpanel.plans.streams import stream_panel
 from evpanel.session import scratch_path
 from evpanel.sinks.tables import write_table
 from evpanel.sources import landed
+from evpanel.streaming.bars import latest_bars
+from evpanel.streaming.volume import SideVolume
 
 
 def _plan(df) -> str:
@@ -59,3 +63,10 @@ def test_series_filter_stands_below_the_trade_aggregate(spark, sf0001):
 def test_side_volume_aggregates_by_hash(spark, sf0001):
     tree = _tree(tables.side_volume(spark, sf0001))
     assert "HashAggregate" in tree and "SortAggregate" not in tree
+
+
+def test_a_month_of_a_streamed_panel_reads_its_own_folders(spark, sf0001, scratch):
+    stream_panel(spark, sf0001, sf0001, scratch, candle_glob="candle_pages.parquet", trade_glob="trade_log.parquet")
+    for rows in (latest_bars(spark, f"{scratch}/bars", ["2026-01"]), SideVolume(spark, scratch).table(["2026-01"])):
+        assert re.search(r"PartitionFilters: \[.*month#\d+.*2026-01", _plan(rows))
+        assert {r[0] for r in rows.selectExpr("date_format(ts, 'yyyy-MM')").distinct().collect()} <= {"2026-01"}

@@ -13,10 +13,10 @@ from evpanel.models import linear
 from evpanel.operators import splits
 from evpanel.operators.features import pooled_features
 from evpanel.operators.panel import lookback_filter
-from evpanel.operators.quality import landing_gaps
+from evpanel.operators.quality import landing_gaps, trade_landing_quality
 from evpanel.operators.reports import series_report
 from evpanel.plans import modeling, runs, tables
-from evpanel.schemas import FEATURES, feature_names
+from evpanel.schemas import FEATURES, TRADE_LOG, feature_names
 from evpanel.sources.landed import read_landed
 
 
@@ -73,6 +73,27 @@ def test_tuning_marks_one_penalty_per_series(spark, sf0001):
         assert len(rows) == 10 and rows["best"].sum() == 1
         good = rows[rows["mse"] <= rows["mse"].min() * 1.000001]
         assert rows.loc[rows["best"], "penalty"].item() == good["penalty"].max()
+    split = splits.holdout_split(tables.pooled(spark, sf0001), 0.2).toPandas()
+    for row in found.sample(6, random_state=3).itertuples():
+        own = split[split["series"] == row.series]
+        train, held = own[own["role"] == "train"], own[own["role"] == "validate"]
+        x, y = train[FEATURES].to_numpy(float), train["label"].to_numpy()
+        used = x.std(axis=0) > 1e-6 * np.abs(x.mean(axis=0))
+        scaled = lambda rows, x=x, used=used: (rows - x.mean(axis=0))[:, used] / x.std(axis=0)[used]
+        z = scaled(x)
+        b = np.linalg.solve(z.T @ z / len(z) + row.penalty * np.eye(z.shape[1]), z.T @ (y - y.mean()) / len(z))
+        error = held["label"] - y.mean() - scaled(held[FEATURES].to_numpy(float)) @ b
+        assert row.n_val == len(held) and np.isclose(row.mse, (error**2).mean(), rtol=1e-4)
+
+
+def test_landing_quality_counts_by_hand(spark):
+    """Made-up trades on two pages: a row landed twice, a refetched one, a late one
+    and one without a price."""
+    at = lambda day, hour=0: dt.datetime(2025, 1, day, hour)
+    row = lambda trade, page, landed, price="0.5": (trade, "S-1", "2025-01-01T12:00:00Z", "yes", "1.00", price, "0.5", page, landed)
+    rows = [row("a", 1, at(1, 13)), row("a", 1, at(1, 13)), row("b", 1, at(1, 13), None), row("a", 2, at(2, 6)), row("c", 2, at(2, 13))]
+    found = trade_landing_quality(spark.createDataFrame(rows, TRADE_LOG)).orderBy("page_id").collect()
+    assert [tuple(r)[3:] for r in found] == [(3, 2, 1, 0, 0, 1), (2, 2, 0, 1, 1, 0)]
 
 
 def test_gaps_of_either_feed(spark):
