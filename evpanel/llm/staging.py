@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from evpanel.session import scratch_path
 
 
+#: Bytes that a writing task holds before it puts them into its file.
+ROW_GROUP_BYTES = 16 << 20
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to shared storage and return the stored table."""
     path = scratch_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
