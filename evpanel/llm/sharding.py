@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evpanel.llm.staging import staged
+
 #: Groups within a shard that are numbered side by side.
 NUMBERING_BUCKETS = 1024
 
@@ -39,22 +41,23 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float]) -> Dat
     replace input columns of those names. Slots follow no particular order of
     keys. Records of one key always share a shard. An empty table stays empty.
 
-    Slots are counted in two steps, so no task ever orders a whole shard:
-    within key-hash buckets, and over the few bucket totals.
+    The rows are stored with a number each, and slots are counted in two steps:
+    within groups of these numbers, and over the few group totals. So no task ever
+    orders a whole shard, or all rows of a frequent key.
     """
     taken = [c for c in records.columns if c.lower() not in ("shard", "slot")]
     rows = records.select(
         F.struct(*taken).alias("record"),
-        rendezvous_shard(records[key], weights).alias("shard"),
-        F.pmod(F.xxhash64(records[key], F.lit("slot")), F.lit(NUMBERING_BUCKETS)).alias("bucket"),
-        records[key].alias("key"),
+        rendezvous_shard(records[key], weights).cast("int").alias("shard"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    rows = staged(rows, "sharded-records").withColumn("bucket", F.col("row") % NUMBERING_BUCKETS)
     totals = rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")
     totals = totals.select("shard", "bucket", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("key")) - 1
+    within = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("row")) - 1
     return (
         rows.withColumn("within", within)
         .join(totals, ["shard", "bucket"])
-        .select("record.*", F.col("shard").cast("int").alias("shard"), (F.col("before") + F.col("within")).alias("slot"))
+        .select("record.*", "shard", (F.col("before") + F.col("within")).alias("slot"))
     )

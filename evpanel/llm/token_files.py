@@ -8,12 +8,14 @@ next level stands at its rank among the continuing ones, so any id is found in
 as many steps as it has chunks.
 
 A file is a Parquet file of blocks; a block holds consecutive documents in
-ascending id order. Spark writes and reads the files on any storage.
+ascending id order. Spark writes and reads the files on any storage. They are not
+compressed, so a single id needs a few bytes of its block and no unpacking.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -147,7 +149,7 @@ def write_token_files(
         .repartitionById(files, F.col("file"))
         .sortWithinPartitions("file", "doc_id")
         .mapInArrow(pack, BLOCK_SCHEMA)
-        .write.option("compression", "zstd")
+        .write.option("compression", "none")
         .parquet(path)
     )
 
@@ -164,6 +166,54 @@ _BLOCK_ARROW = pa.schema(
 )
 
 
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """(file, block, n_tokens, block_start): how many ids all files hold before
+    each block."""
+    files = blocks.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    files = files.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("file_start"))
+    before = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("block")) - F.col("n_tokens")
+    own = blocks.select("file", "block", "n_tokens", before.alias("before"))
+    return own.join(files, "file").select("file", "block", "n_tokens", (F.col("file_start") + F.col("before")).alias("block_start"))
+
+
+def tokens_at(spark: SparkSession, path: str, positions: Sequence[int]) -> DataFrame:
+    """Ids at single positions of a set of token files.
+
+    Positions count the ids of all files from 0. Returns position and token, one
+    row for each distinct position that the files have. Only the blocks that hold
+    one are read, and nothing in them is decoded but the ids asked for.
+    """
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    # a block may reach over several stretches of BLOCK_TOKENS ids; a position lies in one
+    first, last = F.col("block_start"), F.col("block_start") + F.col("n_tokens") - 1
+    stretch = F.explode(F.sequence(F.floor(first / BLOCK_TOKENS), F.floor(last / BLOCK_TOKENS)))
+    wanted = spark.createDataFrame([(int(p),) for p in set(positions)], "position long")
+    found = (
+        _block_starts(blocks)
+        .withColumn("stretch", stretch)
+        .join(wanted.withColumn("stretch", F.floor(F.col("position") / BLOCK_TOKENS)), "stretch")
+        .where(F.col("position").between(first, last))
+        .select("file", "block", "position", (F.col("position") - first).alias("at"))
+    )
+    asked = defaultdict(list)
+    for row in found.collect():  # at most one row a position
+        asked[row["file"], row["block"]].append((row["position"], row["at"]))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in range(batch.num_rows):
+                one = batch.slice(n, 1).to_pylist()[0]
+                places = asked.get((one["file"], one["block"]))
+                if places:
+                    position, at = zip(*places, strict=True)
+                    tokens = read_codes(one, np.array(at)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(position, pa.int64()), pa.array(tokens)], ["position", "token"])
+
+    files, numbers = ({key[k] for key in asked} for k in (0, 1))
+    touched = blocks.where(F.col("file").isin(files) & F.col("block").isin(numbers))
+    return touched.drop("n_tokens", "doc_ids", "ends").mapInArrow(look_up, "position long, token long")
+
+
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Documents of a set of token files.
 
@@ -172,10 +222,6 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     asked for, ids in that form.
     """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    files = blocks.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    files = files.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("file_start"))
-    order = Window.partitionBy("file").orderBy("block")
-    starts = blocks.select("file", "block", (F.sum("n_tokens").over(order) - F.col("n_tokens")).alias("block_start"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,11 +248,10 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     read = read.withColumn("ids_crc32", F.crc32("ids"))
     return (
         (read if with_ids else read.drop("ids"))
-        .join(starts, ["file", "block"])
-        .join(files, "file")
+        .join(_block_starts(blocks).drop("n_tokens"), ["file", "block"])
         .select(
             "doc_id",
-            (F.col("file_start") + F.col("block_start") + F.col("at")).alias("start"),
+            (F.col("block_start") + F.col("at")).alias("start"),
             "n_tokens",
             "ids_crc32",
             *(["ids"] if with_ids else []),

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from evpanel.llm import token_files
 from evpanel.llm.chunk_encoding import encode_documents
 from evpanel.llm.packing import PackingSetup, best_fit, crossover, pack_documents
 from evpanel.llm.token_files import encode_codes, read_codes, read_token_files, write_token_files
@@ -60,6 +61,19 @@ def test_token_files_round_trip_in_id_order(spark, docs):
         start += row.n_tokens
 
 
+def test_single_ids_are_read_from_the_files(spark, docs, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_TOKENS", 500)
+    monkeypatch.setattr(token_files, "DOCUMENTS_PER_FILE", 7)
+    path = scratch_path(spark, "test-token-places")
+    write_token_files(docs, path, BYTES, 2)
+    assert spark.read.parquet(path).select("file", "block").distinct().count() > 4
+    ids = [i for r in read_token_files(spark, path).orderBy("start").collect() for i in unpack(r.ids)]
+    places = [0, 0, *range(3, len(ids), 41), len(ids) - 1]
+    found = token_files.tokens_at(spark, path, [*places, -1, len(ids)]).collect()
+    assert sorted(tuple(r) for r in found) == [(p, ids[p]) for p in sorted(set(places))]
+    assert token_files.tokens_at(spark, path, []).count() == 0
+
+
 def test_chunks_give_the_ids_of_the_whole_text(docs):
     for row in encode_documents(docs, BYTES).collect():
         text = "no id" if row.doc_id is None else TEXTS[row.doc_id] or ""

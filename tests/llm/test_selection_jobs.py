@@ -60,6 +60,14 @@ def test_new_shards_take_rows_only_into_themselves(spark):
     assert assign_shards(rows.limit(0), "id", [1.0, 1.0]).count() == 0
 
 
+def test_rows_of_one_key_share_a_shard_without_gaps(spark):
+    rows = spark.range(3000, numPartitions=5).select(F.when(F.col("id") % 3 > 0, F.col("id") % 2).alias("key"))
+    out = assign_shards(rows, "key", [1.0] * 4).toPandas()
+    assert len(out) == 3000 and (out.groupby("key", dropna=False)["shard"].nunique() == 1).all()
+    for _, slots in out.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(n + 1, n) for n in range(30)] + [(100, n) for n in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
