@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from evpanel.llm.staging import small_batches
 
 LEVELS = 4
 RANK_EVERY = 512
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 16
+ROW_GROUP_BYTES = 4 << 20  # what a reader of a single id has to look through at most
 DOCUMENTS_PER_FILE = 20_000
 
 BLOCK_SCHEMA = (
@@ -150,6 +152,7 @@ def write_token_files(
         .sortWithinPartitions("file", "doc_id")
         .mapInArrow(pack, BLOCK_SCHEMA)
         .write.option("compression", "none")
+        .option("parquet.block.size", ROW_GROUP_BYTES)
         .parquet(path)
     )
 
@@ -230,24 +233,22 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                 ids = read_codes(one).astype("<u4")
                 edges = np.array([0, *one["ends"]], dtype=np.int64)
                 count = len(edges) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([one["file"]] * count, pa.int32()),
-                        pa.array([one["block"]] * count, pa.int32()),
-                        pa.array(one["doc_ids"], pa.int64()),
-                        pa.array(edges[:-1]),
-                        pa.array(np.diff(edges)),
-                        pa.array([ids[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
-                    ],
-                    ["file", "block", "doc_id", "at", "n_tokens", "ids"],
-                )
-
-    read = blocks.drop("n_tokens").mapInArrow(
-        documents, "file int, block int, doc_id long, at long, n_tokens long, ids binary"
-    )
-    read = read.withColumn("ids_crc32", F.crc32("ids"))
+                own = [ids[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
+                columns = {
+                    "file": pa.array([one["file"]] * count, pa.int32()),
+                    "block": pa.array([one["block"]] * count, pa.int32()),
+                    "doc_id": pa.array(one["doc_ids"], pa.int64()),
+                    "at": pa.array(edges[:-1]),
+                    "n_tokens": pa.array(np.diff(edges)),
+                    "ids_crc32": pa.array([crc32(i) for i in own], pa.int64()),
+                }
+                if with_ids:
+                    columns["ids"] = pa.array([i.tobytes() for i in own], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "file int, block int, doc_id long, at long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids
     return (
-        (read if with_ids else read.drop("ids"))
+        blocks.drop("n_tokens").mapInArrow(documents, schema)
         .join(_block_starts(blocks).drop("n_tokens"), ["file", "block"])
         .select(
             "doc_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -57,7 +58,7 @@ def test_token_files_round_trip_in_id_order(spark, docs):
     for row in rows:
         text = "no id" if row.doc_id is None else TEXTS[row.doc_id]
         assert unpack(row.ids) == [*wanted(BYTES, text), 2]
-        assert (row.start, row.n_tokens) == (start, len(row.ids) // 4)
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(row.ids) // 4, crc32(row.ids))
         start += row.n_tokens
 
 
